@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from workforce.operators import assignments as asg
 from workforce.operators import metrics as met
 from workforce.operators import snapshot as snp
+from workforce.plans import ingest as ing
 from workforce.plans import report as rpt
-from workforce.sources.tables import read_table, read_tables
+from workforce.session import fresh_output_dir
+from workforce.sources import dumps
+from workforce.sources.tables import read_dump_lines, read_table, read_tables
 
 # Reporting date used when a job is run without one: the last closed year end
 # of the bundled examples.
@@ -184,3 +187,56 @@ def report_max_salary(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_O
 
 def report_lines(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return rpt.report_lines(_snapshot(spark, path, as_of), as_of)
+
+
+# --- dump text ----------------------------------------------------------------
+
+def dump_scan(spark: SparkSession, path: str) -> DataFrame:
+    return dumps.dump_scan(read_dump_lines(spark, path))
+
+
+def dump_to_table(spark: SparkSession, path: str, table: str = "titles") -> DataFrame:
+    return dumps.dump_to_table(read_dump_lines(spark, path), table)
+
+
+def load_employees(spark: SparkSession, path: str) -> DataFrame:
+    return dumps.load_table(read_dump_lines(spark, path), "employees")
+
+
+def load_departments(spark: SparkSession, path: str) -> DataFrame:
+    return dumps.load_table(read_dump_lines(spark, path), "departments")
+
+
+def load_dept_emp(spark: SparkSession, path: str) -> DataFrame:
+    return dumps.load_table(read_dump_lines(spark, path), "dept_emp")
+
+
+def load_dept_manager(spark: SparkSession, path: str) -> DataFrame:
+    return dumps.load_table(read_dump_lines(spark, path), "dept_manager")
+
+
+def load_titles(spark: SparkSession, path: str) -> DataFrame:
+    return dumps.load_table(read_dump_lines(spark, path), "titles")
+
+
+def load_salaries(spark: SparkSession, path: str) -> DataFrame:
+    return dumps.load_table(read_dump_lines(spark, path), "salaries")
+
+
+def union_salary_shards(spark: SparkSession, path: str) -> DataFrame:
+    return dumps.union_salary_shards(read_dump_lines(spark, path))
+
+
+def dump_rejects(spark: SparkSession, path: str) -> DataFrame:
+    return dumps.dump_rejects(read_dump_lines(spark, path))
+
+
+def dump_ingest(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or fresh_output_dir(spark, "dump_ingest")
+    return ing.dump_ingest(spark, read_dump_lines(spark, path), out_dir)
+
+
+def dump_to_report(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF, out_dir: str | None = None
+                   ) -> DataFrame:
+    out_dir = out_dir or fresh_output_dir(spark, "dump_to_report")
+    return ing.dump_to_report(spark, read_dump_lines(spark, path), as_of, out_dir)
