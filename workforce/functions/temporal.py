@@ -84,7 +84,9 @@ def year_ends_within(from_col: Column, to_col: Column, first_year: int, last_yea
     lo = F.greatest(F.year(from_col), F.lit(first_year))
     is_dec31 = (F.month(to_col) == 12) & (F.dayofmonth(to_col) == 31)
     hi = F.least(F.year(to_col) - F.when(is_dec31, 0).otherwise(1), F.lit(last_year))
-    years = F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
+    # least/greatest skip nulls, so a null end must be excluded explicitly.
+    ok = from_col.isNotNull() & to_col.isNotNull() & (lo <= hi)
+    years = F.when(ok, F.sequence(lo, hi)).otherwise(F.array().cast("array<int>"))
     return F.transform(years, lambda y: F.make_date(y, F.lit(12), F.lit(31)))
 
 
@@ -96,5 +98,6 @@ def month_ends_within(from_col: Column, to_col: Column, first: _dt.date, last: _
     # The last month end on or before ``hi_day``.
     hi = F.when(F.last_day(hi_day) == hi_day, hi_day).otherwise(F.date_sub(F.trunc(hi_day, "month"), 1))
     n = F.months_between(hi, lo).cast("int")
-    idx = F.when((lo <= hi) & n.isNotNull(), F.sequence(F.lit(0), n)).otherwise(F.array().cast("array<int>"))
+    ok = from_col.isNotNull() & to_col.isNotNull() & (lo <= hi)
+    idx = F.when(ok, F.sequence(F.lit(0), n)).otherwise(F.array().cast("array<int>"))
     return F.transform(idx, lambda i: F.last_day(F.add_months(lo, i)))

@@ -12,8 +12,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workforce.operators import assignments as asg
+from workforce.operators import history as hst
 from workforce.operators import metrics as met
+from workforce.operators import pay
 from workforce.operators import snapshot as snp
+from workforce.operators import trends as trd
 from workforce.plans import ingest as ing
 from workforce.plans import report as rpt
 from workforce.session import fresh_output_dir
@@ -240,3 +243,112 @@ def dump_to_report(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF,
                    ) -> DataFrame:
     out_dir = out_dir or fresh_output_dir(spark, "dump_to_report")
     return ing.dump_to_report(spark, read_dump_lines(spark, path), as_of, out_dir)
+
+
+# --- nested histories -------------------------------------------------------------
+
+def history_table_build(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the nested history table; returns it as written."""
+    out_dir = out_dir or fresh_output_dir(spark, "history_table_build")
+    written = hst.write_history(hst.employee_history(read_tables(spark, path)), out_dir)
+    return spark.read.parquet(written)
+
+
+def snapshot_from_history(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return hst.snapshot_from_history(hst.employee_history(read_tables(spark, path)), as_of)
+
+
+def blank_employee_ids(spark: SparkSession, path: str) -> DataFrame:
+    return hst.blank_employee_ids(read_tables(spark, path))
+
+
+# --- trends --------------------------------------------------------------------------
+
+def headcount_by_year(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.headcount_by_year(t.employees, t.departments, t.dept_emp)
+
+
+def hires_by_year_gender(spark: SparkSession, path: str) -> DataFrame:
+    return trd.hires_by_year_gender(read_table(spark, path, "employees"))
+
+
+def separations_by_year_gender(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.separations_by_year_gender(t.employees, t.dept_emp)
+
+
+def retention_by_hire_cohort(spark: SparkSession, path: str, years: int = 5, census: Date = "2026-12-31"
+                             ) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.retention_by_hire_cohort(t.employees, t.departments, t.dept_emp, years, census)
+
+
+def tenure_by_dept_gender(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return trd.tenure_by_dept_gender(_snapshot(spark, path, as_of))
+
+
+def title_changes_by_gender(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.title_changes_by_gender(t.employees, t.titles)
+
+
+def raise_stats_by_gender(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.raise_stats_by_gender(t.employees, t.salaries)
+
+
+def manager_gender_share_by_year(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.manager_gender_share_by_year(t.employees, t.departments, t.dept_manager)
+
+
+def dept_transfers(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.dept_transfers(t.departments, t.dept_emp)
+
+
+def headcount_by_age_band(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return trd.headcount_by_age_band(_snapshot(spark, path, as_of))
+
+
+# --- pay -----------------------------------------------------------------------------
+
+def pay_gap_by_title(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return pay.pay_gap_by_title(_snapshot(spark, path, as_of))
+
+
+def pay_gap_by_dept(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return pay.pay_gap_by_dept(_snapshot(spark, path, as_of))
+
+
+def salary_percentiles_by_dept_gender(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return pay.salary_percentiles_by_dept_gender(_snapshot(spark, path, as_of))
+
+
+def salary_band_histogram(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return pay.salary_band_histogram(_snapshot(spark, path, as_of))
+
+
+def top_earners_by_dept(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return pay.top_earners_by_dept(_snapshot(spark, path, as_of))
+
+
+def pay_rank_within_dept(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return pay.pay_rank_within_dept(_snapshot(spark, path, as_of))
+
+
+def salary_outliers(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return pay.salary_outliers(_snapshot(spark, path, as_of))
+
+
+def title_mix_by_gender(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return pay.title_mix_by_gender(_snapshot(spark, path, as_of))
+
+
+def manager_span_of_control(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return pay.manager_span_of_control(_snapshot(spark, path, as_of))
+
+
+def approx_salary_quantiles(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return pay.approx_salary_quantiles(_snapshot(spark, path, as_of))
