@@ -12,10 +12,14 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from workforce.operators import assignments as asg
+from workforce.operators import graph as grp
 from workforce.operators import history as hst
+from workforce.operators import models as mdl
 from workforce.operators import metrics as met
 from workforce.operators import pay
+from workforce.operators import quality as qlt
 from workforce.operators import snapshot as snp
+from workforce.operators import timeline as tml
 from workforce.operators import trends as trd
 from workforce.plans import ingest as ing
 from workforce.plans import report as rpt
@@ -352,3 +356,61 @@ def manager_span_of_control(spark: SparkSession, path: str, as_of: Date = DEFAUL
 
 def approx_salary_quantiles(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return pay.approx_salary_quantiles(_snapshot(spark, path, as_of))
+
+
+# --- data checks and timelines ---------------------------------------------------------
+
+def overlapping_intervals(spark: SparkSession, path: str) -> DataFrame:
+    return qlt.overlapping_intervals(read_tables(spark, path))
+
+
+def salary_coverage_gaps(spark: SparkSession, path: str, until: Date = "2026-12-31") -> DataFrame:
+    return qlt.salary_coverage_gaps(read_tables(spark, path), until)
+
+
+def orphan_references(spark: SparkSession, path: str) -> DataFrame:
+    return qlt.orphan_references(read_tables(spark, path))
+
+
+def duplicate_rows(spark: SparkSession, path: str) -> DataFrame:
+    return qlt.duplicate_rows(read_tables(spark, path))
+
+
+def person_duplicates(spark: SparkSession, path: str) -> DataFrame:
+    return qlt.person_duplicates(read_table(spark, path, "employees"))
+
+
+def employment_spells(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return tml.employment_spells(t.departments, t.dept_emp)
+
+
+def salary_dept_at_start(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return tml.salary_dept_at_start(t.departments, t.dept_emp, t.salaries)
+
+
+def snapshot_diff(spark: SparkSession, path: str, before: Date = "2023-12-31", after: Date = DEFAULT_AS_OF
+                  ) -> DataFrame:
+    return tml.snapshot_diff(read_tables(spark, path), before, after)
+
+
+def dept_oversight_closure(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return grp.dept_oversight_closure(_snapshot(spark, path, as_of))
+
+
+def approx_distinct_by_dept(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return grp.approx_distinct_by_dept(t.departments, t.dept_emp)
+
+
+# --- models ----------------------------------------------------------------------------
+
+def pay_equity_regression(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return mdl.pay_equity_regression(_snapshot(spark, path, as_of))
+
+
+def attrition_model(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    """Each current employee's modelled probability of leaving within a year."""
+    _, predictions = mdl.attrition_model(read_tables(spark, path), as_of)
+    return predictions
