@@ -21,6 +21,7 @@ from workforce.operators import quality as qlt
 from workforce.operators import snapshot as snp
 from workforce.operators import timeline as tml
 from workforce.operators import trends as trd
+from workforce.plans import backfill as bkf
 from workforce.plans import ingest as ing
 from workforce.plans import report as rpt
 from workforce.session import fresh_output_dir
@@ -414,3 +415,36 @@ def attrition_model(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF)
     """Each current employee's modelled probability of leaving within a year."""
     _, predictions = mdl.attrition_model(read_tables(spark, path), as_of)
     return predictions
+
+
+# --- backfills -----------------------------------------------------------------------
+
+def snapshot_backfill(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Year-end snapshots 1990-2026 written one partition per date; rerunning resumes."""
+    out_dir = out_dir or fresh_output_dir(spark, "snapshot_backfill")
+    from workforce.operators.snapshot import SNAPSHOT_COLS
+    return bkf.snapshot_backfill(spark, read_tables(spark, path), out_dir).select(*SNAPSHOT_COLS)
+
+
+def monthly_metrics_backfill(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Month-end department and gender metrics 1990-2026, one partition per month; rerunning resumes."""
+    out_dir = out_dir or fresh_output_dir(spark, "monthly_metrics_backfill")
+    return bkf.monthly_metrics_backfill(spark, read_tables(spark, path), out_dir)
+
+
+# --- streams ---------------------------------------------------------------------------
+
+def current_salary_stream(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Run the current-salary stream over ``salaries.parquet`` until caught up; return the table."""
+    from workforce.streaming import salaries as stm
+    out_dir = out_dir or fresh_output_dir(spark, "current_salary_stream")
+    stm.current_salary_stream(spark, path, out_dir, glob="salaries.parquet").awaitTermination()
+    return stm.read_current_salaries(spark, out_dir)
+
+
+def dump_stream_ingest(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Run the salary dump stream over ``dump_lines.parquet`` until caught up; return the table."""
+    from workforce.streaming import salaries as stm
+    out_dir = out_dir or fresh_output_dir(spark, "dump_stream_ingest")
+    stm.dump_stream_ingest(spark, path, out_dir, glob="dump_lines.parquet").awaitTermination()
+    return stm.read_streamed_salaries(spark, out_dir)
