@@ -164,3 +164,34 @@ def test_attrition_model_held_out(spark, sf001):
     assert row.rows > 0 and 0.0 <= row.auc <= 1.0
     preds = jobs.attrition_model(spark, sf001)
     assert preds.count() == jobs.employee_snapshot(spark, sf001, AS_OF).count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_scd2_timeline_matches_oracle(spark, scale):
+    path = data_dir(scale)
+    assert_same(jobs.scd2_employee_timeline(spark, path), duck(path), tml.SCD2_EMPLOYEE_TIMELINE_SQL)
+
+
+def test_picked_segments_made_up_overlaps(spark):
+    # Made-up overlapping pay rows: a later start wins while active, the earlier row resumes after it.
+    from workforce.sources.tables import HrTables
+    d = "date"
+    emp = spark.createDataFrame([("x", "1990-01-01", "a", "b", "M", "1990-01-01")],
+                                "emp_no string, bd string, f string, l string, g string, h string").selectExpr(
+        "emp_no", f"cast(bd as {d}) AS birth_date", "f AS first_name", "l AS last_name", "g AS gender",
+        f"cast(h as {d}) AS hire_date")
+    deps = spark.createDataFrame([("d1", "One")], "dept_no string, dept_name string")
+    de = spark.createDataFrame([("x", "d1", "1990-01-01", "1990-12-31")], "emp_no string, dept_no string, f string, t string") \
+        .selectExpr("emp_no", "dept_no", f"cast(f as {d}) AS from_date", f"cast(t as {d}) AS to_date")
+    ti = spark.createDataFrame([("x", "T", "1990-01-01", "1990-12-31")], "emp_no string, title string, f string, t string") \
+        .selectExpr("emp_no", "title", f"cast(f as {d}) AS from_date", f"cast(t as {d}) AS to_date")
+    sa = spark.createDataFrame([("x", 100, "1990-01-01", "1990-12-31"), ("x", 200, "1990-03-01", "1990-03-31"),
+                                ("x", 300, "1990-03-10", "1990-03-15")],
+                               "emp_no string, salary long, f string, t string") \
+        .selectExpr("emp_no", "salary", f"cast(f as {d}) AS from_date", f"cast(t as {d}) AS to_date")
+    mgr = de.limit(0)
+    t = HrTables(employees=emp, departments=deps, dept_emp=de, dept_manager=mgr, titles=ti, salaries=sa)
+    got = sorted((str(r.valid_from), str(r.valid_to), r.salary) for r in tml.scd2_employee_timeline(t).collect())
+    assert got == [("1990-01-01", "1990-02-28", 100), ("1990-03-01", "1990-03-09", 200),
+                   ("1990-03-10", "1990-03-15", 300), ("1990-03-16", "1990-03-31", 200),
+                   ("1990-04-01", "1990-12-31", 100)]

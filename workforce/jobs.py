@@ -391,6 +391,10 @@ def salary_dept_at_start(spark: SparkSession, path: str) -> DataFrame:
     return tml.salary_dept_at_start(t.departments, t.dept_emp, t.salaries)
 
 
+def scd2_employee_timeline(spark: SparkSession, path: str) -> DataFrame:
+    return tml.scd2_employee_timeline(read_tables(spark, path))
+
+
 def snapshot_diff(spark: SparkSession, path: str, before: Date = "2023-12-31", after: Date = DEFAULT_AS_OF
                   ) -> DataFrame:
     return tml.snapshot_diff(read_tables(spark, path), before, after)
