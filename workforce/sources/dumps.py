@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
+from workforce.functions.partitioning import spread
 from workforce.schemas import GENDERS, TABLE_SCHEMAS
 
 # A quoted string: backslash escapes and doubled quotes stay inside it.
@@ -59,25 +60,60 @@ def line_tuples(line: Column) -> Column:
         F.array().cast("array<string>"))
 
 
-def dump_scan(dump_lines: DataFrame) -> DataFrame:
-    """One row per tuple per received line, with its 1-based position in the line."""
-    return (dump_lines
-            .select("line_id", "file_name", "line_no", F.posexplode(line_tuples(F.col("line"))).alias("pos", "t"))
-            .select("line_id", "file_name", "line_no", (F.col("pos") + 1).cast("int").alias("tuple_no"),
-                    F.expr("substring(t, 2, length(t) - 2)").alias("tuple")))
+def dump_scan(dump_lines: DataFrame, with_fields: int = 0, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per tuple per received line, with its 1-based position in the line.
 
+    With ``with_fields = n`` each row also carries ``fields``, the first
+    ``n`` fields of the tuple cleaned by :func:`clean_field`, and
+    ``n_fields``, how many fields the tuple has. The raw split happens inside
+    the generator's input, once per tuple, so a later filter on decoded
+    fields cannot be pushed below the generator and repeat it; the cleaning
+    is plain generated code on fixed positions, evaluated once per tuple.
+    ``carry`` names further input columns to keep.
+    """
+    def entry(t: Column) -> Column:
+        text = t.substr(F.lit(2), F.length(t) - 2)
+        parts = [text.alias("tuple")]
+        if with_fields:
+            parts.append(F.regexp_extract_all(text, F.lit(FIELD), 1).alias("raw"))
+        return F.struct(*parts)
+
+    keep = ["line_id", "file_name", "line_no", *carry]
+    exploded = spread(dump_lines).select(*keep, F.posexplode(F.transform(line_tuples(F.col("line")), entry)).alias("pos", "e"))
+    cols = ["line_id", "file_name", "line_no", (F.col("pos") + 1).cast("int").alias("tuple_no"),
+            F.col("e.tuple").alias("tuple")]
+    if not with_fields:
+        return exploded.select(*cols, *carry)
+    raw = F.col("e.raw")
+    cleaned = F.struct(F.array(*[clean_field(F.get(raw, i)) for i in range(with_fields)]).alias("fields"),
+                       F.size(raw).alias("n_fields"))
+    # A one-row generator fixes the cleaned fields as generator output: later
+    # projections and filters read them as columns instead of inlining (and
+    # repeating) the cleaning once per reference.
+    return exploded.select(*cols, *carry, F.inline(F.array(cleaned)))
+
+
+# White space trimmed from both ends of a field (Java's \s set).
+WHITESPACE = " \t\n\x0b\f\r"
+
+
+def clean_field(f: Column) -> Column:
+    """Trim and unquote one raw field; a bare ``NULL`` becomes null.
+
+    Only fields that contain a backslash or a doubled quote pay for the
+    unescaping regular expression.
+    """
+    f = F.trim(f, F.lit(WHITESPACE))
+    quoted = f.startswith("'") & f.endswith("'") & (F.length(f) >= 2)
+    inner = f.substr(F.lit(2), F.length(f) - 2)
+    escaped = (F.instr(inner, "\\") > 0) | (F.instr(inner, "''") > 0)
+    unq = F.when(escaped, F.regexp_replace(inner, r"\\(.)|'(')", "$1$2")).otherwise(inner)
+    return F.when(f == "NULL", F.lit(None).cast("string")).when(quoted, unq).otherwise(f)
 
-def split_fields(tuple_text: Column) -> Column:
-    """Fields of a tuple, trimmed and unquoted; a bare ``NULL`` becomes null."""
-    raw = F.regexp_extract_all(tuple_text, F.lit(FIELD), 1)
-
-    def clean(f: Column) -> Column:
-        f = F.regexp_replace(f, r"^\s+|\s+$", "")
-        quoted = f.rlike(r"^'.*'$") & (F.length(f) >= 2)
-        unq = F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), r"\\(.)|'(')", "$1$2")
-        return F.when(f == "NULL", F.lit(None).cast("string")).when(quoted, unq).otherwise(f)
 
-    return F.transform(raw, clean)
+def split_fields(tuple_text: Column) -> Column:
+    """All fields of a tuple, cleaned (for ad-hoc use; the readers use :func:`dump_scan`)."""
+    return F.transform(F.regexp_extract_all(tuple_text, F.lit(FIELD), 1), clean_field)
 
 
 def _is_date(v: Column) -> Column:
@@ -88,8 +124,8 @@ def _is_whole(v: Column) -> Column:
     return v.rlike(r"^[+-]?\d+$") & v.try_cast("long").isNotNull()
 
 
-def decode_columns(fields: Column, schema: StructType, enums: dict[str, list[str]] | None = None
-                   ) -> tuple[list[Column], Column]:
+def decode_columns(fields: Column, schema: StructType, enums: dict[str, list[str]] | None = None,
+                   n_fields: Column | None = None) -> tuple[list[Column], Column]:
     """Typed columns of a tuple by position, and the reject reason (null when valid).
 
     Reasons, the first that applies: ``missing_fields``, ``bad_date`` (not a
@@ -120,17 +156,18 @@ def decode_columns(fields: Column, schema: StructType, enums: dict[str, list[str
             out = out | F.coalesce(c, F.lit(False))
         return out
 
-    reason = (F.when(F.size(fields) < len(schema.fields), F.lit("missing_fields"))
+    count = F.size(fields) if n_fields is None else n_fields
+    reason = (F.when(count < len(schema.fields), F.lit("missing_fields"))
               .when(any_of(bad_date), F.lit("bad_date"))
               .when(any_of(bad_number), F.lit("bad_number"))
               .when(any_of(bad_enum), F.lit("bad_gender")))
     return cols, reason
 
 
-def tuples_of(dump_lines: DataFrame, table: str) -> DataFrame:
-    """Tuples of the files feeding ``table``, with their fields split."""
+def tuples_of(dump_lines: DataFrame, table: str, n_fields: int) -> DataFrame:
+    """Tuples of the files feeding ``table``, with their first ``n_fields`` fields split."""
     files = dump_lines.where(table_of(F.col("file_name")) == table)
-    return dump_scan(files).withColumn("fields", split_fields(F.col("tuple")))
+    return dump_scan(files, with_fields=n_fields)
 
 
 def dump_to_table(dump_lines: DataFrame, table: str, schema: StructType | None = None,
@@ -145,8 +182,8 @@ def dump_to_table(dump_lines: DataFrame, table: str, schema: StructType | None =
     schema = schema or TABLE_SCHEMAS[table]
     if enums is None:
         enums = ENUMS.get(table, {})
-    parsed = tuples_of(dump_lines, table)
-    cols, reason = decode_columns(F.col("fields"), schema, enums)
+    parsed = tuples_of(dump_lines, table, len(schema.fields))
+    cols, reason = decode_columns(F.col("fields"), schema, enums, F.col("n_fields"))
     out = parsed.select("line_id", "file_name", "line_no", "tuple_no", "tuple", *cols, reason.alias("reason"))
     if with_reason:
         return out
@@ -174,7 +211,7 @@ def line_leftover(line: Column) -> Column:
 
 def unparsed_lines(dump_lines: DataFrame) -> DataFrame:
     """Lines that leave anything but white space or ``,;')`` outside header and tuples."""
-    return (dump_lines.where(~line_leftover(F.col("line")).rlike(LEFTOVER_OK))
+    return (spread(dump_lines).where(~line_leftover(F.col("line")).rlike(LEFTOVER_OK))
             .select("line_id", "file_name", "line_no", F.lit(0).alias("tuple_no"),
                     F.lit(None).cast("string").alias("tuple"), F.lit("unparsed").alias("reason")))
 
@@ -185,12 +222,12 @@ def classify_tuples(dump_lines: DataFrame) -> DataFrame:
     The reason is chosen by the table the file feeds, so one scan and one
     split serve every table.
     """
-    scanned = dump_scan(dump_lines.where(table_of(F.col("file_name")).isNotNull()))
-    parsed = scanned.select("*", table_of(F.col("file_name")).alias("table"),
-                            split_fields(F.col("tuple")).alias("fields"))
+    known = dump_lines.withColumn("table", table_of(F.col("file_name"))).where(F.col("table").isNotNull())
+    widest = max(len(s.fields) for s in TABLE_SCHEMAS.values())
+    parsed = dump_scan(known, with_fields=widest, carry=("table",))
     reason = F.lit(None).cast("string")
     for name, schema in TABLE_SCHEMAS.items():
-        _, r = decode_columns(F.col("fields"), schema, ENUMS.get(name, {}))
+        _, r = decode_columns(F.col("fields"), schema, ENUMS.get(name, {}), F.col("n_fields"))
         reason = F.when(F.col("table") == name, r).otherwise(reason)
     return parsed.withColumn("reason", reason)
 
@@ -198,7 +235,7 @@ def classify_tuples(dump_lines: DataFrame) -> DataFrame:
 def typed_rows(classified: DataFrame, table: str) -> DataFrame:
     """Valid tuples of one table from :func:`classify_tuples`, in its fixed schema."""
     schema = TABLE_SCHEMAS[table]
-    cols, _ = decode_columns(F.col("fields"), schema, ENUMS.get(table, {}))
+    cols, _ = decode_columns(F.col("fields"), schema, ENUMS.get(table, {}), F.col("n_fields"))
     return classified.where((F.col("table") == table) & F.col("reason").isNull()).select(*cols)
 
 
