@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from workforce.functions.temporal import month_ends, year_ends
+from workforce.operators.assignments import distinct_people
 from workforce.operators.metrics import COHORT_KEY
 from workforce.operators.schedule import month_end_days, snapshot_on_days, year_end_days
+from workforce.operators.timeline import scd2_employee_timeline
 from workforce.sources.tables import HrTables
 
 
@@ -33,8 +35,14 @@ def completed_dates(spark: SparkSession, out_dir: str) -> set[_dt.date]:
 
 
 def run_backfill(spark: SparkSession, dates: list[_dt.date], out_dir: str,
-                 compute: Callable[[list[_dt.date]], DataFrame], batch_size: int) -> DataFrame:
-    """Write ``compute(batch)`` for every batch of not yet completed dates; return the table."""
+                 compute: Callable[[list[_dt.date]], DataFrame], batch_size: int,
+                 file_per_date: bool = False) -> DataFrame:
+    """Write ``compute(batch)`` for every batch of not yet completed dates; return the table.
+
+    ``file_per_date`` gathers each date's rows into one file, for outputs
+    that are small per date (aggregates); large per-date outputs keep the
+    partitioning they are computed with.
+    """
     out_dir = out_dir.rstrip("/")
     data_path, marks_path = f"{out_dir}/data", f"{out_dir}/_completed"
     done = completed_dates(spark, out_dir)
@@ -42,6 +50,8 @@ def run_backfill(spark: SparkSession, dates: list[_dt.date], out_dir: str,
     for i in range(0, len(todo), batch_size):
         batch = todo[i:i + batch_size]
         rows = compute(batch).where(F.col("as_of").isin(batch))
+        if file_per_date:
+            rows = rows.repartition("as_of")
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("as_of").parquet(data_path))
         spark.createDataFrame([(d,) for d in batch], "as_of date").write.mode("append").parquet(marks_path)
@@ -49,7 +59,7 @@ def run_backfill(spark: SparkSession, dates: list[_dt.date], out_dir: str,
 
 
 def snapshot_backfill(spark: SparkSession, t: HrTables, out_dir: str, first_year: int = 1990,
-                      last_year: int = 2026, batch_size: int = 8) -> DataFrame:
+                      last_year: int = 2026, batch_size: int = 13) -> DataFrame:
     """The employee snapshot on every 31 December of ``first_year..last_year``."""
     def compute(batch: list[_dt.date]) -> DataFrame:
         return snapshot_on_days(t, year_end_days(min(batch).year, max(batch).year))
@@ -63,10 +73,35 @@ def metrics_on_days(snapshot: DataFrame) -> DataFrame:
         F.greatest(F.max("salary"), F.lit(0).cast("long")).alias("max_salary"))
 
 
+def snapshot_runs(t: HrTables) -> DataFrame:
+    """Stretches over which a person is in the snapshot with constant department, title and pay.
+
+    These are the runs of the employee timeline that have a title and a
+    salary, with gender and department name attached; the snapshot on any
+    day is exactly the runs covering it.
+    """
+    people = distinct_people(t.employees).select("emp_no", "gender")
+    return (scd2_employee_timeline(t).where(F.col("title").isNotNull() & F.col("salary").isNotNull())
+            .join(people, "emp_no").join(t.departments.select("dept_no", "dept_name"), "dept_no")
+            .select("emp_no", "valid_from", "valid_to", "dept_no", "dept_name", "gender", "salary"))
+
+
 def monthly_metrics_backfill(spark: SparkSession, t: HrTables, out_dir: str, first_year: int = 1990,
-                             last_year: int = 2026, batch_size: int = 48) -> DataFrame:
-    """Department and gender metrics on the last day of every month of the span."""
+                             last_year: int = 2026, batch_size: int = 148) -> DataFrame:
+    """Department and gender metrics on the last day of every month of the span.
+
+    The snapshot runs are computed once per call and checkpointed; each
+    batch then explodes every run into the month ends it covers (exactly one
+    row per person and month in the snapshot) and aggregates.
+    """
+    runs: list[DataFrame] = []
+
     def compute(batch: list[_dt.date]) -> DataFrame:
-        return metrics_on_days(snapshot_on_days(t, month_end_days(min(batch), max(batch))))
-    out = run_backfill(spark, month_ends(first_year, last_year), out_dir, compute, batch_size)
+        if not runs:
+            runs.append(snapshot_runs(t).checkpoint())
+        days = month_end_days(min(batch), max(batch))
+        rows = runs[0].select("*", F.explode(days(F.col("valid_from"), F.col("valid_to"))).alias("as_of"))
+        return metrics_on_days(rows)
+
+    out = run_backfill(spark, month_ends(first_year, last_year), out_dir, compute, batch_size, file_per_date=True)
     return out.select("as_of", *COHORT_KEY, "headcount", "avg_salary", "max_salary")
