@@ -25,7 +25,8 @@ def as_date(value: str | _dt.date) -> _dt.date:
 
 
 def date_lit(value: str | _dt.date) -> Column:
-    return F.lit(as_date(value))
+    """A DATE literal; built from ISO text so that any year converts, and folded to a constant."""
+    return F.lit(as_date(value).isoformat()).cast("date")
 
 
 def is_active(day: Column, from_col: str = "from_date", to_col: str = "to_date") -> Column:
