@@ -133,3 +133,9 @@ def test_dump_to_report_writes_one_ordered_file(spark, sf0001):
     assert text == want
     counts = {r.table_name: (r.accepted, r.rejected) for r in jobs.dump_ingest(spark, sf0001, _fresh("ing")).collect()}
     assert set(counts) == {"employees", "departments", "dept_emp", "dept_manager", "titles", "salaries"}
+
+
+def test_report_sink_reads_back_in_order(spark, sf0001):
+    got = [r.line for r in jobs.report_sink(spark, sf0001, "2024-12-31", _fresh("sink")).orderBy("line_no").collect()]
+    want = [r.line for r in jobs.report_lines(spark, sf0001, "2024-12-31").orderBy("section", "line_no").collect()]
+    assert got == want

@@ -197,6 +197,14 @@ def report_lines(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) ->
     return rpt.report_lines(_snapshot(spark, path, as_of), as_of)
 
 
+def report_sink(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF, out_dir: str | None = None
+                ) -> DataFrame:
+    """Write the report for ``as_of`` as one text file under ``<out_dir>/reports``; return it as written."""
+    out_dir = out_dir or fresh_output_dir(spark, "report_sink")
+    written = rpt.write_report(rpt.report_lines(_snapshot(spark, path, as_of), as_of), out_dir)
+    return rpt.read_report(spark, written)
+
+
 # --- dump text ----------------------------------------------------------------
 
 def dump_scan(spark: SparkSession, path: str) -> DataFrame:

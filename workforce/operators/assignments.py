@@ -18,9 +18,10 @@ def distinct_people(employees: DataFrame) -> DataFrame:
     """One row per ``emp_no``.
 
     Repeated employees rows are identical copies, so a whole-row ``distinct``
-    (a hash aggregate with map-side combine) gives one row per person.
+    gives one row per person. Hashing by ``emp_no`` first lets the distinct
+    and every later join on ``emp_no`` share that single shuffle.
     """
-    return employees.select(*PERSON_COLS).distinct()
+    return employees.select(*PERSON_COLS).repartition("emp_no").distinct()
 
 
 def dept_assignments(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:

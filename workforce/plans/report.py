@@ -115,3 +115,10 @@ def write_report(report: DataFrame, out_dir: str, spark: SparkSession | None = N
     (report.repartition(1).sortWithinPartitions("section", "line_no").select("line")
      .write.mode("overwrite").text(path))
     return path
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """A written report read back as ``(line_no, line)`` in file order."""
+    text = spark.read.text(path)
+    order = Window.orderBy(F.monotonically_increasing_id())
+    return text.select(F.row_number().over(order).cast("long").alias("line_no"), F.col("value").alias("line"))
