@@ -19,6 +19,17 @@ def _count_gender(g: str) -> Column:
     return F.count_if(F.col("gender") == F.lit(g))
 
 
+def cohort_stats(snapshot: DataFrame) -> DataFrame:
+    """Count, salary sum and salary maximum per department and gender.
+
+    Department-level figures below are rolled up from these few rows rather
+    than from the snapshot again, so a job computing several of them
+    aggregates the snapshot once and reuses that shuffle.
+    """
+    return snapshot.groupBy(*COHORT_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("salary").alias("s"), F.max("salary").alias("mx"))
+
+
 def dept_gender_metrics(snapshot: DataFrame) -> DataFrame:
     """Headcount, truncated mean and top salary per department and gender."""
     return snapshot.groupBy(*COHORT_KEY).agg(
@@ -46,15 +57,18 @@ def headcount_by_gender(snapshot: DataFrame) -> DataFrame:
 
 def headcount_total(snapshot: DataFrame) -> DataFrame:
     """Exactly one row, zeros included: a global aggregate always yields a row."""
-    return snapshot.agg(F.count(F.lit(1)).alias("total"), _count_gender("M").alias("m"),
-                        _count_gender("F").alias("f"))
+    def n_of(g: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("gender") == g, F.col("n")).otherwise(0)), F.lit(0)).cast("long")
+    return cohort_stats(snapshot).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total"),
+                                      n_of("M").alias("m"), n_of("F").alias("f"))
 
 
 def headcount_by_dept(snapshot: DataFrame) -> DataFrame:
     """Department total (null gender included) with the M, F and U counts."""
-    return snapshot.groupBy(*DEPT_KEY).agg(
-        F.count(F.lit(1)).alias("headcount"), _count_gender("M").alias("m"),
-        _count_gender("F").alias("f"), _count_gender("U").alias("u"))
+    def n_of(g: str) -> Column:
+        return F.sum(F.when(F.col("gender") == g, F.col("n")).otherwise(0))
+    return cohort_stats(snapshot).groupBy(*DEPT_KEY).agg(
+        F.sum("n").alias("headcount"), n_of("M").alias("m"), n_of("F").alias("f"), n_of("U").alias("u"))
 
 
 def avg_salary_by_dept(snapshot: DataFrame) -> DataFrame:
@@ -65,10 +79,10 @@ def avg_salary_by_dept(snapshot: DataFrame) -> DataFrame:
     it; ``avg_salary_all`` is the plain truncated mean over everyone.
     """
     is_m, is_f = F.col("gender") == "M", F.col("gender") == "F"
-    per = snapshot.groupBy(*DEPT_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("salary").alias("s"),
-        F.count_if(is_m).alias("n_m"), F.sum(F.when(is_m, F.col("salary"))).alias("s_m"),
-        F.count_if(is_f).alias("n_f"), F.sum(F.when(is_f, F.col("salary"))).alias("s_f"))
+    per = cohort_stats(snapshot).groupBy(*DEPT_KEY).agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s"),
+        F.sum(F.when(is_m, F.col("n")).otherwise(0)).alias("n_m"), F.sum(F.when(is_m, F.col("s"))).alias("s_m"),
+        F.sum(F.when(is_f, F.col("n")).otherwise(0)).alias("n_f"), F.sum(F.when(is_f, F.col("s"))).alias("s_f"))
     avg_m = F.when(F.col("n_m") > 0, F.expr("s_m div n_m"))
     avg_f = F.when(F.col("n_f") > 0, F.expr("s_f div n_f"))
     weighted = (F.coalesce(avg_m, F.lit(0)) * F.col("n_m") + F.coalesce(avg_f, F.lit(0)) * F.col("n_f"))
@@ -79,8 +93,8 @@ def avg_salary_by_dept(snapshot: DataFrame) -> DataFrame:
 
 
 def max_salary_by_dept(snapshot: DataFrame) -> DataFrame:
-    return snapshot.groupBy(*DEPT_KEY).agg(
-        F.greatest(F.max("salary"), F.lit(0).cast("long")).alias("max_salary"))
+    return cohort_stats(snapshot).groupBy(*DEPT_KEY).agg(
+        F.greatest(F.max("mx"), F.lit(0).cast("long")).alias("max_salary"))
 
 
 def gender_rank(col: Column) -> Column:
