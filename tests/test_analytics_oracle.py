@@ -90,3 +90,34 @@ def test_approx_quantiles_within_one_percent(spark, sf001):
             exact_rank = max(1, math.ceil(p * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(r - exact_rank) for r in ranks) <= 0.01 * n
+
+
+def test_headcount_flow_reconciles(spark, sf0001):
+    flow = jobs.headcount_flow_by_month(spark, sf0001, "2019-01-31", "2020-12-31")
+    rows = flow.collect()
+    assert rows
+    for r in rows:
+        assert r.closing == r.opening + r.joined + r.moved_in - r.left - r.moved_out
+    from workforce.operators import metrics as met
+    from workforce.operators import snapshot as snp
+    from workforce.sources.tables import read_tables
+    t = read_tables(spark, sf0001)
+    for day, prev in (("2019-06-30", "2019-05-31"), ("2020-12-31", "2020-11-30")):
+        a = {r.emp_no: r.dept_no for r in snp.employee_snapshot(t, prev).collect()}
+        b = {r.emp_no: r.dept_no for r in snp.employee_snapshot(t, day).collect()}
+        want = {}
+        for e in a.keys() | b.keys():
+            x, y = a.get(e), b.get(e)
+            if y is not None:
+                w = want.setdefault(y, [0] * 6)
+                w[5] += 1
+                w[1] += x is None
+                w[2] += x is not None and x != y
+            if x is not None:
+                w = want.setdefault(x, [0] * 6)
+                w[0] += 1
+                w[3] += y is None
+                w[4] += y is not None and x != y
+        got = {r.dept_no: [r.opening, r.joined, r.moved_in, r.left, r.moved_out, r.closing]
+               for r in rows if str(r.as_of) == day}
+        assert got == want

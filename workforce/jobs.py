@@ -316,6 +316,13 @@ def manager_gender_share_by_year(spark: SparkSession, path: str) -> DataFrame:
     return trd.manager_gender_share_by_year(t.employees, t.departments, t.dept_manager)
 
 
+def headcount_flow_by_month(spark: SparkSession, path: str, first: Date = "1990-01-31",
+                            last: Date = "2026-12-31") -> DataFrame:
+    """Opening and closing headcount per department and month end, with joiners, leavers and moves."""
+    from workforce.functions.temporal import as_date
+    return trd.headcount_flow_by_month(tml.snapshot_runs(read_tables(spark, path)), as_date(first), as_date(last))
+
+
 def dept_transfers(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return trd.dept_transfers(t.departments, t.dept_emp)

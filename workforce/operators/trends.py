@@ -201,3 +201,45 @@ s AS (SELECT *, lag(dept_no) OVER (PARTITION BY emp_no ORDER BY from_date, to_da
 SELECT CAST(year(from_date) AS INT), prev, dept_no, count(*) FROM s WHERE prev IS NOT NULL AND prev <> dept_no
 GROUP BY ALL
 """
+
+
+def headcount_flow_by_month(runs: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
+    """Per month end and department: opening and closing headcount and the moves between them.
+
+    ``runs`` are snapshot runs (see ``timeline.snapshot_runs``). Each run is
+    exploded into the month ends it covers, giving one row per person and
+    month in the snapshot; joining those rows to the same person's row of
+    the previous month end classifies every person as staying, joining,
+    leaving or moving. ``closing = opening + joined + moved_in - left -
+    moved_out`` holds for every row.
+    """
+    from workforce.functions.temporal import month_ends_within
+
+    start = (first.replace(day=1) - _dt.timedelta(days=1))
+    months = runs.select("emp_no", "dept_no", F.explode(month_ends_within(
+        F.col("valid_from"), F.col("valid_to"), start, last)).alias("as_of"))
+    now = months.select("emp_no", "as_of", F.col("dept_no").alias("now"))
+    before = months.select("emp_no", F.last_day(F.add_months("as_of", 1)).alias("as_of"),
+                           F.col("dept_no").alias("before"))
+    pairs = now.join(before, ["emp_no", "as_of"], "full").where(
+        (F.col("as_of") >= F.lit(first)) & (F.col("as_of") <= F.lit(last)))
+    one = F.lit(1).cast("long")
+    zero = F.lit(0).cast("long")
+
+    def flag(cond):
+        return F.when(cond, one).otherwise(zero)
+
+    entering = F.struct(F.col("now").alias("dept_no"), zero.alias("opening"), one.alias("closing"),
+                        flag(F.col("before").isNull()).alias("joined"),
+                        flag(F.col("before").isNotNull() & (F.col("before") != F.col("now"))).alias("moved_in"),
+                        zero.alias("left"), zero.alias("moved_out"))
+    leaving = F.struct(F.col("before").alias("dept_no"), one.alias("opening"), zero.alias("closing"),
+                       zero.alias("joined"), zero.alias("moved_in"),
+                       flag(F.col("now").isNull()).alias("left"),
+                       flag(F.col("now").isNotNull() & (F.col("before") != F.col("now"))).alias("moved_out"))
+    parts = pairs.select("as_of", F.explode(F.array(
+        F.when(F.col("now").isNotNull(), entering), F.when(F.col("before").isNotNull(), leaving))).alias("p"))
+    counts = ["opening", "joined", "moved_in", "left", "moved_out", "closing"]
+    return (parts.where(F.col("p").isNotNull()).select("as_of", "p.*")
+            .groupBy("as_of", "dept_no").agg(*[F.sum(c).alias(c) for c in counts])
+            .select("as_of", "dept_no", *counts))

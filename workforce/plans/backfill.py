@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from workforce.functions.temporal import month_ends, year_ends
-from workforce.operators.assignments import distinct_people
 from workforce.operators.metrics import COHORT_KEY
 from workforce.operators.schedule import month_end_days, snapshot_on_days, year_end_days
-from workforce.operators.timeline import scd2_employee_timeline
+from workforce.operators.timeline import snapshot_runs
 from workforce.sources.tables import HrTables
 
 
@@ -73,19 +72,6 @@ def metrics_on_days(snapshot: DataFrame) -> DataFrame:
         F.greatest(F.max("salary"), F.lit(0).cast("long")).alias("max_salary"))
 
 
-def snapshot_runs(t: HrTables) -> DataFrame:
-    """Stretches over which a person is in the snapshot with constant department, title and pay.
-
-    These are the runs of the employee timeline that have a title and a
-    salary, with gender and department name attached; the snapshot on any
-    day is exactly the runs covering it.
-    """
-    people = distinct_people(t.employees).select("emp_no", "gender")
-    return (scd2_employee_timeline(t).where(F.col("title").isNotNull() & F.col("salary").isNotNull())
-            .join(people, "emp_no").join(t.departments.select("dept_no", "dept_name"), "dept_no")
-            .select("emp_no", "valid_from", "valid_to", "dept_no", "dept_name", "gender", "salary"))
-
-
 def monthly_metrics_backfill(spark: SparkSession, t: HrTables, out_dir: str, first_year: int = 1990,
                              last_year: int = 2026, batch_size: int = 148) -> DataFrame:
     """Department and gender metrics on the last day of every month of the span.
