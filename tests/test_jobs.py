@@ -139,3 +139,16 @@ def test_report_sink_reads_back_in_order(spark, sf0001):
     got = [r.line for r in jobs.report_sink(spark, sf0001, "2024-12-31", _fresh("sink")).orderBy("line_no").collect()]
     want = [r.line for r in jobs.report_lines(spark, sf0001, "2024-12-31").orderBy("section", "line_no").collect()]
     assert got == want
+
+
+def test_strict_dump_load_refuses(spark):
+    from workforce.plans.ingest import DumpRejectedError, dump_ingest
+    # Made-up dump lines: one good department, one impossible date.
+    rows = [(1, "x/load_departments.dump", 1, "('d001','Finance'),", dt.datetime(2026, 1, 1)),
+            (2, "x/load_employees.dump", 1, "(1,'1999-02-30','a','b','M','2000-01-01');", dt.datetime(2026, 1, 1))]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string, loaded_at timestamp")
+    import pytest
+    with pytest.raises(DumpRejectedError):
+        dump_ingest(spark, lines, _fresh("strict"), strict=True)
+    counts = {r.table_name: (r.accepted, r.rejected) for r in dump_ingest(spark, lines, _fresh("lenient")).collect()}
+    assert counts["departments"] == (1, 0) and counts["employees"] == (0, 1)
