@@ -195,3 +195,23 @@ def test_picked_segments_made_up_overlaps(spark):
     assert got == [("1990-01-01", "1990-02-28", 100), ("1990-03-01", "1990-03-09", 200),
                    ("1990-03-10", "1990-03-15", 300), ("1990-03-16", "1990-03-31", 200),
                    ("1990-04-01", "1990-12-31", 100)]
+
+
+def test_approx_distinct_estimate_within_five_percent(spark, sf001):
+    from workforce.sources.tables import read_tables
+    t = read_tables(spark, sf001)
+    est = {r.dept_no: r.people for r in grp.approx_distinct_by_dept(t.departments, t.dept_emp, exact_below=0).collect()}
+    exact = {r[0]: r[2] for r in duck(sf001).execute(grp.APPROX_DISTINCT_EXACT_SQL).fetchall()}
+    assert est.keys() == exact.keys()
+    for dept, n in exact.items():
+        assert abs(est[dept] - n) <= 0.05 * n
+
+
+def test_person_duplicates_made_up(spark):
+    # Made-up people: the same person keyed twice with decomposed accents and odd spacing.
+    rows = [("1", "1980-01-01", "José", "García"), ("2", "1980-01-01", "  JOSÉ ", "garcía"),
+            ("3", "1980-01-01", "Jose", "Garcia"), ("4", None, "José", "García"), ("1", "1980-01-01", "José", "García")]
+    emp = spark.createDataFrame(rows, "emp_no string, b string, first_name string, last_name string").selectExpr(
+        "emp_no", "cast(b as date) AS birth_date", "first_name", "last_name", "'M' AS gender",
+        "cast('2000-01-01' as date) AS hire_date")
+    assert {tuple(r) for r in qlt.person_duplicates(emp).collect()} == {("1", "2")}

@@ -87,3 +87,31 @@ def test_odd_shapes(spark):
                    (8, 3, "missing_fields"), (9, 0, "unparsed")]
     sal = [tuple(r) for r in dumps.union_salary_shards(lines).collect()]
     assert [(s[0], s[2]) for s in sal] == [(2, 7)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_union_salary_shards_counts_per_file(spark, scale):
+    lines = _lines(spark, scale)
+    want = Counter()
+    for r in lines.collect():
+        if ref.table_of(r.file_name) != "salaries":
+            continue
+        shard = int(r.file_name[-6])
+        for a, b in ref.tuples(r.line):
+            vals, reason = ref.decode("salaries", ref.fields(r.line[a + 1:b - 1]))
+            if reason is None:
+                want[(shard, *vals)] += 1
+    got = Counter(tuple(r) for r in dumps.union_salary_shards(lines).collect())
+    assert got == want
+
+
+def test_dump_to_table_with_caller_schema(spark):
+    from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+    # Made-up lines of a table the reader has no built-in schema for.
+    rows = [(1, "x/load_titles.dump", 1, "(7,'x, y',42,'2020-02-29'),(8,'z','4.2','2020-02-30'),(9,'w')")]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string")
+    schema = StructType([StructField("id", StringType()), StructField("label", StringType()),
+                         StructField("n", LongType()), StructField("day", DateType())])
+    got = [tuple(r) for r in dumps.dump_to_table(lines, "titles", schema, enums={}).collect()]
+    import datetime as dt
+    assert got == [(1, 1, "7", "x, y", 42, dt.date(2020, 2, 29))]
