@@ -11,7 +11,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     CPU-heavy per-row work on a small input (one file, one row group) would
     otherwise run on a single core. A large input read from many files
     already has more partitions than cores and is returned unchanged, so no
-    shuffle is added where parallelism exists.
+    shuffle is added where parallelism exists. Meant for plain scans: on a
+    plan with a shuffle, asking for the partition count would run it.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

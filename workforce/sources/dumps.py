@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructType
 
-from workforce.functions.partitioning import spread
 from workforce.schemas import GENDERS, TABLE_SCHEMAS
 
 # A quoted string: backslash escapes and doubled quotes stay inside it.
@@ -79,7 +78,7 @@ def dump_scan(dump_lines: DataFrame, with_fields: int = 0, carry: tuple[str, ...
         return F.struct(*parts)
 
     keep = ["line_id", "file_name", "line_no", *carry]
-    exploded = spread(dump_lines).select(*keep, F.posexplode(F.transform(line_tuples(F.col("line")), entry)).alias("pos", "e"))
+    exploded = dump_lines.select(*keep, F.posexplode(F.transform(line_tuples(F.col("line")), entry)).alias("pos", "e"))
     cols = ["line_id", "file_name", "line_no", (F.col("pos") + 1).cast("int").alias("tuple_no"),
             F.col("e.tuple").alias("tuple")]
     if not with_fields:
@@ -211,7 +210,7 @@ def line_leftover(line: Column) -> Column:
 
 def unparsed_lines(dump_lines: DataFrame) -> DataFrame:
     """Lines that leave anything but white space or ``,;')`` outside header and tuples."""
-    return (spread(dump_lines).where(~line_leftover(F.col("line")).rlike(LEFTOVER_OK))
+    return (dump_lines.where(~line_leftover(F.col("line")).rlike(LEFTOVER_OK))
             .select("line_id", "file_name", "line_no", F.lit(0).alias("tuple_no"),
                     F.lit(None).cast("string").alias("tuple"), F.lit("unparsed").alias("reason")))
 

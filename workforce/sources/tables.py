@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from workforce.functions.partitioning import spread
 from workforce.schemas import TABLE_SCHEMAS
 
 
@@ -42,5 +43,9 @@ def read_tables(spark: SparkSession, path: str) -> HrTables:
 
 
 def read_dump_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read the received dump lines table (``dump_lines.parquet``)."""
-    return spark.read.parquet(f"{path.rstrip('/')}/dump_lines.parquet")
+    """Read the received dump lines table (``dump_lines.parquet``).
+
+    Parsing dump text is CPU-heavy, so a scan with fewer partitions than the
+    cluster has cores (a single small file) is spread over all of them.
+    """
+    return spread(spark.read.parquet(f"{path.rstrip('/')}/dump_lines.parquet"))
