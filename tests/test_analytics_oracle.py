@@ -98,7 +98,6 @@ def test_headcount_flow_reconciles(spark, sf0001):
     assert rows
     for r in rows:
         assert r.closing == r.opening + r.joined + r.moved_in - r.left - r.moved_out
-    from workforce.operators import metrics as met
     from workforce.operators import snapshot as snp
     from workforce.sources.tables import read_tables
     t = read_tables(spark, sf0001)

@@ -15,10 +15,6 @@ COHORT_KEY = ["dept_no", "dept_name", "gender"]
 DEPT_KEY = ["dept_no", "dept_name"]
 
 
-def _count_gender(g: str) -> Column:
-    return F.count_if(F.col("gender") == F.lit(g))
-
-
 def cohort_stats(snapshot: DataFrame) -> DataFrame:
     """Count, salary sum and salary maximum per department and gender.
 
