@@ -17,11 +17,12 @@ PERSON_COLS = ["emp_no", "birth_date", "first_name", "last_name", "gender", "hir
 def distinct_people(employees: DataFrame) -> DataFrame:
     """One row per ``emp_no``.
 
-    Repeated employees rows are identical copies, so a whole-row ``distinct``
-    gives one row per person. Hashing by ``emp_no`` first lets the distinct
-    and every later join on ``emp_no`` share that single shuffle.
+    Repeated employees rows are identical copies, so keeping any one row per
+    ``emp_no`` is exact. ``dropDuplicates`` collapses copies inside each task
+    before the shuffle (however many copies one person has) and shuffles on
+    ``emp_no`` alone, so every later join on ``emp_no`` reuses that shuffle.
     """
-    return employees.select(*PERSON_COLS).repartition("emp_no").distinct()
+    return employees.select(*PERSON_COLS).dropDuplicates(["emp_no"])
 
 
 def dept_assignments(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
