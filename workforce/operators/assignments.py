@@ -17,12 +17,12 @@ PERSON_COLS = ["emp_no", "birth_date", "first_name", "last_name", "gender", "hir
 def distinct_people(employees: DataFrame) -> DataFrame:
     """One row per ``emp_no``.
 
-    Repeated employees rows are identical copies, so keeping any one row per
-    ``emp_no`` is exact. ``dropDuplicates`` collapses copies inside each task
-    before the shuffle (however many copies one person has) and shuffles on
-    ``emp_no`` alone, so every later join on ``emp_no`` reuses that shuffle.
+    Repeated employees rows are identical copies, so a whole-row ``distinct``
+    is exact. It collapses copies inside each task before the shuffle, so a
+    person with any number of copies sends at most one row per task; the
+    small de-duplicated table is then shuffled again on ``emp_no`` for joins.
     """
-    return employees.select(*PERSON_COLS).dropDuplicates(["emp_no"])
+    return employees.select(*PERSON_COLS).distinct()
 
 
 def dept_assignments(dept_emp: DataFrame, departments: DataFrame) -> DataFrame:
