@@ -323,6 +323,11 @@ def headcount_flow_by_month(spark: SparkSession, path: str, first: Date = "1990-
     return trd.headcount_flow_by_month(tml.snapshot_runs(read_tables(spark, path)), as_date(first), as_date(last))
 
 
+def pay_by_years_of_service(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.pay_by_years_of_service(t.employees, t.salaries)
+
+
 def dept_transfers(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return trd.dept_transfers(t.departments, t.dept_emp)

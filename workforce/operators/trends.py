@@ -144,6 +144,22 @@ def headcount_by_age_band(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy(band.alias("age_band"), "gender").agg(F.count(F.lit(1)).alias("headcount"))
 
 
+def pay_by_years_of_service(employees: DataFrame, salaries: DataFrame) -> DataFrame:
+    """Mean pay by completed years of service at the start of each pay row, and gender.
+
+    Every salary row with an amount counts once per occurrence; rows that
+    start before the hire date are left out. A grouped aggregate with
+    map-side combine, so a person with a very long pay history adds one
+    partial row per task and group.
+    """
+    people = _people_gender(employees).select("emp_no", "gender", "hire_date")
+    rows = (salaries.where(F.col("salary").isNotNull()).select("emp_no", "salary", "from_date")
+            .join(people, "emp_no").where(F.col("from_date") >= F.col("hire_date")))
+    years = completed_years(F.col("hire_date"), F.col("from_date"))
+    return rows.groupBy(years.alias("years"), "gender").agg(
+        F.count(F.lit(1)).alias("pay_rows"), F.avg("salary").alias("avg_salary"))
+
+
 # DuckDB statements of the trend queries.
 _PEOPLE = "(SELECT DISTINCT emp_no, gender, hire_date, birth_date FROM employees)"
 HIRES_BY_YEAR_GENDER_SQL = f"""
@@ -243,3 +259,10 @@ def headcount_flow_by_month(runs: DataFrame, first: _dt.date, last: _dt.date) ->
     return (parts.where(F.col("p").isNotNull()).select("as_of", "p.*")
             .groupBy("as_of", "dept_no").agg(*[F.sum(c).alias(c) for c in counts])
             .select("as_of", "dept_no", *counts))
+PAY_BY_YEARS_OF_SERVICE_SQL = f"""
+SELECT CAST(year(s.from_date) - year(p.hire_date) - CASE WHEN month(s.from_date) < month(p.hire_date)
+       OR (month(s.from_date) = month(p.hire_date) AND day(s.from_date) < day(p.hire_date)) THEN 1 ELSE 0 END AS INT),
+       p.gender, count(*), avg(s.salary)
+FROM salaries s JOIN {_PEOPLE} p USING (emp_no)
+WHERE s.salary IS NOT NULL AND s.from_date >= p.hire_date GROUP BY ALL
+"""
