@@ -24,6 +24,14 @@ def as_date(value: str | _dt.date) -> _dt.date:
     return _dt.date.fromisoformat(str(value))
 
 
+def years_before(day: _dt.date, years: int) -> _dt.date:
+    """The same calendar day ``years`` earlier; 29 February maps to 28 February."""
+    try:
+        return day.replace(year=day.year - years)
+    except ValueError:
+        return day.replace(year=day.year - years, day=28)
+
+
 def date_lit(value: str | _dt.date) -> Column:
     """A DATE literal; built from ISO text so that any year converts, and folded to a constant."""
     return F.lit(as_date(value).isoformat()).cast("date")

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workforce.functions.temporal import as_date
+from workforce.functions.temporal import as_date, years_before
 from workforce.operators.snapshot import employee_snapshot
 from workforce.sources.tables import HrTables
 
@@ -86,7 +86,7 @@ def attrition_model(t: HrTables, as_of: str | _dt.date, train_years: int = 3):
     day = as_date(as_of)
     train = None
     for k in range(1, train_years + 1):
-        past = day.replace(year=day.year - k)
+        past = years_before(day, k)
         part = attrition_frame(t, past)
         train = part if train is None else train.unionByName(part)
     cats = ["title", "dept_no", "gender"]
@@ -110,7 +110,7 @@ def evaluate_attrition(t: HrTables, as_of: str | _dt.date) -> DataFrame:
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
     day = as_date(as_of)
-    test_day = day.replace(year=day.year - 1)
+    test_day = years_before(day, 1)
     model, _ = attrition_model(t, test_day)
     scored = model.transform(attrition_frame(t, test_day))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
