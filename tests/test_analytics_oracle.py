@@ -36,6 +36,7 @@ UNDATED = [
     (jobs.manager_gender_share_by_year, trd.MANAGER_GENDER_SHARE_BY_YEAR_SQL),
     (jobs.dept_transfers, trd.DEPT_TRANSFERS_SQL),
     (jobs.pay_by_years_of_service, trd.PAY_BY_YEARS_OF_SERVICE_SQL),
+    (jobs.manager_coverage_by_year, trd.MANAGER_COVERAGE_BY_YEAR_SQL),
 ]
 
 

@@ -328,6 +328,11 @@ def pay_by_years_of_service(spark: SparkSession, path: str) -> DataFrame:
     return trd.pay_by_years_of_service(t.employees, t.salaries)
 
 
+def manager_coverage_by_year(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.manager_coverage_by_year(t.departments, t.dept_manager)
+
+
 def dept_transfers(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return trd.dept_transfers(t.departments, t.dept_emp)

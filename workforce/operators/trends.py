@@ -120,6 +120,25 @@ def manager_gender_share_by_year(employees: DataFrame, departments: DataFrame, d
             .groupBy("year", "gender").agg(F.count(F.lit(1)).alias("managers")))
 
 
+def manager_coverage_by_year(departments: DataFrame, dept_manager: DataFrame, first_year: int = FIRST_YEAR,
+                             last_year: int = LAST_YEAR) -> DataFrame:
+    """Per 31 December: known departments, those with an active manager, and the share without one.
+
+    Terms are exploded into the year ends they cover (at most one per year)
+    and reduced to distinct (year, department) pairs; the department count
+    comes from the dimension.
+    """
+    terms = manager_assignments(dept_manager, departments).select(
+        "dept_no", F.explode(year_ends_within(F.col("from_date"), F.col("to_date"), first_year, last_year)).alias("day"))
+    managed = terms.select(F.year("day").alias("year"), "dept_no").distinct().groupBy("year").agg(
+        F.count(F.lit(1)).alias("managed"))
+    total = departments.select(F.countDistinct("dept_no")).scalar()
+    years = departments.sparkSession.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    return (years.join(managed, "year", "left")
+            .select("year", total.alias("departments"), F.coalesce("managed", F.lit(0)).cast("long").alias("managed"))
+            .withColumn("unmanaged_share", 1 - F.col("managed") / F.col("departments")))
+
+
 def dept_transfers(departments: DataFrame, dept_emp: DataFrame) -> DataFrame:
     """Moves between consecutive memberships with different departments, per year and pair."""
     rows = dept_assignments(dept_emp, departments).select("emp_no", "dept_no", "from_date", "to_date").distinct()
@@ -266,3 +285,11 @@ SELECT CAST(year(s.from_date) - year(p.hire_date) - CASE WHEN month(s.from_date)
 FROM salaries s JOIN {_PEOPLE} p USING (emp_no)
 WHERE s.salary IS NOT NULL AND s.from_date >= p.hire_date GROUP BY ALL
 """
+MANAGER_COVERAGE_BY_YEAR_SQL = """
+WITH ye AS (SELECT CAST(y AS INT) AS year, make_date(y, 12, 31) AS day FROM range(1990, 2027) t(y)),
+m AS (SELECT ye.year, count(DISTINCT d.dept_no) AS managed FROM ye JOIN dept_manager m
+      ON m.from_date <= ye.day AND m.to_date >= ye.day JOIN departments d ON m.dept_no = d.dept_no GROUP BY ye.year),
+n AS (SELECT count(DISTINCT dept_no) AS departments FROM departments)
+SELECT ye.year, n.departments, coalesce(m.managed, 0), 1 - coalesce(m.managed, 0) / n.departments
+FROM ye CROSS JOIN n LEFT JOIN m ON ye.year = m.year
+"""
