@@ -122,3 +122,23 @@ def test_headcount_flow_reconciles(spark, sf0001):
         got = {r.dept_no: [r.opening, r.joined, r.moved_in, r.left, r.moved_out, r.closing]
                for r in rows if str(r.as_of) == day}
         assert got == want
+
+
+def test_dept_transfers_same_start_day(spark):
+    # Made-up memberships: two rows share a start day, then two more share the next one.
+    import datetime as dt
+    from workforce.operators import trends
+    rows = [("x", "d1", "2020-01-01", "2020-06-30"), ("x", "d2", "2020-01-01", "2020-12-31"),
+            ("x", "d2", "2021-01-01", "2021-03-31"), ("x", "d3", "2021-01-01", "2022-01-01"),
+            ("x", "d1", "2022-01-02", "9999-01-01"), ("y", "d3", "2020-05-05", "2020-05-05")]
+    de = spark.createDataFrame(rows, "emp_no string, dept_no string, f string, t string").selectExpr(
+        "emp_no", "dept_no", "cast(f as date) AS from_date", "cast(t as date) AS to_date")
+    deps = spark.createDataFrame([("d1", "A"), ("d2", "B"), ("d3", "C")], "dept_no string, dept_name string")
+    got = {tuple(r) for r in trends.dept_transfers(deps, de).collect()}
+    ordered = sorted((r for r in rows if r[0] == "x"), key=lambda r: (r[2], r[3], r[1]))
+    want = {}
+    for a, b in zip(ordered, ordered[1:]):
+        if a[1] != b[1]:
+            key = (dt.date.fromisoformat(b[2]).year, a[1], b[1])
+            want[key] = want.get(key, 0) + 1
+    assert got == {(y, f, t, n) for (y, f, t), n in want.items()}

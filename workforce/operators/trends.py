@@ -140,11 +140,26 @@ def manager_coverage_by_year(departments: DataFrame, dept_manager: DataFrame, fi
 
 
 def dept_transfers(departments: DataFrame, dept_emp: DataFrame) -> DataFrame:
-    """Moves between consecutive memberships with different departments, per year and pair."""
+    """Moves between consecutive memberships with different departments, per year and pair.
+
+    A person's distinct memberships are ordered by start, end and department.
+    Consecutive pairs are found in two parts, neither of which puts a
+    person's whole history into one window: pairs inside one start day (a
+    window per person and day), and the link from each start day's last row
+    to the next start day's first row (a window over one row per person and
+    day, bounded by the calendar).
+    """
     rows = dept_assignments(dept_emp, departments).select("emp_no", "dept_no", "from_date", "to_date").distinct()
-    w = Window.partitionBy("emp_no").orderBy("from_date", "to_date", "dept_no")
-    moves = (rows.withColumn("prev_dept", F.lag("dept_no").over(w))
-             .where(F.col("prev_dept").isNotNull() & (F.col("prev_dept") != F.col("dept_no"))))
+    same_day = Window.partitionBy("emp_no", "from_date").orderBy("to_date", "dept_no")
+    inside = (rows.withColumn("prev_dept", F.lag("dept_no").over(same_day))
+              .select("from_date", "prev_dept", "dept_no"))
+    days = rows.groupBy("emp_no", "from_date").agg(
+        F.min(F.struct("to_date", "dept_no"))["dept_no"].alias("first_dept"),
+        F.max(F.struct("to_date", "dept_no"))["dept_no"].alias("last_dept"))
+    by_day = Window.partitionBy("emp_no").orderBy("from_date")
+    across = days.select("from_date", F.lag("last_dept").over(by_day).alias("prev_dept"),
+                         F.col("first_dept").alias("dept_no"))
+    moves = inside.unionByName(across).where(F.col("prev_dept").isNotNull() & (F.col("prev_dept") != F.col("dept_no")))
     return moves.groupBy(F.year("from_date").alias("year"), F.col("prev_dept").alias("from_dept_no"),
                          F.col("dept_no").alias("to_dept_no")).agg(F.count(F.lit(1)).alias("transfers"))
 
