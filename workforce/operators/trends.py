@@ -61,8 +61,12 @@ def retention_by_hire_cohort(employees: DataFrame, departments: DataFrame, dept_
     """
     people = _people_gender(employees).withColumn("anniv", F.add_months("hire_date", 12 * years))
     eligible = people.where(F.col("anniv") <= date_lit(census))
-    members = dept_assignments(dept_emp, departments).select(
-        "emp_no", F.col("from_date").alias("m_from"), F.col("to_date").alias("m_to"))
+    # Employed on a day means inside the union of known memberships: merged
+    # spells answer that with at most one row per person and start day.
+    from workforce.operators.timeline import merge_intervals
+    known = dept_assignments(dept_emp, departments).where(F.col("to_date").isNotNull())
+    members = merge_intervals(known).select("emp_no", F.col("spell_from").alias("m_from"),
+                                            F.col("spell_to").alias("m_to"))
     retained = (eligible.alias("p").join(members.alias("m"), (F.col("p.emp_no") == F.col("m.emp_no"))
                                          & (F.col("m.m_from") <= F.col("p.anniv"))
                                          & (F.col("m.m_to") >= F.col("p.anniv")), "left_semi")
