@@ -123,10 +123,6 @@ def cohort_members(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF)
     return met.cohort_members(_snapshot(spark, path, as_of))
 
 
-def cohorts(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
-    return met.cohorts(_snapshot(spark, path, as_of))
-
-
 def dept_gender_metrics(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return met.dept_gender_metrics(_snapshot(spark, path, as_of))
 
