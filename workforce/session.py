@@ -18,13 +18,39 @@ RECOMMENDED_CONF = {
 }
 
 
+# Target bytes per task for scans and shuffles.
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> dict[str, str]:
+    """Settings sized for an input of ``input_bytes``.
+
+    Shuffles start with about one partition per ``partition_bytes`` of input
+    (at least 200) and adaptive execution coalesces the small ones, so a
+    100 TB run starts near 800,000 shuffle partitions of ~128 MB rather than
+    a fixed 200 of half a terabyte each.
+    """
+    parts = max(200, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "workforce",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the recommended settings applied."""
+                  conf: dict[str, str] | None = None, input_bytes: int | None = None) -> SparkSession:
+    """Create or reuse a session with the recommended settings applied.
+
+    ``input_bytes``, when given, sizes partitions with :func:`sized_conf`;
+    explicit ``conf`` entries win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+    sized = sized_conf(input_bytes) if input_bytes else {}
+    for key, value in {**RECOMMENDED_CONF, **sized, **(conf or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
