@@ -71,28 +71,59 @@ def asof_managed_dept(dept_manager: DataFrame, departments: DataFrame, as_of: st
         F.col("from_date").alias("managed_from"), F.col("to_date").alias("managed_to"))
 
 
+def active_picks(t: HrTables, as_of: str | _dt.date) -> DataFrame:
+    """Per person, the winning active department, title, salary and managed department on ``as_of``.
+
+    The four tables' active rows are stacked and reduced by one
+    ``groupBy(emp_no)``: the winner of each table is ``max`` of a struct that
+    starts with (start, end, value), which is exactly the picking order. The
+    maxima are combined inside every task before one shuffle on ``emp_no``.
+    """
+    null = {name: F.lit(None).cast(kind) for name, kind in (
+        ("d", "struct<from_date:date,to_date:date,dept_no:string,dept_name:string>"),
+        ("t", "struct<from_date:date,to_date:date,title:string>"),
+        ("s", "struct<from_date:date,to_date:date,salary:bigint>"),
+        ("m", "struct<from_date:date,to_date:date,dept_no:string,dept_name:string>"))}
+
+    def stack(df: DataFrame, name: str, fields: list[str]) -> DataFrame:
+        return df.select("emp_no", *[(F.struct("from_date", "to_date", *fields) if n == name else null[n]).alias(n)
+                                     for n in null])
+
+    parts = [
+        stack(dept_assignments(active_on(t.dept_emp, as_of), t.departments), "d", ["dept_no", "dept_name"]),
+        stack(active_on(t.titles, as_of), "t", ["title"]),
+        stack(active_on(t.salaries.where(F.col("salary").isNotNull()), as_of), "s", ["salary"]),
+        stack(manager_assignments(active_on(t.dept_manager, as_of), t.departments), "m", ["dept_no", "dept_name"]),
+    ]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return rows.groupBy("emp_no").agg(*[F.max(n).alias(n) for n in null])
+
+
 def employee_snapshot(t: HrTables, as_of: str | _dt.date, strict: bool = False) -> DataFrame:
     """Full state of everyone employed on ``as_of`` who has a title and salary then.
 
-    All parts are keyed by ``emp_no`` and each comes out of a shuffle on
-    ``emp_no``, so the four joins reuse that partitioning instead of
-    shuffling again. With ``strict=True`` the call first checks that no
-    employed person lacks an active title or salary and raises
-    :class:`SnapshotGapError` otherwise (people with no title or salary ever
-    are dropped in both modes).
+    The four picks come from one aggregation (:func:`active_picks`) keyed by
+    ``emp_no``; the people table joins on the same key. With ``strict=True``
+    the call first checks that no employed person lacks an active title or
+    salary and raises :class:`SnapshotGapError` otherwise (people with no
+    title or salary ever are dropped in both modes).
     """
     if strict:
         gaps = snapshot_gaps(t, as_of).where(F.col("reason").endswith("_gap"))
         if not gaps.isEmpty():
             raise SnapshotGapError(f"employed people lack an active title or salary on {as_of}")
-    people = hired_as_of(t.employees, as_of)
-    snap = (people
-            .join(asof_department(t.dept_emp, t.departments, as_of), "emp_no")
-            .join(asof_title(t.titles, as_of), "emp_no")
-            .join(asof_salary(t.salaries, as_of), "emp_no")
-            .join(asof_managed_dept(t.dept_manager, t.departments, as_of), "emp_no", "left")
-            .withColumn("as_of", date_lit(as_of)))
-    return snap.select(*SNAPSHOT_COLS)
+    picks = active_picks(t, as_of).where(F.col("d").isNotNull() & F.col("t").isNotNull() & F.col("s").isNotNull())
+    snap = hired_as_of(t.employees, as_of).join(picks, "emp_no")
+    return snap.select(
+        *PERSON_COLS, F.col("d.dept_no").alias("dept_no"), F.col("d.dept_name").alias("dept_name"),
+        F.col("t.title").alias("title"), F.col("s.salary").alias("salary"),
+        F.col("m.dept_no").alias("managed_dept_no"), F.col("m.dept_name").alias("managed_dept_name"),
+        date_lit(as_of).alias("as_of"), F.col("d.from_date").alias("dept_from"), F.col("d.to_date").alias("dept_to"),
+        F.col("m.from_date").alias("managed_from"), F.col("m.to_date").alias("managed_to"),
+        F.col("t.from_date").alias("title_from"), F.col("t.to_date").alias("title_to"),
+        F.col("s.from_date").alias("salary_from"), F.col("s.to_date").alias("salary_to"))
 
 
 def _coverage(df: DataFrame, as_of: str | _dt.date, name: str) -> DataFrame:
