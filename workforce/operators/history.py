@@ -25,32 +25,41 @@ class BlankEmployeeIdError(ValueError):
     """Raised by a strict history build when a history has the empty employee id."""
 
 
-def _collected(df: DataFrame, fields: list[str], name: str) -> DataFrame:
-    entry = F.struct(*fields)
-    return (df.select("emp_no", *fields).distinct()
-            .groupBy("emp_no").agg(F.sort_array(F.collect_list(entry)).alias(name)))
+DEPT_ENTRY = "struct<from_date:date,to_date:date,dept_no:string,dept_name:string>"
+LIST_TYPES = {"depts": DEPT_ENTRY, "managed": DEPT_ENTRY,
+              "titles": "struct<from_date:date,to_date:date,title:string>",
+              "salaries": "struct<from_date:date,to_date:date,salary:bigint>"}
 
 
 def employee_history(t: HrTables, strict: bool = False) -> DataFrame:
     """One row per person with an employees row, a known membership, a title and a salary.
 
     Dates are not compared. ``managed`` is ``[]`` for people who never
-    managed a known department. With ``strict=True`` a history with the empty
-    employee id raises :class:`BlankEmployeeIdError`.
+    managed a known department. The four tables are stacked and all four
+    lists are built by one ``groupBy(emp_no)``: ``collect_set`` drops
+    repeated rows inside every task before the single shuffle, and
+    ``sort_array`` orders each list by its struct fields. With
+    ``strict=True`` a history with the empty employee id raises
+    :class:`BlankEmployeeIdError`.
     """
     if strict and not blank_employee_ids(t).isEmpty():
         raise BlankEmployeeIdError("a history has the empty employee id")
-    span = ["from_date", "to_date"]
-    depts = _collected(dept_assignments(t.dept_emp, t.departments), span + ["dept_no", "dept_name"], "depts")
-    managed = _collected(manager_assignments(t.dept_manager, t.departments), span + ["dept_no", "dept_name"],
-                         "managed")
-    titles = _collected(t.titles, span + ["title"], "titles")
-    salaries = _collected(t.salaries, span + ["salary"], "salaries")
-    empty = F.array().cast("array<struct<from_date:date,to_date:date,dept_no:string,dept_name:string>>")
-    return (distinct_people(t.employees).join(depts, "emp_no").join(titles, "emp_no").join(salaries, "emp_no")
-            .join(managed, "emp_no", "left")
-            .withColumn("managed", F.coalesce(F.col("managed"), empty))
-            .select(*HISTORY_COLS))
+    null = {name: F.lit(None).cast(kind) for name, kind in LIST_TYPES.items()}
+
+    def stack(df: DataFrame, name: str, fields: list[str]) -> DataFrame:
+        return df.select("emp_no", *[(F.struct("from_date", "to_date", *fields) if n == name else null[n]).alias(n)
+                                     for n in null])
+
+    parts = [stack(dept_assignments(t.dept_emp, t.departments), "depts", ["dept_no", "dept_name"]),
+             stack(manager_assignments(t.dept_manager, t.departments), "managed", ["dept_no", "dept_name"]),
+             stack(t.titles, "titles", ["title"]),
+             stack(t.salaries, "salaries", ["salary"])]
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    lists = (rows.groupBy("emp_no").agg(*[F.sort_array(F.collect_set(n)).alias(n) for n in null])
+             .where((F.size("depts") > 0) & (F.size("titles") > 0) & (F.size("salaries") > 0)))
+    return distinct_people(t.employees).join(lists, "emp_no").select(*HISTORY_COLS)
 
 
 def _latest_active(arr: str, day: Column, extra: Column | None = None) -> Column:
