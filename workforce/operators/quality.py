@@ -20,34 +20,39 @@ from workforce.operators.assignments import dept_assignments
 from workforce.sources.tables import HrTables
 
 
-def overlap_pairs(rows: DataFrame) -> DataFrame:
-    """Per ``emp_no``, the number of unordered row pairs whose intervals overlap.
+def overlap_pairs(rows: DataFrame, keys: tuple[str, ...] = ("emp_no",)) -> DataFrame:
+    """Per key (by default ``emp_no``), the number of unordered row pairs whose intervals overlap.
 
     Two rows overlap when the later start is strictly before the earlier end,
     so sharing one boundary day is not an overlap and a one-day row overlaps
     nothing. For the starts on day ``D``: each pairs with every earlier-started
     row not yet ended by ``D``, and with the other rows starting on ``D``.
     """
+    keys = list(keys)
     live = rows.where(F.col("from_date") < F.col("to_date"))
-    starts = live.groupBy("emp_no", F.col("from_date").alias("day")).agg(F.count(F.lit(1)).alias("s"))
-    ends = live.groupBy("emp_no", F.col("to_date").alias("day")).agg(F.count(F.lit(1)).alias("e"))
-    ev = starts.join(ends, ["emp_no", "day"], "full").fillna(0, ["s", "e"])
-    w = Window.partitionBy("emp_no").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    ev = ev.select("emp_no", "s", (F.sum("s").over(w) - F.col("s")).alias("started_before"),
+    starts = live.groupBy(*keys, F.col("from_date").alias("day")).agg(F.count(F.lit(1)).alias("s"))
+    ends = live.groupBy(*keys, F.col("to_date").alias("day")).agg(F.count(F.lit(1)).alias("e"))
+    ev = starts.join(ends, [*keys, "day"], "full").fillna(0, ["s", "e"])
+    w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    ev = ev.select(*keys, "s", (F.sum("s").over(w) - F.col("s")).alias("started_before"),
                    F.sum("e").over(w).alias("ended_by"))
     pairs = F.col("s") * (F.col("started_before") - F.col("ended_by")) + F.col("s") * (F.col("s") - 1) / 2
-    return (ev.groupBy("emp_no").agg(F.sum(pairs).cast("long").alias("pairs"))
+    return (ev.groupBy(*keys).agg(F.sum(pairs).cast("long").alias("pairs"))
             .where(F.col("pairs") > 0))
 
 
 def overlapping_intervals(t: HrTables) -> DataFrame:
-    """Overlapping row pairs per person in ``dept_emp``, ``titles`` and ``salaries``."""
-    out = None
+    """Overlapping row pairs per person in ``dept_emp``, ``titles`` and ``salaries``.
+
+    The three tables' distinct intervals are stacked under their table name
+    and swept together, keyed by (table, person).
+    """
+    parts = []
     for name, df in (("dept_emp", t.dept_emp), ("titles", t.titles), ("salaries", t.salaries)):
         rows = df.distinct().where(F.col("from_date").isNotNull() & F.col("to_date").isNotNull())
-        part = overlap_pairs(rows).select(F.lit(name).alias("table_name"), "emp_no", "pairs")
-        out = part if out is None else out.unionByName(part)
-    return out
+        parts.append(rows.select(F.lit(name).alias("table_name"), "emp_no", "from_date", "to_date"))
+    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return overlap_pairs(stacked, ("table_name", "emp_no")).select("table_name", "emp_no", "pairs")
 
 
 def salary_coverage_gaps(t: HrTables, until: str | _dt.date = "2026-12-31") -> DataFrame:
