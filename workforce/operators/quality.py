@@ -97,19 +97,25 @@ def salary_coverage_gaps(t: HrTables, until: str | _dt.date = "2026-12-31") -> D
 
 
 def orphan_references(t: HrTables) -> DataFrame:
-    """Ids used in fact tables but missing from their dimension, with the rows carrying them."""
-    emp_ids = t.employees.select("emp_no").distinct()
-    dept_ids = t.departments.select("dept_no").distinct()
-    checks = [("dept_emp", t.dept_emp, "emp_no", emp_ids), ("dept_manager", t.dept_manager, "emp_no", emp_ids),
-              ("titles", t.titles, "emp_no", emp_ids), ("salaries", t.salaries, "emp_no", emp_ids),
-              ("dept_emp", t.dept_emp, "dept_no", dept_ids), ("dept_manager", t.dept_manager, "dept_no", dept_ids)]
-    out = None
-    for table, fact, col, dim in checks:
-        counts = fact.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
-        part = counts.join(dim, col, "left_anti").select(
-            F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.col(col).alias("value"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    """Ids used in fact tables but missing from their dimension, with the rows carrying them.
+
+    All six (table, column) references are stacked, counted per value with
+    map-side combine, and checked with one anti-join against the stacked
+    dimension ids.
+    """
+    uses = [("dept_emp", t.dept_emp, "emp_no"), ("dept_manager", t.dept_manager, "emp_no"),
+            ("titles", t.titles, "emp_no"), ("salaries", t.salaries, "emp_no"),
+            ("dept_emp", t.dept_emp, "dept_no"), ("dept_manager", t.dept_manager, "dept_no")]
+    stacked = None
+    for table, fact, col in uses:
+        part = fact.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), F.col(col).alias("value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    known = (t.employees.select(F.lit("emp_no").alias("column_name"), F.col("emp_no").alias("value"))
+             .unionByName(t.departments.select(F.lit("dept_no").alias("column_name"), F.col("dept_no").alias("value")))
+             .distinct())
+    counts = stacked.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+    return (counts.join(known, ["column_name", "value"], "left_anti")
+            .select("table_name", "column_name", "value", "rows"))
 
 
 def duplicate_rows(t: HrTables) -> DataFrame:
