@@ -126,27 +126,24 @@ def employee_snapshot(t: HrTables, as_of: str | _dt.date, strict: bool = False)
         F.col("s.from_date").alias("salary_from"), F.col("s.to_date").alias("salary_to"))
 
 
-def _coverage(df: DataFrame, as_of: str | _dt.date, name: str) -> DataFrame:
-    """Per person: whether any row exists and whether one is active on ``as_of``.
-
-    One partially aggregated pass over the table instead of two joins.
-    """
-    day = date_lit(as_of)
-    return df.groupBy("emp_no").agg(
-        F.max(F.coalesce(is_active(day), F.lit(False))).alias(f"{name}_active"))
-
-
 def snapshot_gaps(t: HrTables, as_of: str | _dt.date) -> DataFrame:
     """Employed people missing from the snapshot for lack of a title or salary.
 
     Reasons: ``title_never`` / ``salary_never`` when the person has no row at
     all, ``title_gap`` / ``salary_gap`` when rows exist but none is active.
-    Salary rows with a null amount count as absent.
+    Salary rows with a null amount count as absent. Title and pay coverage
+    come from one stacked aggregation per person (any row, any active row),
+    combined inside each task before the shuffle.
     """
+    day = date_lit(as_of)
     employed = employed_as_of(t.employees, t.departments, t.dept_emp, as_of).select("emp_no")
-    titles = _coverage(t.titles, as_of, "title")
-    pay = _coverage(t.salaries.where(F.col("salary").isNotNull()), as_of, "salary")
-    joined = employed.join(titles, "emp_no", "left").join(pay, "emp_no", "left")
+    active = F.coalesce(is_active(day), F.lit(False))
+    stacked = (t.titles.select("emp_no", F.lit("title").alias("kind"), active.alias("active"))
+               .unionByName(t.salaries.where(F.col("salary").isNotNull())
+                            .select("emp_no", F.lit("salary").alias("kind"), active.alias("active"))))
+    coverage = stacked.groupBy("emp_no").agg(
+        *[F.max(F.when(F.col("kind") == k, F.col("active"))).alias(f"{k}_active") for k in ("title", "salary")])
+    joined = employed.join(coverage, "emp_no", "left")
     reasons = F.array(
         F.when(F.col("title_active").isNull(), F.lit("title_never"))
          .when(~F.col("title_active"), F.lit("title_gap")),
