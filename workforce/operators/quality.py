@@ -72,14 +72,18 @@ def salary_coverage_gaps(t: HrTables, until: str | _dt.date = "2026-12-31") -> D
            .select("emp_no", "from_date", F.least("to_date", cap).alias("to_date"))
            .where(F.col("from_date") <= F.col("to_date")))
 
-    def deltas(df: DataFrame, name: str) -> DataFrame:
-        ev = df.select("emp_no", F.explode(F.array(
-            F.struct(F.col("from_date").alias("day"), F.lit(1).alias("d")),
-            F.struct(F.date_add("to_date", 1).alias("day"), F.lit(-1).alias("d")))).alias("ev"))
-        return ev.groupBy("emp_no", F.col("ev.day").alias("day")).agg(F.sum("ev.d").alias(name))
-
-    ev = deltas(emp, "de").join(deltas(cov, "dc"), ["emp_no", "day"], "full").fillna(0, ["de", "dc"])
-    ev = ev.join(cov.select("emp_no").distinct(), "emp_no", "left_semi")
+    def deltas(df: DataFrame, employed: int, covered: int) -> DataFrame:
+        return df.select("emp_no", F.explode(F.array(
+            F.struct(F.col("from_date").alias("day"), F.lit(employed).alias("de"), F.lit(covered).alias("dc")),
+            F.struct(F.date_add("to_date", 1).alias("day"), F.lit(-employed).alias("de"),
+                     F.lit(-covered).alias("dc")))).alias("ev")).select("emp_no", "ev.*")
+
+    stacked = deltas(emp, 1, 0).unionByName(deltas(cov, 0, 1))
+    ev = stacked.groupBy("emp_no", "day").agg(F.sum("de").alias("de"), F.sum("dc").alias("dc"),
+                                             F.max(F.col("dc") != 0).alias("has_pay"))
+    # Only people with a salary row are checked.
+    paid = Window.partitionBy("emp_no")
+    ev = ev.withColumn("paid", F.max("has_pay").over(paid)).where("paid")
     run = Window.partitionBy("emp_no").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     nxt = Window.partitionBy("emp_no").orderBy("day")
     seg = ev.select("emp_no", F.col("day").alias("seg_from"),
