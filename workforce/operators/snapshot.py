@@ -159,7 +159,7 @@ def active_managers(snapshot: DataFrame) -> DataFrame:
 
 
 # DuckDB statement of the employee snapshot on DATE '{as_of}', over tables
-# registered under their own names; other reference statements build on it.
+# registered under their own names; the other DuckDB statements build on it.
 EMPLOYEE_SNAPSHOT_SQL = """
 WITH people AS (
   SELECT DISTINCT emp_no, birth_date, first_name, last_name, gender, hire_date
