@@ -117,17 +117,6 @@ def cohort_members(snapshot: DataFrame) -> DataFrame:
                            "title", "salary")
 
 
-def cohorts(snapshot: DataFrame) -> DataFrame:
-    """Cohorts with their member list sorted by ``emp_no``.
-
-    The member array of a cohort grows with the cohort, so this is for
-    small extracts only; metrics use grouped aggregates instead, and
-    :func:`cohort_members` gives the same content as flat rows.
-    """
-    member = F.struct("emp_no", "first_name", "last_name", "title", "salary")
-    return snapshot.groupBy(*COHORT_KEY).agg(F.sort_array(F.collect_list(member)).alias("members"))
-
-
 def managers_by_dept(snapshot: DataFrame) -> DataFrame:
     """Active managers of each managed department, sorted by ``emp_no``.
 
