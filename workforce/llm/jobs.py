@@ -2,17 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from workforce.llm.chunked_bpe import encoding_digests
 from workforce.llm.exact_dedup import mark_exact_copies
+from workforce.llm.language_codes import fit_languages, identify_languages
 from workforce.llm.line_frequency import line_quality
 from workforce.llm.poisson_mix import mix_sources
+from workforce.llm.token_files import read_token_files, write_token_files
+from workforce.llm.toxicity import fit_toxicity, score_toxicity
+from workforce.session import fresh_output_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def fold(folds: int) -> Column:
+    """A document's fold by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from two of three folds; ``held_out`` marks the third."""
+    docs = documents(spark, folder)
+    found = identify_languages(docs, fit_languages(docs.filter(fold(3) != 1)))
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance to be toxic, learned from three of four folds; ``held_out`` marks the fourth."""
+    docs = documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(fold(4) != 2).select("doc_id", "toxic")
+    found = score_toxicity(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The copy that stays for every document's text."""
     return mark_exact_copies(documents(spark, folder))
@@ -26,3 +52,15 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The documents repeated so that large sources lose some of their weight."""
     return mix_sources(documents(spark, folder), copy_col="copy")
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as coded token ids and read the files back."""
+    path = fresh_output_dir(spark, "token-files")
+    write_token_files(documents(spark, folder), path)
+    return read_token_files(spark, path)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the text they decode to."""
+    return encoding_digests(documents(spark, folder))

@@ -46,10 +46,9 @@ def repetition_rates(docs: DataFrame, source_col: str = "source", weights: DataF
         sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("given")), "left").withColumn(
             "weight", F.greatest(F.coalesce("weight", F.lit(0.0)), F.lit(0.0)))
     sizes = stored(sizes.select("source", "size", "weight"), "source-sizes")
-    total = sizes.agg(F.sum("size").alias("documents"), F.sum("weight").alias("weights"))
-    rate = F.col("weight") / F.col("weights") * F.col("documents") * size_factor / F.col("size")
-    return sizes.join(F.broadcast(total)).select(  # total is a single row
-        "source", F.when(F.col("weights") > 0, rate).otherwise(0.0).alias("rate"))
+    total = sizes.agg(F.sum("size").alias("documents"), F.sum("weight").alias("weights")).first()
+    per_weight = size_factor * total.documents / total.weights if total.weights else 0.0
+    return sizes.select("source", (F.col("weight") * per_weight / F.col("size")).alias("rate"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, size_power: float = SIZE_POWER,
