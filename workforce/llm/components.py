@@ -1,0 +1,36 @@
+"""Connected components of a large set of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from workforce.llm.scratch import stored
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``id, component`` for every id in ``links(a, b)``: the smallest id that links lead to.
+
+    In each round every id hands the smallest id it knows of to those it knows, and keeps
+    a link to it alone; chains halve, so rounds grow with the logarithm of their length.
+    Ids must not be null.
+    """
+    links = stored(links.filter("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    while True:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        # Larger neighbours move to the smallest id known, then smaller ones do.
+        large = links.select(F.col("b").alias("x"), F.col("a").alias("y")).join(
+            least, F.col("x") == least.a).select(F.col("y").alias("a"), F.col("m").alias("b"))
+        own = least.filter("a <> m").select("a", F.col("m").alias("b"))
+        stars = stored(large.unionByName(own).filter("a <> b").distinct(), "links")
+        low = stars.groupBy("a").agg(F.min("b").alias("m"))
+        small = stars.join(low.withColumnRenamed("a", "x"), F.col("a") == F.col("x"))
+        small = small.select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
+                             F.col("m").alias("b"))
+        after = stored(small.filter("a <> b").distinct(), "links")
+        if after.exceptAll(links).isEmpty() and links.exceptAll(after).isEmpty():
+            return after.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
+                after.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
+        links = after

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from workforce.llm.chunked_bpe import encoding_digests
 from workforce.llm.exact_dedup import mark_exact_copies
+from workforce.llm.hyperminhash import near_duplicates
 from workforce.llm.language_codes import fit_languages, identify_languages
 from workforce.llm.line_frequency import line_quality
 from workforce.llm.poisson_mix import mix_sources
@@ -64,3 +65,8 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text they decode to."""
     return encoding_digests(documents(spark, folder))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs."""
+    return near_duplicates(documents(spark, folder), shingle_words=2)
