@@ -11,6 +11,8 @@ from workforce.llm.hyperminhash import near_duplicates
 from workforce.llm.language_codes import fit_languages, identify_languages
 from workforce.llm.line_frequency import line_quality
 from workforce.llm.poisson_mix import mix_sources
+from workforce.llm.suffix_groups import remove_repeated_bytes
+from workforce.llm.superkmers import remove_repeated_words
 from workforce.llm.token_files import read_token_files, write_token_files
 from workforce.llm.toxicity import fit_toxicity, score_toxicity
 from workforce.session import fresh_output_dir
@@ -70,3 +72,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their word pairs."""
     return near_duplicates(documents(spark, folder), shingle_words=2)
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier one has."""
+    return remove_repeated_bytes(documents(spark, folder))
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 20 words that occur earlier."""
+    return remove_repeated_words(documents(spark, folder))
