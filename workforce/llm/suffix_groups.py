@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from workforce.llm.superkmers import Symbols, Windows, repeated_windows
-from workforce.llm.text_block import TextBlock
+from workforce.llm.text_block import SpanHasher, TextBlock, mix, ragged
 
 #: Ends each text; smaller than every other character.
 END = "\0"
@@ -40,8 +40,10 @@ def suffix_array(text: str) -> list[int]:
     size = []
     while waiting:
         word = waiting.pop()
-        members = sorted(i for i in groups[word] if prefix[i] == word and not done[i])
-        if not members:
+        members = [i for i in groups[word] if prefix[i] == word]
+        if len(members) > 1:
+            members.sort()
+        elif not members:
             continue
         size.append((word, len(members)))
         longer: dict[int, int] = {}
@@ -104,12 +106,32 @@ def _first_texts(length: int) -> Callable:
     return firsts
 
 
+def _narrow(length: int) -> Callable:
+    """Where strings hold bytes that another one of the same minimiser, or they themselves, may have too."""
+    def narrow(data: np.ndarray, size: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        count = size - length + 1
+        window = ragged(np.cumsum(size) - size, count)
+        owner = np.repeat(np.arange(len(size)), count)
+        value = mix(SpanHasher(data).every(length)[window] + group[owner].astype(np.uint64))
+        order = np.argsort(value)
+        same = value[order][1:] == value[order][:-1]
+        copied = np.zeros(len(value), bool)
+        copied[order[1:][same]] = copied[order[:-1][same]] = True
+        hit = np.flatnonzero(copied)
+        place = hit - (np.cumsum(count) - count)[owner[hit]]
+        first, last = np.zeros(len(size), np.int64), np.full(len(size), -1)
+        first[owner[hit][::-1]] = place[::-1]
+        last[owner[hit]] = place
+        return first, last
+    return narrow
+
+
 def byte_symbols(block: TextBlock) -> Symbols:
     places = np.arange(len(block.data) + 1)
     return Symbols(block.data, block.offsets, places[:-1], places[1:])
 
 
-def remove_repeated_bytes(docs: DataFrame, window_bytes: int = 50, minimiser_bytes: int = 24, blocks: int | None = None,
+def remove_repeated_bytes(docs: DataFrame, window_bytes: int = 50, minimiser_bytes: int = 20, blocks: int | None = None,
                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Remove every byte in a string of ``window_bytes`` bytes that a text with a smaller id has too.
 
@@ -124,7 +146,8 @@ def remove_repeated_bytes(docs: DataFrame, window_bytes: int = 50, minimiser_byt
                 "n_spans": int(np.count_nonzero(removed[1:] & ~removed[:-1])) + int(removed[:1].sum()),
                 "kept_sha256": sha256(block.data[a:b][~removed].tobytes()).hexdigest()}
 
-    windows = Windows(byte_symbols, bytes, window_bytes, minimiser_bytes, True, _first_texts(window_bytes))
+    windows = Windows(byte_symbols, bytes, window_bytes, minimiser_bytes, True, _first_texts(window_bytes),
+                      _narrow(window_bytes))
     return repeated_windows(docs, windows, finish,
                             {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
                              "kept_sha256": pa.string()}, blocks, id_col, text_col)

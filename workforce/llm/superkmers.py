@@ -22,7 +22,7 @@ own hash instead, so that no bucket gets them all.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from hashlib import sha256
 
 import numpy as np
@@ -62,7 +62,10 @@ class Windows:
 
     With ``by_text`` all windows of the text with the smallest id stay, otherwise only the
     first in that text. ``firsts`` gets the distinct packed strings of one minimiser with their
-    origins and returns, for each, the origin of the first copy of each of its windows.
+    origins and returns, for each, the origin of the first copy of each of its windows. If
+    ``narrow`` is given, it gets many such strings one after the other, their sizes and the
+    numbers of their minimisers, and returns for each the first and last place of a window that
+    may have a copy; ``firsts`` then sees no more than that.
     """
 
     symbols: Callable[[TextBlock], Symbols]
@@ -71,6 +74,7 @@ class Windows:
     minimiser: int
     by_text: bool
     firsts: Callable[[list[bytes], list[tuple[int, int]]], list[list[tuple[int, int]]]]
+    narrow: Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]] | None = None
 
 
 @dataclass
@@ -95,32 +99,49 @@ def _least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - size)], values[width - size:]) if size < width else values
 
 
-def stretches(block: TextBlock, windows: Windows, common: np.ndarray) -> Stretches:
-    """All windows of a block, in stretches with one minimiser; those of ``common`` ones one by one."""
+def contains(listed: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values a sorted array lists."""
+    if not len(listed):
+        return np.zeros(len(values), bool)
+    return listed[np.minimum(np.searchsorted(listed, values), len(listed) - 1)] == values
+
+
+def stretches(block: TextBlock, windows: Windows) -> Stretches:
+    """All windows of a block, in stretches with one minimiser."""
     own = windows.symbols(block)
     sizes = np.maximum(np.diff(own.first) - windows.length + 1, 0)
     window = ragged(own.first[:-1], sizes)
     if not len(window):
         return Stretches(*[np.zeros(0, np.int64)] * 3, *[np.zeros(0, np.uint64)] * 2, *[np.zeros(0, np.int64)] * 2)
-    text = np.repeat(np.arange(len(block)), sizes)
     hasher = SpanHasher(own.values)
     grams = hasher.every(windows.minimiser)
     places = np.uint64((1 << int(len(grams)).bit_length()) - 1)
     ranked = grams & ~places | np.arange(len(grams), dtype=np.uint64)
-    at = (_least(ranked, windows.length - windows.minimiser + 1)[window] & places).astype(np.int64)
+    at = _least(ranked, windows.length - windows.minimiser + 1)[window]
     new = np.ones(len(window), bool)
-    new[1:] = (at[1:] != at[:-1]) | (text[1:] != text[:-1])
-    if len(common):
-        key = grams[at]
-        new |= common[np.minimum(np.searchsorted(common, key), len(common) - 1)] == key
+    np.not_equal(at[1:], at[:-1], out=new[1:])
+    new[(np.cumsum(sizes) - sizes)[sizes > 0]] = True
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(window)))
-    start, text, key = window[first], text[first], grams[at[first]]
+    start, key = window[first], grams[(at[first] & places).astype(np.int64)]
+    text = np.searchsorted(own.first, start, side="right") - 1
     end = start + count + windows.length - 1
-    digest = hasher(start, end)
-    if len(common):
-        key = np.where(common[np.minimum(np.searchsorted(common, key), len(common) - 1)] == key, digest, key)
-    return Stretches(text, start - own.first[text], count, key, digest, own.starts[start], own.ends[end - 1])
+    return Stretches(text, start - own.first[text], count, key, hasher(start, end), own.starts[start], own.ends[end - 1])
+
+
+def single_windows(block: TextBlock, windows: Windows, found: Stretches, split: np.ndarray) -> Stretches:
+    """The stretches with some of them split into their windows, whose own hash is then their key."""
+    if not split.any():
+        return found
+    own = windows.symbols(block)
+    count = found.count[split]
+    text = np.repeat(found.text[split], count)
+    place = ragged(found.place[split], count)
+    start = own.first[text] + place
+    end = start + windows.length
+    digest = SpanHasher(own.values)(start, end)
+    alone = Stretches(text, place, np.ones(len(text), np.int64), digest, digest, own.starts[start], own.ends[end - 1])
+    return Stretches(*(np.concatenate([getattr(found, f.name)[~split], getattr(alone, f.name)]) for f in fields(Stretches)))
 
 
 def _ids(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -145,7 +166,7 @@ def _shared_minimisers(rows: DataFrame, windows: Windows, buckets: int) -> DataF
     def tell(table: pa.Table) -> pa.Table:
         keys = [np.zeros(0, np.uint64)]
         for chunk in table.column("text").chunks:
-            keys += [stretches(b, windows, np.zeros(0, np.uint64)).key for b in text_blocks(chunk)]
+            keys += [stretches(b, windows).key for b in text_blocks(chunk)]
         keys, counts = np.unique(np.concatenate(keys), return_counts=True)
         bucket, counts = keys % np.uint64(buckets), np.minimum(counts, 255).astype(np.uint8)
         order = np.argsort(bucket, kind="stable")
@@ -163,9 +184,8 @@ def _shared_minimisers(rows: DataFrame, windows: Windows, buckets: int) -> DataF
         counts = [np.frombuffer(x, np.uint8) for x in table.column("counts").to_pylist()]
         known, which = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(which, np.concatenate(counts), len(known))
-        known, total = known[total > 1], total[total > 1]
-        again = [np.intersect1d(k, known, assume_unique=False) for k in keys]
-        common = [np.intersect1d(k, known[total >= COMMON]) for k in again]
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        again, common = ([k[m] for k, m in zip(keys, np.split(mask[which], ends))] for mask in (total > 1, total >= COMMON))
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"),
                          "keys": pa.array([k.tobytes() for k in again], pa.binary()),
                          "common": pa.array([k.tobytes() for k in common], pa.binary())})
@@ -188,7 +208,7 @@ def _listed(keys: np.ndarray, column: str, shared: pa.Table, buckets: int) -> np
     ends = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
     for b, listed in zip(shared.column("bucket").to_pylist(), shared.column(column).to_pylist()):
         own = order[ends[b]:ends[b + 1]]
-        found[own] = np.isin(short[own], np.frombuffer(listed, np.uint64))
+        found[own] = contains(np.frombuffer(listed, np.uint64), short[own])
     return found
 
 
@@ -199,14 +219,9 @@ def _block_stretches(table: pa.Table, shared: pa.Table, windows: Windows, bucket
         for b in text_blocks(chunk):
             blocks.append(b)
             ids.append(_ids(own.slice(b.first, len(b))))
-    no_keys = np.zeros(0, np.uint64)
-    if not any(shared.column("common").to_pylist()):
-        return blocks, ids, [stretches(b, windows, no_keys) for b in blocks]
-    found = []
-    for b in blocks:
-        keys = np.unique(stretches(b, windows, no_keys).key)
-        found.append(stretches(b, windows, keys[_listed(keys, "common", shared, buckets)]))
-    return blocks, ids, found
+    found = [stretches(b, windows) for b in blocks]
+    return blocks, ids, [single_windows(b, windows, x, _listed(x.key, "common", shared, buckets))
+                         for b, x in zip(blocks, found)]
 
 
 def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., dict], columns: dict[str, pa.DataType],
@@ -226,61 +241,99 @@ def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., di
 
     def send(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
         texts, ids, found = _block_stretches(table, shared, windows, buckets)
-        columns = [[], [], [], [], []]
+        rows = []
         if found:
             text, place, firsts, _ = _firsts_in_block(found, ids)
-            keys, hashes = (np.concatenate([getattr(x, n) for x in found]) for n in ("key", "hash"))
+            keys, hashes, counts = (np.concatenate([getattr(x, n) for x in found]) for n in ("key", "hash", "count"))
             # Windows dealt by their own hash are listed under none, so they always travel.
-            single = np.concatenate([(x.count == 1) & (x.key == x.hash) for x in found])
-            firsts = np.sort(firsts[single[firsts] | _listed(keys[firsts], "keys", shared, buckets)])
-            before = np.cumsum([0] + [len(x.hash) for x in found])
-            packed = []
-            for n, (b, x) in enumerate(zip(texts, found)):
-                data = b.data.tobytes()
-                for i in (firsts[np.searchsorted(firsts, before[n]):np.searchsorted(firsts, before[n + 1])] - before[n]).tolist():
-                    packed.append(windows.pack(data[x.start[i]:x.end[i]]))
-            columns = [keys[firsts].view(np.int64), hashes[firsts].view(np.int64), text[firsts], place[firsts], packed]
-        size = len(columns[4])
-        bucket = (np.asarray(columns[0], np.int64).view(np.uint64) % np.uint64(buckets)).astype(np.int32)
-        return pa.table({"bucket": pa.array(bucket, pa.int32()), "block": pa.array([key[0].as_py()] * size, pa.int32()),
-                         **{n: pa.array(c, pa.int64()) for n, c in zip(("key", "hash", "text", "place"), columns)},
-                         "packed": pa.array(columns[4], pa.binary())})
+            single = (counts == 1) & (keys == hashes)
+            firsts = firsts[single[firsts] | _listed(keys[firsts], "keys", shared, buckets)]
+            bucket = keys[firsts] % np.uint64(buckets)
+            order = np.argsort(bucket, kind="stable")
+            firsts, edges = firsts[order], np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+            data = np.concatenate([b.data for b in texts])
+            before = np.cumsum([0] + [len(b.data) for b in texts])
+            start = np.concatenate([x.start + n for x, n in zip(found, before)])
+            size = np.concatenate([x.end - x.start for x in found])
+            for b in range(buckets):
+                own = firsts[edges[b]:edges[b + 1]]
+                if len(own):
+                    raw = data[ragged(start[own], size[own])].tobytes()
+                    rows.append({"bucket": b, "block": key[0].as_py(), "n_bytes": len(raw),
+                                 "packed": pa.compress(raw, "zstd", asbytes=True), "size": size[own].astype("<i4").tobytes(),
+                                 "key": (keys[own] >> np.uint64(32)).astype("<u4").tobytes(), "hash": hashes[own].tobytes(),
+                                 "text": text[own].tobytes(), "place": place[own].astype("<i8").tobytes()})
+        return pa.Table.from_pylist(rows, strings)
 
     def settle(table: pa.Table) -> pa.Table:
-        """Of each sent string with a window whose first copy is elsewhere, which windows those are."""
-        table = table.sort_by([("key", "ascending"), ("packed", "ascending"), ("text", "ascending"), ("place", "ascending")])
-        keys = table.column("key").to_numpy()
-        texts, places = table.column("text").to_pylist(), table.column("place").to_pylist()
-        packed = table.column("packed").to_pylist()
-        rows, flags = [], []
-        edges = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1 if len(keys) else 0)).tolist() + [len(keys)]
-        for a, b in zip(edges[:-1], edges[1:]):
-            if b - a == 1:
-                continue
-            heads = [i for i in range(a, b) if i == a or packed[i] != packed[i - 1]]
-            origins = [(texts[i], places[i]) for i in heads]
-            firsts = windows.firsts([packed[i] for i in heads], origins) if len(heads) > 1 else [None]
-            for head, end, first, origin in zip(heads, [*heads[1:], b], firsts, origins):
-                for i in range(head, end):
-                    if first is None:
-                        later = b"" if i == head or windows.by_text and texts[i] == origin[0] else b"\x01"
-                    elif windows.by_text:
-                        later = bytes(t < texts[i] for t, _ in first)
-                    else:
-                        later = bytes(f != (texts[i], places[i] + n) for n, f in enumerate(first))
-                    if any(later):
-                        rows.append(i)
-                        flags.append(b"\x01" if all(later) else later)
-        return pa.table({"block": table.column("block").take(pa.array(rows, pa.int64())),
-                         "hash": table.column("hash").take(pa.array(rows, pa.int64())), "later": pa.array(flags, pa.binary())})
-
-    sent = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(
-        send, "bucket int, block int, key bigint, hash bigint, text bigint, place bigint, packed binary")
-    settled = sent.groupBy("bucket").applyInArrow(settle, "block int, hash bigint, later binary")
-    none = lambda kind: F.lit(None).cast(kind)
-    answers = settled.select("block", "hash", "later", none("int").alias("bucket"), none("binary").alias("common")).unionByName(
-        shared.filter(F.length("common") > 0).select("block", none("bigint").alias("hash"), none("binary").alias("later"),
-                                                     "bucket", "common"))
+        """For each block, which of its sent windows have their first copy elsewhere."""
+        sent = table.to_pylist()
+        read = lambda name, kind: np.concatenate([np.frombuffer(x[name], kind) for x in sent])
+        key, digest, text, place, size = (read(n, k) for n, k in (
+            ("key", "<u4"), ("hash", "<u8"), ("text", "<i8"), ("place", "<i8"), ("size", "<i4")))
+        sender = np.repeat(np.arange(len(sent)), [len(x["size"]) // 4 for x in sent])
+        data = b"".join(pa.decompress(x["packed"], x["n_bytes"], "zstd", asbytes=True) for x in sent)
+        end = np.cumsum(size, dtype=np.int64)
+        order = np.lexsort((place, text, digest, key))
+        key, digest, text, place, sender = (x[order] for x in (key, digest, text, place, sender))
+        start, end = (end - size)[order], end[order]
+        new_key, new_string = np.ones(len(order), bool), np.ones(len(order), bool)
+        new_key[1:] = key[1:] != key[:-1]
+        new_string[1:] = new_key[1:] | (digest[1:] != digest[:-1])
+        head = np.flatnonzero(new_string)
+        lead = head[np.cumsum(new_string) - 1]
+        for i in np.flatnonzero(~new_string).tolist():
+            if windows.pack(data[start[i]:end[i]]) != windows.pack(data[start[i - 1]:end[i - 1]]):
+                raise ValueError("two different strings have the same hash")
+        # A later copy of a whole string; the first ones may still hold windows of other strings.
+        whole = text != text[lead] if windows.by_text else lead != np.arange(len(lead))
+        partly, flags = [], []
+        first_head = np.searchsorted(head, np.append(np.flatnonzero(new_key), len(key)))
+        several = np.flatnonzero(np.diff(first_head) > 1)
+        low, high = np.zeros(len(head), np.int64), np.full(len(head), -1)
+        if windows.narrow and len(several):
+            strings_of = np.diff(first_head)[several]
+            mine = ragged(first_head[several], strings_of)
+            size = (end - start)[head[mine]]
+            low[mine], high[mine] = windows.narrow(np.frombuffer(data, np.uint8)[ragged(start[head[mine]], size)], size,
+                                                   np.repeat(several, strings_of))
+        for n in several.tolist():
+            own = np.arange(first_head[n], first_head[n + 1])
+            if windows.narrow:
+                own = own[high[own] >= 0]
+            heads, skipped = head[own].tolist(), low[own].tolist()
+            origins = [(int(text[i]), int(place[i]) + skip) for i, skip in zip(heads, skipped)]
+            packed = [windows.pack(data[start[i] + skip:end[i] if last < 0 else start[i] + last + windows.length])
+                      for i, skip, last in zip(heads, skipped, high[own].tolist())]
+            firsts = windows.firsts(packed, origins) if len(heads) > 1 else []
+            for i, skip, (doc, where), first in zip(heads, skipped, origins, firsts):
+                later = bytes([f[0] < doc for f in first] if windows.by_text else
+                              [f != (doc, where + n) for n, f in enumerate(first)])
+                if windows.narrow:
+                    later = bytes(skip) + later + bytes(int(end[i] - start[i]) - windows.length + 1 - skip - len(later))
+                if all(later):
+                    whole[i] = True
+                elif any(later):
+                    partly.append(i)
+                    flags.append(later)
+        if windows.by_text:  # copies in the first one's text share its fate
+            whole |= whole[lead]
+        rows = []
+        partly, flags = np.array(partly, np.int64), np.array(flags, object)
+        for n, x in enumerate(sent):
+            own = sender[partly] == n
+            rows.append({"block": x["block"], "whole": digest[whole & (sender == n)].tobytes(),
+                         "partly": digest[partly[own]].tobytes(), "flags": flags[own].tolist()})
+        return pa.Table.from_pylist(rows, settled_schema)
+
+    binary = pa.binary()
+    strings = pa.schema([("bucket", pa.int32()), ("block", pa.int32()), ("n_bytes", pa.int64()), ("packed", binary),
+                         ("size", binary), ("key", binary), ("hash", binary), ("text", binary), ("place", binary)])
+    settled_schema = pa.schema([("block", pa.int32()), ("whole", binary), ("partly", binary), ("flags", pa.list_(binary))])
+    sent = rows.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(send, from_arrow_schema(strings))
+    settled = sent.groupBy("bucket").applyInArrow(settle, from_arrow_schema(settled_schema))
+    answers = settled.unionByName(shared.filter(F.length("common") > 0).select("block", "bucket", "common"),
+                                  allowMissingColumns=True)
 
     def apply(table: pa.Table, answers: pa.Table) -> pa.Table:
         is_common = answers.column("bucket").is_valid()
@@ -292,19 +345,25 @@ def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., di
             lead = firsts[group]
             copy = own != own[lead] if windows.by_text else (own != own[lead]) | (place != place[lead])
             hashes = np.concatenate([x.hash for x in found])
-            told = answers.column("hash").to_numpy().view(np.uint64)
-            order = np.argsort(told)
-            at = order[np.minimum(np.searchsorted(told[order], hashes), len(told) - 1)] if len(told) else None
-            partly = ~copy & (told[at] == hashes) if len(told) else np.zeros(len(copy), bool)
-            later = answers.column("later").to_pylist()
+            told = answers.to_pylist()
+            gone = np.unique(np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x["whole"], np.uint64) for x in told]]))
+            copy |= contains(gone, hashes)
+            keys = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(x["partly"], np.uint64) for x in told]])
+            flags = [f for x in told for f in x["flags"]]
+            order = np.argsort(keys)
+            partly = np.full(len(hashes), -1)
+            if len(keys):
+                at = order[np.minimum(np.searchsorted(keys[order], hashes), len(keys) - 1)]
+                partly = np.where(~copy & (keys[at] == hashes), at, -1)
             before = 0
             for b, i, x in zip(texts, ids, found):
                 mine = slice(before, before + len(x.hash))
                 before += len(x.hash)
-                results += _finished(b, i, x, copy[mine], partly[mine], at[mine] if len(told) else None, later, windows, finish)
+                results += _finished(b, i, x, copy[mine], partly[mine], flags)
         return pa.Table.from_pylist(results, output)
 
-    def _finished(block, ids, found, copy, partly, at, later, windows, finish):
+    def _finished(block: TextBlock, ids: np.ndarray, found: Stretches, whole: np.ndarray, partly: np.ndarray,
+                  flags: list[bytes]) -> Iterator[dict]:
         own = windows.symbols(block)
         covered = np.zeros(len(own.values) + 1, np.int64)
 
@@ -313,14 +372,9 @@ def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., di
             np.add.at(covered, last, -1)
 
         start = own.first[found.text] + found.place
-        whole = copy.copy()
-        for i in np.flatnonzero(partly).tolist():
-            flags = later[at[i]]
-            if len(flags) == 1:
-                whole[i] = True
-            else:
-                hit = start[i] + np.flatnonzero(np.frombuffer(flags, np.uint8))
-                cover(hit, hit + windows.length)
+        for i in np.flatnonzero(partly >= 0).tolist():
+            hit = start[i] + np.flatnonzero(np.frombuffer(flags[partly[i]], np.uint8))
+            cover(hit, hit + windows.length)
         cover(start[whole], start[whole] + found.count[whole] + windows.length - 1)
         removed = np.cumsum(covered)[:-1] > 0
         for i in range(len(block)):
