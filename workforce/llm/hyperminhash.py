@@ -28,8 +28,8 @@ from workforce.llm.text_block import LOWER, SpanHasher, TextBlock, mix, text_blo
 
 BUCKETS = 256
 MANTISSA_BITS = 10
-#: Documents with a similarity of 0.8 miss all bands once in 300,000 pairs.
-BAND_ROWS, BANDS = 6, 42
+#: A pair with a similarity of 0.8 misses all bands once in 17,000 times, one with 0.85 once in 4 million.
+BAND_ROWS, BANDS = 6, 32
 #: Sub-groups that a document's or a band's partners are spread over.
 SALTS = 16
 
@@ -168,7 +168,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         lambda a, b: may_reach(a, b, percent)), "similar-sketches")
 
     texts = rows.join(pairs.select("id").union(pairs.select("leader")).distinct(), "id", "left_semi")
-    texts = texts.dropDuplicates(["id"]).withColumnRenamed("text", "value")
+    texts = stored(texts.dropDuplicates(["id"]).withColumnRenamed("text", "value"), "similar-texts")
 
     def verified(some: DataFrame) -> DataFrame:
         return _confirmed(some, texts,
