@@ -161,9 +161,10 @@ def test_attrition_model_held_out(spark, sf001):
     from workforce.operators.models import evaluate_attrition
     from workforce.sources.tables import read_tables
     row = evaluate_attrition(read_tables(spark, sf001), AS_OF).first()
-    assert row.rows > 0 and 0.0 <= row.auc <= 1.0
+    assert row.rows > 0 and row.auc > 0.6
     preds = jobs.attrition_model(spark, sf001)
     assert preds.count() == jobs.employee_snapshot(spark, sf001, AS_OF).count()
+    assert 0 < preds.where("predicted_leave = 1").count() < preds.count() / 2
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -200,7 +201,7 @@ def test_picked_segments_made_up_overlaps(spark):
 def test_approx_distinct_estimate_within_five_percent(spark, sf001):
     from workforce.sources.tables import read_tables
     t = read_tables(spark, sf001)
-    est = {r.dept_no: r.people for r in grp.approx_distinct_by_dept(t.departments, t.dept_emp, exact_below=0).collect()}
+    est = {r.dept_no: r.people for r in grp.approx_distinct_by_dept(t.departments, t.dept_emp, log_entries=10).collect()}
     exact = {r[0]: r[2] for r in duck(sf001).execute(grp.APPROX_DISTINCT_EXACT_SQL).fetchall()}
     assert est.keys() == exact.keys()
     for dept, n in exact.items():

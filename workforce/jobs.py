@@ -463,7 +463,7 @@ def current_salary_stream(spark: SparkSession, path: str, out_dir: str | None =
     """Run the current-salary stream over ``salaries.parquet`` until caught up; return the table."""
     from workforce.streaming import salaries as stm
     out_dir = out_dir or fresh_output_dir(spark, "current_salary_stream")
-    stm.current_salary_stream(spark, path, out_dir, glob="salaries.parquet").awaitTermination()
+    stm.current_salary_stream(spark, f"{path}/salaries.parquet", out_dir).awaitTermination()
     return stm.read_current_salaries(spark, out_dir)
 
 
@@ -471,5 +471,5 @@ def dump_stream_ingest(spark: SparkSession, path: str, out_dir: str | None = Non
     """Run the salary dump stream over ``dump_lines.parquet`` until caught up; return the table."""
     from workforce.streaming import salaries as stm
     out_dir = out_dir or fresh_output_dir(spark, "dump_stream_ingest")
-    stm.dump_stream_ingest(spark, path, out_dir, glob="dump_lines.parquet").awaitTermination()
+    stm.dump_stream_ingest(spark, f"{path}/dump_lines.parquet", out_dir).awaitTermination()
     return stm.read_streamed_salaries(spark, out_dir)

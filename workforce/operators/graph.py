@@ -20,11 +20,11 @@ def oversight_edges(snapshot: DataFrame) -> DataFrame:
             .select(F.col("managed_dept_no").alias("src"), F.col("dept_no").alias("dst")).distinct())
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All pairs ``(src, dst)`` joined by a path of one or more edges."""
     paths = edges.select("src", "dst").distinct().checkpoint()
     count = paths.count()
-    for _ in range(max_rounds):
+    while True:
         longer = (paths.alias("a").join(paths.alias("b"), F.col("a.dst") == F.col("b.src"))
                   .select(F.col("a.src").alias("src"), F.col("b.dst").alias("dst")))
         grown = paths.unionByName(longer).distinct().checkpoint()
@@ -32,7 +32,6 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
         if grown_count == count:
             return grown
         paths, count = grown, grown_count
-    raise RuntimeError(f"closure did not converge in {max_rounds} rounds")
 
 
 def dept_oversight_closure(snapshot: DataFrame) -> DataFrame:
@@ -42,21 +41,17 @@ def dept_oversight_closure(snapshot: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("reach"), F.max(F.col("src") == F.col("dst")).alias("in_cycle"))
 
 
-def approx_distinct_by_dept(departments: DataFrame, dept_emp: DataFrame, rsd: float = 0.01,
-                            exact_below: int = 1500) -> DataFrame:
-    """Distinct people who ever belonged to each known department, estimated with HyperLogLog++.
+def approx_distinct_by_dept(departments: DataFrame, dept_emp: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct people who ever belonged to each known department, estimated with theta sketches.
 
-    Sketches are merged per department from every task, so the estimate
-    never shuffles people. Departments whose estimate is below
-    ``exact_below`` are recounted exactly, which only touches their rows.
+    Every task sketches its own rows and the sketches merge per department, so people are
+    never shuffled. A sketch keeps ``2 ** log_entries`` hashes; up to that many people are
+    counted exactly, and the error beyond stays around one percent.
     """
     rows = dept_emp.select("emp_no", "dept_no").join(departments.select("dept_no", "dept_name"), "dept_no")
-    est = rows.groupBy("dept_no", "dept_name").agg(F.approx_count_distinct("emp_no", rsd).alias("approx"))
-    small = est.where(F.col("approx") < exact_below).select("dept_no")
-    exact = (rows.join(small, "dept_no", "left_semi").select("dept_no", "emp_no").distinct()
-             .groupBy("dept_no").agg(F.count(F.lit(1)).alias("exact")))
-    return (est.join(exact, "dept_no", "left")
-            .select("dept_no", "dept_name", F.coalesce("exact", "approx").cast("long").alias("people")))
+    person = F.concat(F.lit("e"), "emp_no")  # sketches skip empty text, which is an id here
+    people = F.theta_sketch_estimate(F.theta_sketch_agg(person, log_entries))
+    return rows.groupBy("dept_no", "dept_name").agg(people.cast("long").alias("people"))
 
 
 APPROX_DISTINCT_EXACT_SQL = """

@@ -72,20 +72,22 @@ def attrition_frame(t: HrTables, as_of: str | _dt.date, horizon_days: int = 365)
 
 
 def attrition_model(t: HrTables, as_of: str | _dt.date, train_years: int = 3):
-    """Fit a logistic regression on the previous ``train_years`` year ends and score ``as_of``.
+    """Fit a logistic regression on ``train_years`` past dates and score ``as_of``.
 
-    Training uses snapshots one, two, ... years before ``as_of`` whose
-    one-year outcome is already known. Returns ``(model, predictions)``,
+    Training uses snapshots two, three, ... years before ``as_of``. The snapshot one year
+    before, whose outcome is known too, sets the cut-off: there the model predicts as many
+    leavers as there were. Returns ``(model, predictions)``,
     where predictions hold each current employee's probability of leaving
     within a year.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
 
     day = as_date(as_of)
     train = None
-    for k in range(1, train_years + 1):
+    for k in range(2, train_years + 2):
         past = years_before(day, k)
         part = attrition_frame(t, past)
         train = part if train is None else train.unionByName(part)
@@ -97,11 +99,12 @@ def attrition_model(t: HrTables, as_of: str | _dt.date, train_years: int = 3):
                                   outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01))
     model = Pipeline(stages=stages).fit(train)
-    current = attrition_frame(t, day)
-    scored = model.transform(current)
-    from pyspark.ml.functions import vector_to_array
-    predictions = scored.select("emp_no", vector_to_array("probability")[1].alias("p_leave"),
-                                F.col("prediction").cast("int").alias("predicted_leave"))
+    p_leave = vector_to_array("probability")[1].alias("p_leave")
+    held_out = model.transform(attrition_frame(t, years_before(day, 1))).select("label", p_leave)
+    share = held_out.agg(F.avg("label")).first()[0] or 0.0
+    cut_off = (held_out.approxQuantile("p_leave", [1 - share], 0.001) or [1.0])[0]
+    predictions = model.transform(attrition_frame(t, day)).select("emp_no", p_leave).withColumn(
+        "predicted_leave", (F.col("p_leave") >= cut_off).cast("int"))
     return model, predictions
 
 

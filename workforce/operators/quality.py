@@ -36,7 +36,7 @@ def overlap_pairs(rows: DataFrame, keys: tuple[str, ...] = ("emp_no",)) -> DataF
     w = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     ev = ev.select(*keys, "s", (F.sum("s").over(w) - F.col("s")).alias("started_before"),
                    F.sum("e").over(w).alias("ended_by"))
-    pairs = F.col("s") * (F.col("started_before") - F.col("ended_by")) + F.col("s") * (F.col("s") - 1) / 2
+    pairs = F.col("s") * (F.col("started_before") - F.col("ended_by")) + F.shiftright(F.col("s") * (F.col("s") - 1), 1)
     return (ev.groupBy(*keys).agg(F.sum(pairs).cast("long").alias("pairs"))
             .where(F.col("pairs") > 0))
 
