@@ -111,7 +111,7 @@ def test_line_rules(spark, odd_docs):
         assert (r.n_words, r.word_chars, r.n_dup_lines, r.n_repeat_words) == (
             len(words), sum(map(len, words)), len(lines) - len(set(lines)), len(covered)), r.doc_id
     menu = "Home | Contact 12"
-    docs = [(i, f"{menu}\n" + " ".join(f"w{i}x{j}" for j in range(30)), "h") for i in range(12)]
+    docs = [(i, f"{menu}\n" + " ".join(chr(97 + i) * (j + 1) for j in range(30)), "h") for i in range(12)]
     docs += [(20, f"home |  contact 7\n{menu}\n" * 5 + "a b c", "h")]
     found = spark.createDataFrame(docs, "doc_id bigint, text string, source string")
     rules = LineRules(min_documents=5, min_words=3, max_repeated_percent=100)
