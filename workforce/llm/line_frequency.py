@@ -132,8 +132,10 @@ def clean_documents(docs: DataFrame, rules: LineRules = LineRules(), id_col: str
 
     The other columns stay as they are.
     """
-    kept = _judged(docs, rules, id_col, text_col, host_col).filter("kept")
+    judged = _judged(docs, rules, id_col, text_col, host_col)
     lines = F.filter(F.split("text", "\n"), lambda x: ~F.array_contains("frequent", _line_hash(x)))
     text = F.when(F.col("removed_words") > 0, F.array_join(lines, "\n")).otherwise(F.col("text"))
-    return kept.withColumn("cleaned", text).select(
-        *[F.col("cleaned").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    row = F.struct(*[F.col("cleaned").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    # A filter right on the verdict would be moved below the measures and compute them anew for every word.
+    judged = stored(judged.withColumn("cleaned", text).select(row.alias("row"), "kept"), "judged-documents")
+    return judged.filter("kept").select("row.*")
