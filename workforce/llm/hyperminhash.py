@@ -167,8 +167,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         lambda column: (np.frombuffer(x, np.uint16) for x in column.to_pylist()),
         lambda a, b: may_reach(a, b, percent)), "similar-sketches")
 
-    # Most corpora have more similar documents than can be broadcast; small ones run the same plan.
-    similar_ids = pairs.select("id").union(pairs.select("leader")).distinct().hint("merge")
+    similar_ids = pairs.select("id").union(pairs.select("leader")).distinct()
     texts = rows.join(similar_ids, "id", "left_semi")
     texts = stored(texts.dropDuplicates(["id"]).withColumnRenamed("text", "value"), "similar-texts")
 
