@@ -53,7 +53,7 @@ def test_monthly_metrics_backfill(spark, sf0001):
 
 def test_salary_merge_in_place_is_idempotent(spark, sf0001):
     target = os.path.join(_fresh("merge"), "salaries")
-    read_table(spark, sf0001, "salaries").write.parquet(target)
+    merge.create_versioned(read_table(spark, sf0001, "salaries"), target)
     lines = read_dump_lines(spark, sf0001)
     first = merge.merge_into(spark, target, lines)
     rows_once = sorted((tuple(r) for r in first.collect()), key=repr)
@@ -93,12 +93,12 @@ def test_current_salary_stream_restarts(spark, sf0001):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(p, f), os.path.join(src, os.path.basename(p) + ".parquet"))
-    stm.current_salary_stream(spark, src, out, max_files_per_trigger=1, buckets=4).awaitTermination()
+    stm.current_salary_stream(spark, src, out, max_files_per_trigger=1).awaitTermination()
     for p in parts[2:]:
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(p, f), os.path.join(src, os.path.basename(p) + ".parquet"))
-    stm.current_salary_stream(spark, src, out, max_files_per_trigger=1, buckets=4).awaitTermination()
+    stm.current_salary_stream(spark, src, out, max_files_per_trigger=1).awaitTermination()
     got = stm.read_current_salaries(spark, out)
     want = merge.latest_per_key(sal.where("salary IS NOT NULL"), ["emp_no"], ["from_date", "to_date", "salary"])
     assert _same(got, want.select(*stm.SALARY_COLS))
@@ -113,7 +113,7 @@ def test_dump_stream_ingest_restarts(spark, sf0001):
         for f in os.listdir(p):
             if f.endswith(".parquet"):
                 shutil.copy(os.path.join(p, f), os.path.join(src, f"p{i}.parquet"))
-        stm.dump_stream_ingest(spark, src, out, max_files_per_trigger=1, buckets=4).awaitTermination()
+        stm.dump_stream_ingest(spark, src, out, max_files_per_trigger=1).awaitTermination()
     got = stm.read_streamed_salaries(spark, out)
     want = merge.latest_per_key(merge.salary_changes(lines), ["emp_no", "from_date"], merge.ARRIVAL_ORDER)
     assert _same(got, want.select(*stm.SALARY_COLS))
@@ -152,3 +152,102 @@ def test_strict_dump_load_refuses(spark):
         dump_ingest(spark, lines, _fresh("strict"), strict=True)
     counts = {r.table_name: (r.accepted, r.rejected) for r in dump_ingest(spark, lines, _fresh("lenient")).collect()}
     assert counts["departments"] == (1, 0) and counts["employees"] == (0, 1)
+
+
+class Stopped(Exception):
+    """Stands for a stop of the whole process."""
+
+
+def _stop_before_writing(monkeypatch, name_part):
+    """Stop the job where it would write to a path that holds ``name_part``."""
+    from pyspark.sql import DataFrameWriter
+    write = DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        if name_part in path:
+            raise Stopped(path)
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+
+
+def test_merge_stopped_before_publishing_keeps_the_table(spark, sf0001, monkeypatch):
+    import pytest
+    target, salaries = os.path.join(_fresh("stop"), "salaries"), read_table(spark, sf0001, "salaries")
+    lines = read_dump_lines(spark, sf0001)
+    merge.create_versioned(salaries, target)
+    with monkeypatch.context() as patch:
+        _stop_before_writing(patch, "/versions")
+        with pytest.raises(Stopped):
+            merge.merge_into(spark, target, lines)
+    assert _same(merge.read_versioned(spark, target), salaries)
+    assert _same(merge.merge_into(spark, target, lines), merge.merge_salaries(salaries, lines))
+
+
+def test_stream_stopped_after_a_batch_was_written_replays_it(spark, sf0001, monkeypatch):
+    import pytest
+    source, out = f"{sf0001}/dump_lines.parquet", _fresh("replay")
+    with monkeypatch.context() as patch:
+        _stop_before_writing(patch, "/quarantine")
+        with pytest.raises(Exception, match="Stopped"):
+            stm.dump_stream_ingest(spark, source, out).awaitTermination()
+    stm.dump_stream_ingest(spark, source, out).awaitTermination()
+    changes = merge.salary_changes(read_dump_lines(spark, sf0001))
+    want = merge.latest_per_key(changes, ["emp_no", "from_date"], merge.ARRIVAL_ORDER)
+    assert _same(stm.read_streamed_salaries(spark, out), want.select(*stm.SALARY_COLS))
+
+
+def test_dump_ingest_counts_repeats_once_and_keeps_refused_rows(spark):
+    from workforce.plans.ingest import dump_ingest
+    # Made-up dump lines: the first two are one line received twice; the last salary has no amount that is a number.
+    rows = [(1, "x/load_salaries1.dump", 1, "(1,10,'2000-01-01','2001-01-01'),", dt.datetime(2026, 1, 1)),
+            (2, "x/load_salaries1.dump", 1, "(1,10,'2000-01-01','2001-01-01'),", dt.datetime(2026, 1, 2)),
+            (3, "x/load_salaries2.dump", 1, "(1,10,'2000-01-01','2001-01-01'),(2,'x','2000-01-01','2001-01-01');",
+             dt.datetime(2026, 1, 1)),
+            (4, "x/load_salaries.dump", 1, "(9,10,'2000-01-01','2001-01-01');", dt.datetime(2026, 1, 1))]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, line string, loaded_at timestamp")
+    out = _fresh("counts")
+    counts = {r.table_name: (r.accepted, r.rejected) for r in dump_ingest(spark, lines, out).collect()}
+    assert counts["salaries"] == (2, 1) and sum(map(sum, counts.values())) == 3
+    refused = spark.read.parquet(f"{out}/quarantine").collect()
+    assert [(r.line_id, r.tuple_no, r.reason) for r in refused] == [(3, 2, "bad_number")]
+
+
+def test_long_pay_history_is_spread_over_tasks(spark):
+    from workforce.operators import assignments as asg
+    from workforce.schemas import TABLE_SCHEMAS
+    names = {t: TABLE_SCHEMAS[t] for t in ("employees", "departments", "dept_manager")}
+    people = spark.range(400).select(
+        F.col("id").cast("string").alias("emp_no"), F.lit(None).cast("date").alias("birth_date"), F.lit("a").alias("first_name"),
+        F.lit("b").alias("last_name"), F.lit("F").alias("gender"), F.lit(None).cast("date").alias("hire_date"))
+    none = {t: spark.createDataFrame([], names[t]) for t in ("departments", "dept_manager")}
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.col("id").cast("int"))
+    # A third of all rows belong to person 0.
+    pay = spark.range(6000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 400).cast("string").alias("emp_no"),
+                                   F.col("id").alias("salary"), day.alias("from_date"), day.alias("to_date"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        joined = asg.join_salaries(people, none["dept_manager"], none["departments"], pay)
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 6000 and max(sizes) < 1200
+
+
+def test_strict_jobs_refuse_bad_input(spark, sf0001):
+    import pytest
+    from workforce.operators.snapshot import SnapshotGapError
+    from workforce.plans.ingest import DumpRejectedError
+    with pytest.raises(DumpRejectedError):
+        jobs.dump_ingest(spark, sf0001, _fresh("strict"), strict=True)
+    gaps = jobs.snapshot_gaps(spark, sf0001).where(F.col("reason").endswith("_gap"))
+    if gaps.isEmpty():
+        assert not jobs.employee_snapshot(spark, sf0001, strict=True).isEmpty()
+    else:
+        with pytest.raises(SnapshotGapError):
+            jobs.employee_snapshot(spark, sf0001, strict=True)

@@ -23,6 +23,7 @@ from workforce.operators import timeline as tml
 from workforce.operators import trends as trd
 from workforce.plans import backfill as bkf
 from workforce.plans import ingest as ing
+from workforce.plans import merge as mrg
 from workforce.plans import report as rpt
 from workforce.session import fresh_output_dir
 from workforce.sources import dumps
@@ -73,8 +74,9 @@ def asof_managed_dept(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_O
     return snp.asof_managed_dept(t.dept_manager, t.departments, as_of)
 
 
-def employee_snapshot(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
-    return _snapshot(spark, path, as_of)
+def employee_snapshot(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF, strict: bool = False) -> DataFrame:
+    """Everyone employed on the date; a strict run fails if one of them has a gap in title or pay then."""
+    return snp.employee_snapshot(read_tables(spark, path), as_of, strict)
 
 
 def snapshot_gaps(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
@@ -243,23 +245,24 @@ def dump_rejects(spark: SparkSession, path: str) -> DataFrame:
     return dumps.dump_rejects(read_dump_lines(spark, path))
 
 
-def dump_ingest(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+def dump_ingest(spark: SparkSession, path: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Load the dump files into typed tables; a strict run fails on any refused tuple or line."""
     out_dir = out_dir or fresh_output_dir(spark, "dump_ingest")
-    return ing.dump_ingest(spark, read_dump_lines(spark, path), out_dir)
+    return ing.dump_ingest(spark, read_dump_lines(spark, path), out_dir, strict=strict)
 
 
-def dump_to_report(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF, out_dir: str | None = None
-                   ) -> DataFrame:
+def dump_to_report(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF, out_dir: str | None = None,
+                   strict: bool = False) -> DataFrame:
     out_dir = out_dir or fresh_output_dir(spark, "dump_to_report")
-    return ing.dump_to_report(spark, read_dump_lines(spark, path), as_of, out_dir)
+    return ing.dump_to_report(spark, read_dump_lines(spark, path), as_of, out_dir, strict)
 
 
 # --- nested histories -------------------------------------------------------------
 
-def history_table_build(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Build and write the nested history table; returns it as written."""
+def history_table_build(spark: SparkSession, path: str, out_dir: str | None = None, strict: bool = False) -> DataFrame:
+    """Build and write the nested history table; returns it as written. A strict run fails on a blank employee id."""
     out_dir = out_dir or fresh_output_dir(spark, "history_table_build")
-    written = hst.write_history(hst.employee_history(read_tables(spark, path)), out_dir)
+    written = hst.write_history(hst.employee_history(read_tables(spark, path), strict), out_dir)
     return spark.read.parquet(written)
 
 
@@ -457,6 +460,15 @@ def monthly_metrics_backfill(spark: SparkSession, path: str, out_dir: str | None
     return bkf.monthly_metrics_backfill(spark, read_tables(spark, path), out_dir)
 
 
+# --- merge -----------------------------------------------------------------------------
+
+def salary_merge(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Start the versioned table ``<out_dir>/salaries`` from the salaries and merge the dump files into it."""
+    table = (out_dir or fresh_output_dir(spark, "salary_merge")).rstrip("/") + "/salaries"
+    mrg.create_versioned(read_table(spark, path, "salaries"), table)
+    return mrg.merge_into(spark, table, read_dump_lines(spark, path))
+
+
 # --- streams ---------------------------------------------------------------------------
 
 def current_salary_stream(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 PERSON_COLS = ["emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date"]
 
+# Groups that one person's salary rows are spread over in joins.
+SALTS = 8
+
 
 def distinct_people(employees: DataFrame) -> DataFrame:
     """One row per ``emp_no``.
@@ -45,20 +48,38 @@ def join_management(employees: DataFrame, dept_manager: DataFrame, departments:
     return distinct_people(employees).join(terms, "emp_no", "left")
 
 
+def _for_every_salt(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
+def _salted_salaries(employees: DataFrame, dept_manager: DataFrame, departments: DataFrame,
+                     salaries: DataFrame) -> DataFrame:
+    """People with their management terms and salary rows, spread by ``emp_no`` and ``_salt``."""
+    pay = salaries.select("emp_no", "salary", F.col("from_date").alias("salary_from"),
+                          F.col("to_date").alias("salary_to"))
+    pay = pay.withColumn("_salt", F.pmod(F.xxhash64("salary", "salary_from", "salary_to"), F.lit(SALTS)).cast("int"))
+    people = join_management(employees, dept_manager, departments)
+    return _for_every_salt(people).join(pay, ["emp_no", "_salt"])
+
+
 def join_salaries(employees: DataFrame, dept_manager: DataFrame, departments: DataFrame,
                   salaries: DataFrame) -> DataFrame:
     """:func:`join_management` paired with every salary row; the never paid drop out."""
-    pay = salaries.select("emp_no", "salary", F.col("from_date").alias("salary_from"),
-                          F.col("to_date").alias("salary_to"))
-    return join_management(employees, dept_manager, departments).join(pay, "emp_no")
+    return _salted_salaries(employees, dept_manager, departments, salaries).drop("_salt")
+
+
+def _salted_titles(employees: DataFrame, dept_manager: DataFrame, departments: DataFrame,
+                   salaries: DataFrame, titles: DataFrame) -> DataFrame:
+    ttl = titles.select("emp_no", "title", F.col("from_date").alias("title_from"),
+                        F.col("to_date").alias("title_to"))
+    paid = _salted_salaries(employees, dept_manager, departments, salaries)
+    return paid.join(_for_every_salt(ttl), ["emp_no", "_salt"])
 
 
 def join_titles(employees: DataFrame, dept_manager: DataFrame, departments: DataFrame,
                 salaries: DataFrame, titles: DataFrame) -> DataFrame:
     """:func:`join_salaries` paired with every title row; the never titled drop out."""
-    ttl = titles.select("emp_no", "title", F.col("from_date").alias("title_from"),
-                        F.col("to_date").alias("title_to"))
-    return join_salaries(employees, dept_manager, departments, salaries).join(ttl, "emp_no")
+    return _salted_titles(employees, dept_manager, departments, salaries, titles).drop("_salt")
 
 
 HISTORY_FLAT_COLS = PERSON_COLS + [
@@ -70,13 +91,14 @@ def history_flat(employees: DataFrame, departments: DataFrame, dept_emp: DataFra
                  dept_manager: DataFrame, titles: DataFrame, salaries: DataFrame) -> DataFrame:
     """The undated product of each person's memberships, terms, salaries and titles.
 
-    Its size is the per-person product of the four histories; adaptive skew
-    handling splits the partitions of people with very long histories.
+    Its size is the per-person product of the four histories. A person's
+    salary rows are spread over ``SALTS`` groups, each joined by itself, so a
+    very long pay history doesn't end up in one task.
     """
     depts = dept_assignments(dept_emp, departments).select(
         "emp_no", "dept_no", "dept_name", F.col("from_date").alias("dept_from"), F.col("to_date").alias("dept_to"))
-    rest = join_titles(employees, dept_manager, departments, salaries, titles)
-    return depts.join(rest, "emp_no").select(*HISTORY_FLAT_COLS)
+    rest = _salted_titles(employees, dept_manager, departments, salaries, titles)
+    return _for_every_salt(depts).join(rest, ["emp_no", "_salt"]).select(*HISTORY_FLAT_COLS)
 
 
 # DuckDB statements of the joins, over tables registered under their names.

@@ -37,7 +37,8 @@ HEADER = r"(?i)^\s*INSERT\s+INTO\s+(?:`[^`]*`|\S+)\s+VALUES"
 # Characters that may remain on a line after its header and tuples are removed.
 LEFTOVER_OK = r"^[\s,;')]*$"
 # File name to table name; the three salary shards feed one table.
-FILE_TABLE = r"(?:^|/)load_(employees|departments|dept_emp|dept_manager|titles|salaries)[123]?\.dump$"
+FILE_TABLE = (r"(?:^|/)load_((?:employees|departments|dept_emp|dept_manager|titles)(?=\.)|salaries(?=[123]\.))"
+              r"[123]?\.dump$")
 SALARY_SHARD = r"(?:^|/)load_salaries([123])\.dump$"
 
 # Enumerated text columns: the allowed values, compared exactly.
@@ -163,27 +164,28 @@ def decode_columns(fields: Column, schema: StructType, enums: dict[str, list[str
     return cols, reason
 
 
-def tuples_of(dump_lines: DataFrame, table: str, n_fields: int) -> DataFrame:
+def tuples_of(dump_lines: DataFrame, table: str, n_fields: int, carry: tuple[str, ...] = ()) -> DataFrame:
     """Tuples of the files feeding ``table``, with their first ``n_fields`` fields split."""
     files = dump_lines.where(table_of(F.col("file_name")) == table)
-    return dump_scan(files, with_fields=n_fields)
+    return dump_scan(files, with_fields=n_fields, carry=carry)
 
 
 def dump_to_table(dump_lines: DataFrame, table: str, schema: StructType | None = None,
-                  enums: dict[str, list[str]] | None = None, with_reason: bool = False) -> DataFrame:
+                  enums: dict[str, list[str]] | None = None, with_reason: bool = False,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode the tuples of ``table``'s dump files into ``schema`` by position.
 
     Keeps ``line_id`` and ``tuple_no`` as lineage; invalid tuples are dropped
     unless ``with_reason`` is set, in which case all tuples are returned with
-    a ``reason`` column (null for valid ones) plus ``file_name``, ``line_no``
-    and the tuple text.
+    a ``reason`` column (null for valid ones) plus ``file_name``, ``line_no``,
+    the tuple text and the input columns named in ``carry``.
     """
     schema = schema or TABLE_SCHEMAS[table]
     if enums is None:
         enums = ENUMS.get(table, {})
-    parsed = tuples_of(dump_lines, table, len(schema.fields))
+    parsed = tuples_of(dump_lines, table, len(schema.fields), carry)
     cols, reason = decode_columns(F.col("fields"), schema, enums, F.col("n_fields"))
-    out = parsed.select("line_id", "file_name", "line_no", "tuple_no", "tuple", *cols, reason.alias("reason"))
+    out = parsed.select("line_id", "file_name", "line_no", "tuple_no", "tuple", *carry, *cols, reason.alias("reason"))
     if with_reason:
         return out
     return out.where(F.col("reason").isNull()).select("line_id", "tuple_no", *schema.fieldNames())
