@@ -15,6 +15,7 @@ documents not yet connected are all verified.
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,8 +29,8 @@ from workforce.llm.text_block import LOWER, SpanHasher, TextBlock, mix, text_blo
 
 BUCKETS = 256
 MANTISSA_BITS = 10
-#: A pair with a similarity of 0.8 misses all bands once in 17,000 times, one with 0.85 once in 4 million.
-BAND_ROWS, BANDS = 6, 32
+#: A pair with a similarity of 0.8 misses all bands once in 20,000 times, one with 0.85 once in a million.
+BAND_ROWS, BANDS = 5, 25
 #: Sub-groups that a document's or a band's partners are spread over.
 SALTS = 16
 
@@ -93,6 +94,22 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return common * 100 >= percent * (len(a) + len(b) - common)
 
 
+def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``id, text`` rows with each text compressed, as most of what a shuffle of documents moves is text."""
+    for batch in batches:
+        for block in text_blocks(batch.column(1)):
+            packed = [zlib.compress(block.text(i), 1) for i in range(len(block))]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(block)),
+                                              pa.array(packed, pa.binary())], ["id", "value"])
+
+
+def _unpacked_texts(column: pa.Array) -> Iterator[TextBlock]:
+    """The texts of a column of compressed ones, a block at a time."""
+    for packed in column:
+        text = zlib.decompress(packed.as_py())
+        yield TextBlock(0, np.frombuffer(text, np.uint8), np.array([0, len(text)]))
+
+
 def _confirmed(pairs: DataFrame, values: DataFrame, read: Callable, agree: Callable) -> DataFrame:
     """The ``pairs(id, leader)`` whose values agree.
 
@@ -100,19 +117,19 @@ def _confirmed(pairs: DataFrame, values: DataFrame, read: Callable, agree: Calla
     task holds one leader at a time; the partners of a leader are spread over ``SALTS`` tasks.
     """
     pairs = pairs.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
-    partners = pairs.join(values, "id").select("leader", "salt", "id", "value")
-    leaders = pairs.select("leader", "salt").distinct().join(
-        values.withColumnRenamed("id", "leader"), "leader").select(
-        "leader", "salt", F.lit(None).cast("bigint").alias("id"), "value")
-    rows = partners.unionByName(leaders).repartition("leader", "salt").sortWithinPartitions("leader", "salt", "id")
+    leads = pairs.select("leader", "salt").distinct().select(F.col("leader").alias("id"), "leader", "salt")
+    wanted = pairs.select("id", "leader", "salt").unionByName(leads)  # values are shuffled once for both
+    rows = (wanted.join(values, "id").withColumn("partner", F.col("id") != F.col("leader"))
+            .select("leader", "salt", "partner", "id", "value")
+            .repartition("leader", "salt").sortWithinPartitions("leader", "salt", "partner", "id"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
         for batch in batches:
-            ids, leaders = batch.column(2).to_pylist(), batch.column(0).to_pylist()
+            ids, leaders = batch.column(3).to_pylist(), batch.column(0).to_pylist()
             kept = []
-            for i, value in enumerate(read(batch.column(3))):
-                if ids[i] is None:
+            for i, value in enumerate(read(batch.column(4))):
+                if ids[i] == leaders[i]:
                     current = value
                 elif agree(current, value):
                     kept.append(i)
@@ -153,7 +170,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         sketch, "id bigint, size bigint, digest binary, sketch binary, bands array<bigint>"), "sketches")
     linkable = sketches.filter("size > 0 and id is not null")
     classes = stored(linkable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "equal-sets")
-    unique = linkable.join(classes.select("id"), "id", "left_semi").dropDuplicates(["id"])
+    # Of an id with several texts, one set stands for all.
+    unique = linkable.join(classes.groupBy("id").agg(F.min("digest").alias("digest")), ["id", "digest"], "left_semi")
 
     members = unique.select("id", F.explode("bands").alias("band"))
     ends = (members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"))
@@ -168,12 +186,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         lambda a, b: may_reach(a, b, percent)), "similar-sketches")
 
     similar_ids = pairs.select("id").union(pairs.select("leader")).distinct()
-    texts = rows.join(similar_ids, "id", "left_semi")
-    texts = stored(texts.dropDuplicates(["id"]).withColumnRenamed("text", "value"), "similar-texts")
+    packed = rows.mapInArrow(_packed_texts, "id bigint, value binary")
+    texts = stored(packed.join(similar_ids, "id", "left_semi").dropDuplicates(["id"]), "similar-texts")
 
     def verified(some: DataFrame) -> DataFrame:
         return _confirmed(some, texts,
-                          lambda column: (s for b in text_blocks(column) for s in shingle_sets(b, shingle_words)),
+                          lambda column: (s for b in _unpacked_texts(column) for s in shingle_sets(b, shingle_words)),
                           lambda a, b: similar(a, b, percent))
 
     # One link for each document mostly connects a group; other pairs count only where it did not.
