@@ -3,15 +3,15 @@
 The id distribution is a mixture of three predictions: the id last seen after the
 previous two ids, the id last seen after the previous one, and the frequencies of
 all ids so far. How much the first two get depends on how often predictions of the
-same confidence came true. The mixture drives a carry-less range coder.
+same confidence came true. The mixture drives a range coder.
 
 A block starts with an empty model, so blocks decode independently of each other.
 Within a block the ids are dealt to up to 4096 lanes of consecutive ids that share
 the model and move in step, which lets numpy code one id of every lane at a time.
 
-Format, little-endian: magic ``CMX1``, then as unsigned 32-bit numbers the count of
+Format, little-endian: magic ``CMX2``, then as unsigned 32-bit numbers the count of
 ids, the CRC-32 of the ids as unsigned 32-bit numbers, the vocabulary size and the
-number of lanes; per lane its number of 16-bit words; then the words lane by lane.
+number of lanes; per lane its number of 32-bit words; then the words lane by lane.
 """
 
 from __future__ import annotations
@@ -21,47 +21,58 @@ import zlib
 
 import numpy as np
 
-MAGIC = b"CMX1"
+MAGIC = b"CMX2"
 MAX_LANES = 4096
 MIN_STEPS = 64
 
 _TOTAL_BITS = 28      # of the mixed distribution
 _IDS_BITS = 20        # of the share that id frequencies get, times a weight out of 256
 _TABLE_BITS = 18
-_REFRESH = 8          # steps between updates of the id frequencies
-_TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
-_WORD, _TO_WORD = np.uint64(16), np.uint64(48)
+_REFRESH = 16         # most steps between updates of frequencies and weights
+_WORD, _LEAST_WIDTH = np.uint64(32), np.uint64(1 << 32)
+#: What a prediction's trust (0 to 7) changes by after a miss, then after a hit.
+_TRUST_STEP = np.array([(t >> 1) - t for t in range(8)] + [1] * 7 + [0], np.int32)
 
 
 class _Model:
-    """Predictions that coder and decoder update alike."""
+    """Predictions that coder and decoder update alike.
+
+    A prediction is kept as eight times the id plus its trust.
+    """
 
     def __init__(self, vocabulary: int, lanes: int):
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
-        self.after_two, self.trust_two = np.zeros(1 << _TABLE_BITS, np.int64), np.zeros(1 << _TABLE_BITS, np.int64)
-        self.after_one, self.trust_one = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.int64)
+        self.last, self.before = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
+        self.after_two, self.after_one = np.zeros(1 << _TABLE_BITS, np.int32), np.zeros(vocabulary, np.int32)
         self.seen = np.zeros(vocabulary, np.int64)
         self.recent: list[np.ndarray] = []
-        # By confidence of both predictions: tries, and how often each came true.
+        self.outcomes: list[np.ndarray] = []
+        self.steps, self.next_refresh = 0, 1
+        # By trust in both predictions: tries, and how often each came true.
         self.tries, self.right = np.full(64, 4.0), np.full((2, 64), 1.0)
         self._refresh()
 
     def _refresh(self) -> None:
-        for ids in self.recent:
-            self.seen += np.bincount(ids, minlength=len(self.seen))
-        self.recent = []
+        if self.recent:
+            self.seen += np.bincount(np.concatenate(self.recent), minlength=len(self.seen))
+            found = np.bincount(np.concatenate(self.outcomes), minlength=512).reshape(2, 64, 4).sum(axis=0)
+            self.tries += found.sum(axis=1)
+            self.right += found[:, 3] + 2 * found[:, [2, 1]].T
+        self.recent, self.outcomes = [], []
         spare = (1 << _IDS_BITS) - len(self.seen)
-        self.share = 1 + self.seen * spare // max(1, int(self.seen.sum()))
-        self.below = np.cumsum(self.share) - self.share
+        share = 1 + self.seen * spare // max(1, int(self.seen.sum()))
+        self.share, self.below = share.astype(np.int32), (np.cumsum(share) - share).astype(np.int32)
+        two, one = (250 * self.right / (self.tries * 2)).astype(np.int32)
+        # The second half is for predictions that agree.
+        self.weights_two = np.concatenate([two, two + one])
+        self.weights_one = np.concatenate([one, np.zeros(64, np.int32)])
 
     def predict(self) -> None:
-        self.row = (self.last * 0x9E3779B1 + self.before * 0x85EBCA77) >> 7 & (1 << _TABLE_BITS) - 1
-        self.two, self.one = self.after_two[self.row], self.after_one[self.last]
-        self.state = self.trust_two[self.row] * 8 + self.trust_one[self.last]
-        weight_two = (250 * self.right[0] / (self.tries * 2)).astype(np.int64)[self.state]
-        weight_one = (250 * self.right[1] / (self.tries * 2)).astype(np.int64)[self.state]
-        weight_two = np.where(self.two == self.one, weight_two + weight_one, weight_two)
-        weight_one = np.where(self.two == self.one, 0, weight_one)
+        self.row = (self.last * np.int32(0x1E3779B1) + self.before * np.int32(0x05EBCA77)) >> 7 & (1 << _TABLE_BITS) - 1
+        self.said_two, self.said_one = self.after_two[self.row], self.after_one[self.last]
+        self.trust_two, self.trust_one = self.said_two & 7, self.said_one & 7
+        self.two, self.one = self.said_two >> 3, self.said_one >> 3
+        self.state = self.trust_two * 8 + self.trust_one + (self.two == self.one) * np.int32(64)
+        weight_two, weight_one = self.weights_two[self.state], self.weights_one[self.state]
         self.weight = 256 - weight_two - weight_one
         self.room_two, self.room_one = weight_two << _IDS_BITS, weight_one << _IDS_BITS
 
@@ -69,36 +80,39 @@ class _Model:
         """Start and width of each lane's id in the mixed distribution."""
         start = self.weight * self.below[ids] + self.room_two * (self.two < ids) + self.room_one * (self.one < ids)
         width = self.weight * self.share[ids] + self.room_two * (self.two == ids) + self.room_one * (self.one == ids)
-        return start, width
+        return start.astype(np.uint64), width.astype(np.uint64)
 
     def find(self, value: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's value."""
         first_is_one = self.one < self.two
-        low, high = np.where(first_is_one, self.one, self.two), np.where(first_is_one, self.two, self.one)
+        low, high = np.minimum(self.one, self.two), np.maximum(self.one, self.two)
         low_room = np.where(first_is_one, self.room_one, self.room_two)
-        high_room = np.where(first_is_one, self.room_two, self.room_one)
+        high_room = self.room_one + self.room_two - low_room
         low_start = self.weight * self.below[low]
         low_end = low_start + self.weight * self.share[low] + low_room
         high_start = self.weight * self.below[high] + low_room
         high_end = high_start + self.weight * self.share[high] + high_room
-        plain = value - low_room * (value >= low_end) - high_room * (value >= high_end)
-        ids = np.searchsorted(self.below, plain // self.weight, side="right") - 1
-        ids = np.where((value >= high_start) & (value < high_end), high, ids)
-        return np.where((value >= low_start) & (value < low_end), low, ids)
+        in_low, in_high = (value >= low_start) & (value < low_end), (value >= high_start) & (value < high_end)
+        ids = np.where(in_low, low, high)
+        open_lanes = np.flatnonzero(~(in_low | in_high))
+        value, weight = value[open_lanes], self.weight[open_lanes]
+        value = (value - low_room[open_lanes] * (value >= low_end[open_lanes])
+                 - high_room[open_lanes] * (value >= high_end[open_lanes]))
+        ids[open_lanes] = np.searchsorted(self.below, value // weight, side="right") - 1
+        return ids
 
     def update(self, ids: np.ndarray) -> None:
         hit_two, hit_one = self.two == ids, self.one == ids
-        self.tries += np.bincount(self.state, minlength=64)
-        self.right[0] += 2 * np.bincount(self.state, hit_two & ~hit_one, 64) + np.bincount(self.state, hit_two & hit_one, 64)
-        self.right[1] += 2 * np.bincount(self.state, hit_one & ~hit_two, 64) + np.bincount(self.state, hit_two & hit_one, 64)
-        for guess, trust, row, said, hit in ((self.after_two, self.trust_two, self.row, self.two, hit_two),
-                                             (self.after_one, self.trust_one, self.last, self.one, hit_one)):
-            sure = trust[row]
-            guess[row] = np.where(hit | (sure > 1), said, ids)
-            trust[row] = np.where(hit, np.minimum(sure + 1, 7), sure >> 1)
+        self.outcomes.append(self.state * 4 + hit_two * np.int32(2) + hit_one)
+        fresh = ids << 3
+        for table, row, said, trust, hit in ((self.after_two, self.row, self.said_two, self.trust_two, hit_two),
+                                             (self.after_one, self.last, self.said_one, self.trust_one, hit_one)):
+            table[row] = np.where(hit | (trust > 1), said + _TRUST_STEP[trust + hit * np.int32(8)], fresh)
         self.before, self.last = self.last, ids
         self.recent.append(ids)
-        if len(self.recent) == _REFRESH:
+        self.steps += 1
+        if self.steps == self.next_refresh:
+            self.next_refresh += min(self.steps, _REFRESH)
             self._refresh()
 
 
@@ -110,44 +124,39 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     """Code ids in ``range(vocabulary)``; a vocabulary may have up to half a million ids."""
     lanes = max(1, min(MAX_LANES, len(ids) // MIN_STEPS))
     steps = -(-len(ids) // lanes)
-    grid = np.zeros(lanes * steps, np.int64)
+    grid = np.zeros(lanes * steps, np.int32)
     grid[: len(ids)] = ids
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
     model = _Model(vocabulary, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    out_lanes, out_words = [np.zeros(0, np.int64)], [np.zeros(0, np.uint16)]
+    words, sizes = np.zeros((steps + 1, lanes), np.uint64), np.zeros(lanes, np.int64)
+
+    def advance(by: np.ndarray) -> np.ndarray:
+        after = low + by
+        over = np.flatnonzero(after < low)
+        words[sizes[over] - 1, over] += np.uint64(1)
+        return after
+
     for now in grid:
         model.predict()
         start, share = model.interval(now)
         unit = width >> np.uint64(_TOTAL_BITS)
-        low = low + unit * start.astype(np.uint64)
-        width = unit * share.astype(np.uint64)
-        while True:
-            ready, low_next, width = _settled(low, width)
-            if not len(ready):
-                break
-            out_lanes.append(ready)
-            out_words.append((low[ready] >> _TO_WORD).astype(np.uint16))
-            low = low_next
+        low, width = advance(unit * start), unit * share
+        ready = np.flatnonzero(width < _LEAST_WIDTH)
+        words[sizes[ready], ready] = low[ready] >> _WORD
+        sizes[ready] += 1
+        low[ready] <<= _WORD
+        width[ready] <<= _WORD
         model.update(now)
-    tail = (low + (_BOTTOM - np.uint64(1))) >> np.uint64(32)
-    for part in (tail >> _WORD, tail & np.uint64(0xFFFF)):
-        out_lanes.append(np.arange(lanes))
-        out_words.append(part.astype(np.uint16))
-    owner = np.concatenate(out_lanes)
-    words = np.concatenate(out_words)[np.argsort(owner, kind="stable")]
-    sizes = np.bincount(owner, minlength=lanes)
+    # One more word settles the rest, as every lane's width exceeds it.
+    low = advance(np.full(lanes, _LEAST_WIDTH - np.uint64(1)))
+    words[sizes, np.arange(lanes)] = low >> _WORD
+    sizes += 1
+    for i in range(steps, 0, -1):
+        words[i - 1] += words[i] >> _WORD
+    used = np.arange(steps + 1) < sizes[:, None]
     head = struct.pack("<4s4I", MAGIC, len(ids), _checksum(ids), vocabulary, lanes)
-    return head + sizes.astype("<u4").tobytes() + words.astype("<u2").tobytes()
-
-
-def _settled(low: np.ndarray, width: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lanes whose next word is certain, and all lanes' state once it is taken off."""
-    same = (low ^ (low + width)) < _TOP
-    short = ~same & (width < _BOTTOM)
-    width = np.where(short, (~low + np.uint64(1)) & (_BOTTOM - np.uint64(1)), width)
-    ready = same | short
-    return np.flatnonzero(ready), np.where(ready, low << _WORD, low), np.where(ready, width << _WORD, width)
+    return head + sizes.astype("<u4").tobytes() + words.T[used].astype("<u4").tobytes()
 
 
 def decode_block(block: bytes) -> np.ndarray:
@@ -159,7 +168,7 @@ def decode_block(block: bytes) -> np.ndarray:
     if len(block) < head + 4 * lanes or lanes < 1 or vocabulary > 1 << _IDS_BITS - 1:
         raise ValueError("damaged block of coded ids")
     sizes = np.frombuffer(block, "<u4", lanes, head).astype(np.int64)
-    words = np.frombuffer(block[head + 4 * lanes:], "<u2").astype(np.uint64)
+    words = np.frombuffer(block[head + 4 * lanes:], "<u4").astype(np.uint64)
     if len(words) != sizes.sum():
         raise ValueError("damaged block of coded ids")
     words = np.append(words, np.uint64(0))
@@ -172,25 +181,21 @@ def decode_block(block: bytes) -> np.ndarray:
         at[which] += 1
         return taken
 
-    code = np.zeros(lanes, np.uint64)
-    for _ in range(4):
-        code = code << _WORD | next_words(np.arange(lanes))
+    every = np.arange(lanes)
+    rest = next_words(every) << _WORD | next_words(every)  # distance from the interval's start
     model = _Model(vocabulary, lanes)
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    grid = np.zeros((-(-count // lanes), lanes), np.int64)
+    width = np.full(lanes, (1 << 64) - 1, np.uint64)
+    grid = np.zeros((-(-count // lanes), lanes), np.int32)
     for step in range(len(grid)):
         model.predict()
         unit = width >> np.uint64(_TOTAL_BITS)
-        value = np.minimum((code - low) // np.maximum(unit, np.uint64(1)), np.uint64((1 << _TOTAL_BITS) - 1))
-        now = np.minimum(model.find(value.astype(np.int64)), vocabulary - 1)
+        value = np.minimum(rest // unit, np.uint64((1 << _TOTAL_BITS) - 1))
+        now = model.find(value.astype(np.int32))
         start, share = model.interval(now)
-        low = low + unit * start.astype(np.uint64)
-        width = unit * share.astype(np.uint64)
-        while True:
-            ready, low, width = _settled(low, width)
-            if not len(ready):
-                break
-            code[ready] = code[ready] << _WORD | next_words(ready)
+        rest, width = rest - unit * start, unit * share
+        ready = np.flatnonzero(width < _LEAST_WIDTH)
+        rest[ready] = rest[ready] << _WORD | next_words(ready)
+        width[ready] <<= _WORD
         model.update(now)
         grid[step] = now
     ids = grid.T.reshape(-1)[:count]
