@@ -37,6 +37,7 @@ UNDATED = [
     (jobs.dept_transfers, trd.DEPT_TRANSFERS_SQL),
     (jobs.pay_by_years_of_service, trd.PAY_BY_YEARS_OF_SERVICE_SQL),
     (jobs.manager_coverage_by_year, trd.MANAGER_COVERAGE_BY_YEAR_SQL),
+    (jobs.manager_tenure, trd.MANAGER_TENURE_SQL),
 ]
 
 

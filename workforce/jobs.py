@@ -327,6 +327,11 @@ def pay_by_years_of_service(spark: SparkSession, path: str) -> DataFrame:
     return trd.pay_by_years_of_service(t.employees, t.salaries)
 
 
+def manager_tenure(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.manager_tenure(t.employees, t.departments, t.dept_manager)
+
+
 def manager_coverage_by_year(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return trd.manager_coverage_by_year(t.departments, t.dept_manager)

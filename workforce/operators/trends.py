@@ -124,6 +124,24 @@ def manager_gender_share_by_year(employees: DataFrame, departments: DataFrame, d
             .groupBy("year", "gender").agg(F.count(F.lit(1)).alias("managers")))
 
 
+def manager_tenure(employees: DataFrame, departments: DataFrame, dept_manager: DataFrame,
+                   until: _dt.date = _dt.date(2026, 12, 31)) -> DataFrame:
+    """Length in days of each management term, beside the mean for its department and the manager's gender.
+
+    A term that still runs on ``until`` counts up to that day. Terms of unknown departments or
+    people, terms that start later, and terms that end before they start are left out.
+    """
+    last = date_lit(until)
+    terms = (dept_manager.filter((F.col("from_date") <= last) & (F.col("to_date") >= F.col("from_date")))
+             .join(departments.select("dept_no", "dept_name"), "dept_no")
+             .join(employees.select("emp_no", "gender").distinct(), "emp_no")
+             .withColumn("days", F.datediff(F.least("to_date", last), "from_date") + 1))
+    means = terms.groupBy(F.col("dept_no").alias("d"), F.col("gender").alias("g")).agg(F.avg("days").alias("avg_days"))
+    return terms.join(means, (F.col("dept_no") == F.col("d")) & F.col("gender").eqNullSafe(F.col("g"))).select(
+        "emp_no", "dept_no", "dept_name", "gender", "from_date", "to_date", "days",
+        (F.col("to_date") <= last).alias("ended"), "avg_days")
+
+
 def manager_coverage_by_year(departments: DataFrame, dept_manager: DataFrame, first_year: int = FIRST_YEAR,
                              last_year: int = LAST_YEAR) -> DataFrame:
     """Per 31 December: known departments, those with an active manager, and the share without one.
@@ -304,6 +322,15 @@ SELECT CAST(year(s.from_date) - year(p.hire_date) - CASE WHEN month(s.from_date)
 FROM salaries s JOIN {_PEOPLE} p USING (emp_no)
 WHERE s.salary IS NOT NULL AND s.from_date >= p.hire_date GROUP BY ALL
 """
+MANAGER_TENURE_SQL = """
+SELECT m.emp_no, m.dept_no, d.dept_name, e.gender, m.from_date, m.to_date,
+       CAST(least(m.to_date, DATE '2026-12-31') - m.from_date + 1 AS INT) AS days, m.to_date <= DATE '2026-12-31' AS ended,
+       avg(least(m.to_date, DATE '2026-12-31') - m.from_date + 1) OVER (PARTITION BY m.dept_no, e.gender) AS avg_days
+FROM dept_manager m JOIN departments d ON m.dept_no = d.dept_no
+JOIN (SELECT DISTINCT emp_no, gender FROM employees) e ON m.emp_no = e.emp_no
+WHERE m.from_date <= DATE '2026-12-31' AND m.to_date >= m.from_date
+"""
+
 MANAGER_COVERAGE_BY_YEAR_SQL = """
 WITH ye AS (SELECT CAST(y AS INT) AS year, make_date(y, 12, 31) AS day FROM range(1990, 2027) t(y)),
 m AS (SELECT ye.year, count(DISTINCT d.dept_no) AS managed FROM ye JOIN dept_manager m
