@@ -29,8 +29,9 @@ from workforce.llm.text_block import LOWER, SpanHasher, TextBlock, mix, text_blo
 
 BUCKETS = 256
 MANTISSA_BITS = 10
-#: A pair with a similarity of 0.8 misses all bands once in 20,000 times, one with 0.85 once in a million.
-BAND_ROWS, BANDS = 5, 25
+#: A pair with a similarity of 0.8 misses all bands once in 17,000 times, one with 0.85 once in 4 million.
+#: Short texts fill few buckets, so their bands depend on each other and fewer bands would lose links.
+BAND_ROWS, BANDS = 6, 32
 #: Sub-groups that a document's or a band's partners are spread over.
 SALTS = 16
 
