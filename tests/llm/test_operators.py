@@ -93,6 +93,15 @@ def test_near_duplicates_match_all_pairs(odd_docs):
     assert rows(near_duplicates(odd_docs, shingle_words=2)) == want
 
 
+def test_close_pairs_within_a_template_family(spark):
+    # Pages on one template are 0.796 alike. Some share two more word pairs with the page before: 0.814.
+    template = " ".join(f"t{i}" for i in range(157))
+    twins = range(100, 300, 5)
+    docs = [(i, f"{template} a{i - (i in twins)} b{i - (i in twins)} " + " ".join(f"p{i}w{k}" for k in range(18))) for i in range(400)]
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), shingle_words=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - (i in twins) for i in range(400)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 60)]
     random.Random(1).shuffle(links)

@@ -7,9 +7,11 @@ agree in a band meet. Their registers then give an estimate of the Jaccard simil
 corrected for registers that collide by chance, and what is left is verified on the full
 sets of shingles.
 
-A band never lists all pairs of its documents: each is compared with the band's smallest
-and largest id. Documents with equal sets count as one from the start. Links that connect
-documents not yet connected are all verified.
+A band never lists all pairs of its documents: each is first compared with the band's
+smallest and largest id. Documents with equal sets count as one from the start. Links that
+connect documents not yet connected are all verified. Where a band still holds documents that
+are not connected, such as pages on one template, its other pairs are found by the rare
+shingles they share, which leaves out only pairs that cannot be similar.
 """
 
 from __future__ import annotations
@@ -34,6 +36,19 @@ MANTISSA_BITS = 10
 BAND_ROWS, BANDS = 6, 32
 #: Sub-groups that a document's or a band's partners are spread over.
 SALTS = 16
+#: Ranges of hashes that shingles are counted in, to tell common ones from rare ones.
+RANGE_BITS = 20
+
+
+def _size_classes() -> np.ndarray:
+    """The smallest size of each class of set sizes; a class spans one size or about 5 %."""
+    edges = [0]
+    while edges[-1] < 1 << 40:
+        edges.append(edges[-1] * 21 // 20 + 1)
+    return np.array(edges)
+
+
+SIZE_CLASSES = _size_classes()
 
 
 def shingle_sets(block: TextBlock, width: int) -> Iterator[np.ndarray]:
@@ -140,6 +155,71 @@ def _confirmed(pairs: DataFrame, values: DataFrame, read: Callable, agree: Calla
     return rows.mapInArrow(compare, "id bigint, leader bigint")
 
 
+def _rarity(sets: DataFrame) -> np.ndarray:
+    """For each range of hashes, about the logarithm of how many shingles of all sets lie in it."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << RANGE_BITS, np.int64)
+        for batch in batches:
+            hashes = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint64)
+            counts += np.bincount((hashes >> np.uint64(64 - RANGE_BITS)).astype(np.int64), minlength=len(counts))
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
+
+    found = sets.select("value").mapInArrow(tally, "at bigint, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    weights = np.zeros(1 << RANGE_BITS, np.uint8)
+    weights[found["at"].to_numpy()] = 4 * np.log2(found["n"].to_numpy())
+    return weights
+
+
+def meeting_places(shingles: np.ndarray, weights: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys under which a set meets all that may be similar, and how much of the set each key leaves.
+
+    All sets order their shingles alike, rare ones first. What two sets share lies behind the
+    first shingle they share, so that one must leave enough of both. How much is enough depends on
+    both sizes; hence a key holds a shingle and the size classes of the two sets.
+    """
+    size = len(shingles)
+    ordered = shingles[np.lexsort((shingles, weights[(shingles >> np.uint64(64 - RANGE_BITS)).astype(np.int64)]))]
+    least, most = -(-percent * size // 100), 100 * size // percent
+    own, first, last = (np.searchsorted(SIZE_CLASSES, [size, least, most], side="right") - 1).tolist()
+    keys, left = [], []
+    for other in range(first, last + 1):
+        common = -(-percent * (size + max(least, int(SIZE_CLASSES[other]))) // (100 + percent))
+        sizes = np.array([min(own, other) << 32 | max(own, other)], np.uint64)
+        keys.append(mix(ordered[:max(0, size - common + 1)] ^ mix(sizes)))
+        left.append(size - np.arange(len(keys[-1])))
+    return np.concatenate(keys).view(np.int64), np.concatenate(left)
+
+
+def _open_pairs(sets: DataFrame, percent: int) -> DataFrame:
+    """``id, leader``: all pairs of ``sets(id, component, value)`` that may be similar and are not connected."""
+    weights = _rarity(sets)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), 200):
+                some = batch.slice(start, 200)
+                values = [np.frombuffer(x, np.uint64) for x in some.column(2).to_pylist()]
+                found = [meeting_places(x, weights, percent) for x in values]
+                row = np.repeat(np.arange(len(some)), [len(keys) for keys, _ in found])
+                yield pa.RecordBatch.from_arrays(
+                    [some.column(0).take(pa.array(row)), some.column(1).take(pa.array(row)),
+                     pa.array(np.array([len(x) for x in values])[row]), pa.array(np.concatenate([x for x, _ in found])),
+                     pa.array(np.concatenate([x for _, x in found]))], ["id", "component", "size", "key", "left"])
+
+    met = stored(sets.select("id", "component", "value").mapInArrow(
+        places, "id bigint, component bigint, size bigint, key bigint, left bigint"), "meeting-places")
+    # Most sets of a large group are connected: the others meet them, but they do not meet each other.
+    main = (met.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
+            .agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
+            .filter("parts > 1").drop("parts"))
+    met = stored(met.join(main, "key"), "meeting-places")
+    a, b = met.filter("component <> main").alias("a"), met.alias("b")
+    return (a.join(b, F.expr(f"""a.key = b.key AND a.component <> b.component AND (a.id < b.id OR b.component = b.main)
+                AND least(a.left, b.left) * {100 + percent} >= {percent} * (a.size + b.size)"""))
+            .select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("leader")).distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """One row per document with its component of similar documents.
@@ -195,10 +275,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                           lambda column: (s for b in _unpacked_texts(column) for s in shingle_sets(b, shingle_words)),
                           lambda a, b: similar(a, b, percent))
 
+    def components(links: DataFrame) -> DataFrame:
+        return connected_components(links.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+
     # One link for each document mostly connects a group; other pairs count only where it did not.
     first = pairs.groupBy("id").agg(F.min("leader").alias("leader"))
     links = stored(verified(first), "links")
-    found = connected_components(links.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    found = components(links)
     rest = pairs.join(first, ["id", "leader"], "left_anti")
     for side in ("id", "leader"):
         own = found.select(F.col("id").alias(side), F.col("component").alias(f"{side}_in"))
@@ -206,7 +289,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     rest = stored(rest.filter("id_in <> leader_in").select("id", "leader"), "open-pairs")
     if not rest.isEmpty():
         links = links.unionByName(stored(verified(rest), "links"))
-        found = connected_components(links.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+        found = components(links)
+
+    # Up to three documents of a band have all met; of more, those between the smallest and largest id have not.
+    members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    crowded = (members.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
+               .filter("n > 3 and a < b").select("band", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    unmet = stored(members.join(crowded, ["band", "salt"], "left_semi").select("id", "component").distinct(), "unmet")
+    if not unmet.isEmpty():
+        def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in text_blocks(batch.column(2)):
+                    values = [x.tobytes() for x in shingle_sets(block, shingle_words)]
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(i).slice(block.first, len(block)) for i in (0, 1)] + [pa.array(values, pa.binary())],
+                        ["id", "component", "value"])
+
+        whole = stored(rows.join(unmet, "id").dropDuplicates(["id"]).select("id", "component", "text")
+                       .mapInArrow(sets, "id bigint, component bigint, value binary"), "sets")
+        more = _confirmed(_open_pairs(whole, percent), whole.select("id", "value"),
+                          lambda column: (np.frombuffer(x, np.uint64) for x in column.to_pylist()),
+                          lambda a, b: similar(a, b, percent))
+        found = components(links.unionByName(stored(more, "links")))
 
     groups = (classes.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
               .filter("copies > 1 or component <> id").select("digest", "component")
