@@ -102,6 +102,12 @@ def test_close_pairs_within_a_template_family(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - (i in twins) for i in range(400)}
 
 
+def test_short_texts_and_their_copies_without_the_last_word(spark):
+    docs = [(2 * i + cut, " ".join(f"s{i}w{k}" for k in range(11 - cut))) for i in range(200) for cut in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(docs, "doc_id bigint, text string"), shingle_words=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in range(400)}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 60)]
     random.Random(1).shuffle(links)

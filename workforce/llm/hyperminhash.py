@@ -11,7 +11,8 @@ A band never lists all pairs of its documents: each is first compared with the b
 smallest and largest id. Documents with equal sets count as one from the start. Links that
 connect documents not yet connected are all verified. Where a band still holds documents that
 are not connected, such as pages on one template, its other pairs are found by the rare
-shingles they share, which leaves out only pairs that cannot be similar.
+shingles they share, which leaves out only pairs that cannot be similar. Short texts fill too
+few buckets for bands to be relied on, so theirs are always found that way as well.
 """
 
 from __future__ import annotations
@@ -32,8 +33,10 @@ from workforce.llm.text_block import LOWER, SpanHasher, TextBlock, mix, text_blo
 BUCKETS = 256
 MANTISSA_BITS = 10
 #: A pair with a similarity of 0.8 misses all bands once in 17,000 times, one with 0.85 once in 4 million.
-#: Short texts fill few buckets, so their bands depend on each other and fewer bands would lose links.
+#: That holds for sets that fill many buckets.
 BAND_ROWS, BANDS = 6, 32
+#: Sets up to this size meet all that may be similar, whatever their bands.
+SMALL_SET = 64
 #: Sub-groups that a document's or a band's partners are spread over.
 SALTS = 16
 #: Ranges of hashes that shingles are counted in, to tell common ones from rare ones.
@@ -51,6 +54,17 @@ def _size_classes() -> np.ndarray:
 SIZE_CLASSES = _size_classes()
 
 
+def _lenders() -> np.ndarray:
+    """For each bucket that bands use, the ranks of all buckets to borrow from; its own comes first."""
+    ranks = mix(np.arange(1, BAND_ROWS * BANDS * BUCKETS + 1, dtype=np.uint64)) >> np.uint64(48)
+    ranks = ranks.astype(np.uint16).reshape(BAND_ROWS * BANDS, BUCKETS)
+    np.fill_diagonal(ranks, 0)
+    return ranks
+
+
+LENDERS = _lenders()
+
+
 def shingle_sets(block: TextBlock, width: int) -> Iterator[np.ndarray]:
     """Per text, the sorted distinct hashes of its ``width``-word shingles in lower case.
 
@@ -79,12 +93,14 @@ def registers(shingles: np.ndarray) -> np.ndarray:
 
 
 def bands(sketch: np.ndarray) -> np.ndarray:
-    """A hash for each band; an empty bucket borrows from the next filled one."""
+    """A hash for each band; an empty bucket borrows from a filled one, each in an order of its own."""
     filled = np.flatnonzero(sketch)
     if not len(filled):
         return np.zeros(0, np.int64)
-    lent = sketch[filled[np.searchsorted(filled, np.arange(BUCKETS)) % len(filled)]].astype(np.uint64)
-    rows = lent[: BAND_ROWS * BANDS].reshape(BAND_ROWS, BANDS)  # neighbours that borrow alike fall into different bands
+    lent = sketch[: BAND_ROWS * BANDS].astype(np.uint64)
+    empty = np.flatnonzero(lent == 0)
+    lent[empty] = sketch[filled[LENDERS[np.ix_(empty, filled)].argmin(axis=1)]]
+    rows = lent.reshape(BAND_ROWS, BANDS)
     key = np.arange(BANDS, dtype=np.uint64)
     for row in rows:
         key = mix(key * np.uint64(0x9E3779B97F4A7C15) + row)
@@ -295,7 +311,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     crowded = (members.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
                .filter("n > 3 and a < b").select("band", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    unmet = stored(members.join(crowded, ["band", "salt"], "left_semi").select("id", "component").distinct(), "unmet")
+    small = (unique.filter(F.col("size") * percent <= 100 * SMALL_SET).select("id").join(found, "id", "left")
+             .select("id", F.coalesce("component", "id").alias("component")))
+    unmet = stored(members.join(crowded, ["band", "salt"], "left_semi").select("id", "component").union(small).distinct(), "unmet")
     if not unmet.isEmpty():
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
