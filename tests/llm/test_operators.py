@@ -134,6 +134,15 @@ def test_line_rules(spark, odd_docs):
     assert all(menu not in r.text for r in clean_documents(found, rules).collect())
 
 
+def test_lines_of_few_documents_of_a_large_host_are_removed(spark):
+    # Eleven of 300 documents have the notice, ten have the motto.
+    name = lambda i: "".join(chr(97 + int(c)) for c in str(i))
+    text = lambda i: " ".join(name(i) + "x" * j for j in range(30)) + "\nA notice here" * (i < 11) + "\nA motto" * (i < 10)
+    docs = spark.createDataFrame([(i, text(i), "h") for i in range(300)], "doc_id bigint, text string, source string")
+    assert {r.doc_id: r.removed_words for r in line_quality(docs).collect()} == {i: 3 * (i < 11) for i in range(300)}
+    assert {r.doc_id: r.text for r in clean_documents(docs).collect()} == {i: text(i).replace("\nA notice here", "") for i in range(300)}
+
+
 def test_poisson_mix_meets_target_weights(spark):
     assert abs(sum(1 - p for p in poisson_cdf(2.5)) - 2.5) < 1e-9
     docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 10 < 8, 'big', 'small') AS source", "'t' AS text")

@@ -19,18 +19,19 @@ SPACE = " \t\n\x0b\f\r"
 SPACES = "[ \\t-\\r]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+#: Sub-groups that the documents with one line are spread over.
+SALTS = 16
 
 
 @dataclass(frozen=True)
 class LineRules:
     """Limits of the rules.
 
-    A line is removed when more than ``max_share`` of its host's documents, and
-    more than ``min_documents``, have it. A document is depleted when less than
-    ``min_left`` of its words are left.
+    A line is removed when more than ``min_documents`` of its host's documents
+    have it. A document is depleted when less than ``min_left`` of its words are
+    left.
     """
 
-    max_share: float = 0.15
     min_documents: int = 10
     min_left: float = 0.2
     min_words: int = 20
@@ -49,20 +50,25 @@ def _lines(text: Column) -> Column:
 
 def frequent_lines(docs: DataFrame, rules: LineRules = LineRules(), text_col: str = "text",
                    host_col: str = "source") -> DataFrame:
-    """``host, frequent``: hashes of the lines that are above each host's limit.
+    """``host, line``: hashes of the lines that are above the limit in a host, one a row."""
+    lines = F.array_distinct(F.transform(_lines(F.col(text_col)), _line_hash))
+    return (docs.select(F.col(host_col).alias("host"), F.explode(lines).alias("line")).groupBy("host", "line")
+            .agg(F.count("*").alias("documents")).filter(F.col("documents") > rules.min_documents).drop("documents"))
+
+
+def _frequent_by_text(docs: DataFrame, rules: LineRules, text_col: str, host_col: str) -> DataFrame:
+    """``host, content, frequent``: the frequent lines that each text of a host has, by the text's hash.
 
-    A document holds few lines, so only few can be in a fixed share of a host's
-    documents: the list is bounded by the mean number of lines in a document
-    over ``max_share``.
+    Should two texts share a hash, both get the lines of both, which are frequent in their host.
     """
-    host = F.col(host_col).alias("host")
+    limits = stored(frequent_lines(docs, rules, text_col, host_col), "frequent-lines").select(
+        "host", "line", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
     lines = F.array_distinct(F.transform(_lines(F.col(text_col)), _line_hash))
-    counts = (docs.select(host, F.explode(lines).alias("line")).groupBy("host", "line")
-              .agg(F.count("*").alias("documents")).filter(F.col("documents") > rules.min_documents))
-    sizes = docs.groupBy(host).agg(F.count("*").alias("size")).withColumnRenamed("host", "sized")
-    above = counts.join(sizes, F.col("host").eqNullSafe(F.col("sized"))).filter(
-        F.col("documents") > F.col("size") * rules.max_share)
-    return above.groupBy("host").agg(F.sort_array(F.collect_list("line")).alias("frequent"))
+    own = docs.select(F.col(host_col).alias("own_host"), F.xxhash64(text_col).alias("content"), F.explode(lines).alias("own_line"))
+    own = own.withColumn("own_salt", F.pmod("content", F.lit(SALTS)).cast("int"))
+    found = own.join(limits, F.col("own_host").eqNullSafe(F.col("host")) & (F.col("own_line") == F.col("line"))
+                     & (F.col("own_salt") == F.col("salt")))
+    return found.groupBy("host", "content").agg(F.collect_set("line").alias("frequent"))
 
 
 def _own_text_measures(rows: DataFrame) -> DataFrame:
@@ -94,17 +100,20 @@ def _own_text_measures(rows: DataFrame) -> DataFrame:
 
 def _judged(docs: DataFrame, rules: LineRules, id_col: str, text_col: str, host_col: str) -> DataFrame:
     """Each input row as struct ``row`` with its measures, its lines and the verdict."""
-    limits = stored(frequent_lines(docs, rules, text_col, host_col), "frequent-lines")
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"),
+    frequent = stored(_frequent_by_text(docs, rules, text_col, host_col), "frequent-by-text")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("own_content"),
                        F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.col(host_col).alias("own_host"))
-    rows = rows.join(limits, F.col("own_host").eqNullSafe(F.col("host")), "left")
     rows = _own_text_measures(rows).withColumn("lines", _lines(F.col("text")))
     n_lines = lambda x: F.size(x).cast("long")
-    gone = F.filter("lines", lambda x: F.array_contains("frequent", _line_hash(x)))
-    gone = F.when(F.col("frequent").isNull(), F.array().cast("array<string>")).otherwise(gone)
+    # Each line's hash and words are all that the join has to carry of a text.
     rows = (rows.withColumn("n_dup_lines", n_lines("lines") - n_lines(F.array_distinct("lines")))
-            .withColumn("removed_words", F.aggregate(
-                gone, F.lit(0), lambda n, x: n + F.size(F.split(F.btrim(x, F.lit(SPACE)), SPACES)))))
+            .withColumn("lines", F.transform("lines", lambda x: F.struct(
+                _line_hash(x).alias("line"), F.size(F.split(F.btrim(x, F.lit(SPACE)), SPACES)).alias("words"))))
+            .drop("words", "windows", "ranked", "starts"))
+    rows = rows.join(frequent, F.col("own_host").eqNullSafe(F.col("host")) & (F.col("own_content") == F.col("content")), "left")
+    gone = F.filter("lines", lambda x: F.array_contains("frequent", x["line"]))
+    rows = rows.withColumn("removed_words", F.when(F.col("frequent").isNull(), 0).otherwise(
+        F.aggregate(gone, F.lit(0), lambda n, x: n + x["words"])))
     failed = ((F.col("n_words") < rules.min_words)
               | (F.col("n_repeat_words") * 100 > F.col("n_words") * rules.max_repeated_percent))
     left = F.col("n_words") - F.col("removed_words")
