@@ -68,6 +68,12 @@ def test_exact_copies(odd_docs, spark):
     assert left.columns == odd_docs.columns and left.count() == len({t or "" for t in TEXTS})
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    docs = [(1, "a b"), (1, "a b"), (None, "c"), (None, "c"), (2, "d"), (3, "d"), (3, "d"), (4, "e")]
+    left = drop_exact_copies(spark.createDataFrame(docs, "doc_id bigint, text string"))
+    assert rows(left) == sorted([(1, "a b"), (None, "c"), (3, "d"), (4, "e")], key=repr)
+
+
 def test_exact_copies_of_the_given_tables(spark, sf0001):
     documents = duckdb.read_parquet(f"{sf0001}/documents.parquet")
     assert documents is not None

@@ -11,9 +11,11 @@ Equal texts meet in three steps, each comparing the full text:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from workforce.llm.scratch import stored
+
 #: Sub-groups that the copies of one text are spread over.
 SALTS = 16
 
@@ -70,8 +72,15 @@ def mark_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
 def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       salts: int = SALTS) -> DataFrame:
-    """The input rows, all columns unchanged, without those that :func:`mark_exact_copies` drops."""
-    return _marked(docs, id_col, text_col, salts).filter("kept").select("row.*")
+    """One input row for each text, all columns unchanged.
+
+    It is one that :func:`mark_exact_copies` keeps. Of several with the same id, or without
+    one, a hash of the whole row decides.
+    """
+    kept = stored(_marked(docs, id_col, text_col, salts).filter("kept").select("row", "group_size", "text_sha256"), "kept-copies")
+    order = Window.partitionBy("text_sha256").orderBy(F.xxhash64(F.col("row").cast("string")))
+    tied = kept.filter("group_size > 1").withColumn("place", F.row_number().over(order)).filter("place = 1")
+    return kept.filter("group_size = 1").select("row.*").unionByName(tied.select("row.*"))
 
 
 MARK_EXACT_COPIES_SQL = """
