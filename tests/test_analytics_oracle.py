@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from hr_tables import assert_same, data_dir, duck
 from workforce import jobs
 from workforce.operators import history as hst
 from workforce.operators import pay

@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from hr_tables import assert_same, data_dir, duck
 from workforce import jobs
 from workforce.operators import graph as grp
 from workforce.operators import quality as qlt

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 import literal_dump_reader as ref
-from conftest import data_dir
+from hr_tables import data_dir
 from workforce.sources import dumps
 from workforce.sources.tables import read_dump_lines
 
