@@ -11,6 +11,8 @@ from workforce.llm.hyperminhash import near_duplicates
 from workforce.llm.language_codes import fit_languages, identify_languages
 from workforce.llm.line_frequency import line_quality
 from workforce.llm.poisson_mix import mix_sources
+from workforce.llm.quality_classifier import fit_quality, measure_documents, score_quality
+from workforce.llm.scratch import stored
 from workforce.llm.suffix_groups import remove_repeated_bytes
 from workforce.llm.superkmers import remove_repeated_words
 from workforce.llm.token_files import read_token_files, write_token_files
@@ -42,6 +44,14 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", (fold(4) == 2).alias("held_out"), "score", "predicted")
 
 
+def quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance to be good, learned from two of three folds; ``held_out`` marks the third."""
+    measured = stored(measure_documents(documents(spark, folder)), "text-statistics")
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(fold(3) != 1).select("doc_id", "quality")
+    found = score_quality(measured, fit_quality(measured.join(labels, "doc_id")))
+    return found.select("doc_id", (fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The copy that stays for every document's text."""
     return mark_exact_copies(documents(spark, folder))
