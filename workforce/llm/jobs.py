@@ -10,6 +10,7 @@ from workforce.llm.exact_dedup import mark_exact_copies
 from workforce.llm.hyperminhash import near_duplicates
 from workforce.llm.language_codes import fit_languages, identify_languages
 from workforce.llm.line_frequency import line_quality
+from workforce.llm.merkle_manifest import fold_proof, merkle_proofs, proof_siblings, record_digest
 from workforce.llm.poisson_mix import mix_sources
 from workforce.llm.quality_classifier import fit_quality, measure_documents, score_quality
 from workforce.llm.scratch import stored
@@ -92,3 +93,15 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of 20 words that occur earlier."""
     return remove_repeated_words(documents(spark, folder))
+
+
+def manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the dataset's Merkle tree, and whether it still has it once some have lost their line feeds."""
+    docs = documents(spark, folder)
+    values = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.when(fold(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    found = merkle_proofs(docs.select("doc_id", "source", record_digest(*values, F.col("text")).alias("leaf"),
+                                      record_digest(*values, changed).alias("changed_leaf")))
+    found = found.withColumn("folded_root", fold_proof(F.col("changed_leaf"), F.col("proof")))
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof_siblings(F.col("proof")), 256).alias("proof_sha256"),
+                        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
