@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from workforce.llm.chunked_bpe import encoding_digests
-from workforce.llm.exact_dedup import mark_exact_copies
+from workforce.llm.exact_dedup import SALTS, mark_exact_copies
 from workforce.llm.hyperminhash import near_duplicates
 from workforce.llm.language_codes import fit_languages, identify_languages
 from workforce.llm.line_frequency import line_quality
@@ -18,6 +20,7 @@ from workforce.llm.suffix_groups import remove_repeated_bytes
 from workforce.llm.superkmers import remove_repeated_words
 from workforce.llm.token_files import read_token_files, write_token_files
 from workforce.llm.toxicity import fit_toxicity, score_toxicity
+from workforce.llm.vector_codes import compress_vectors
 from workforce.session import fresh_output_dir
 
 
@@ -105,3 +108,15 @@ def manifest(spark: SparkSession, folder: str) -> DataFrame:
     found = found.withColumn("folded_root", fold_proof(F.col("changed_leaf"), F.col("proof")))
     return found.select("doc_id", "leaf", "subroot", "root", F.sha2(proof_siblings(F.col("proof")), 256).alias("proof_sha256"),
                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code, how far it is from the vector, and how far all codes of its label are from theirs."""
+    found, codebooks = compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    found = stored(found.withColumn("salt", F.pmod(F.xxhash64("vec_id"), F.lit(SALTS)).cast("int")), "vector-codes")
+    labels = (found.groupBy("label").agg(F.sum("error").alias("label_error"))
+              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))).alias("labels"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    same = (F.col("codes.salt") == F.col("labels.salt")) & F.col("codes.label").eqNullSafe(F.col("labels.label"))
+    return found.alias("codes").join(labels, same).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                                           F.lit(digest).alias("codebooks_sha256"))

@@ -26,8 +26,6 @@ from workforce.llm.scratch import stored
 
 #: Children of a node.
 FAN = 3
-#: Levels that one pass climbs: a block has up to ``FAN ** LEVELS`` leaves.
-LEVELS = 8
 #: Stands for a node's own digest in a level of its proof.
 OWN = "."
 
@@ -49,10 +47,10 @@ def proof_siblings(proof: Column) -> Column:
     return F.replace(F.array_join(proof, ""), F.lit(OWN), F.lit(""))
 
 
-def _rise(width: int) -> int:
-    """Levels that a block climbs in a tree with ``width`` nodes side by side."""
+def _rise(width: int, most: int) -> int:
+    """Levels that a block climbs in a tree with ``width`` nodes side by side, if a pass has ``most``."""
     levels = 0
-    while width > 1 and levels < LEVELS:
+    while width > 1 and levels < most:
         width, levels = -(-width // FAN), levels + 1
     return levels
 
@@ -118,50 +116,50 @@ def _in_order(rows: DataFrame, order: list[str]) -> DataFrame:
             .withColumn("place", F.col("at") - F.col("first") + F.col("before")).drop("at", "part", "first", "before"))
 
 
-def _passes(leaves: DataFrame) -> list[DataFrame]:
+def _passes(leaves: DataFrame, most: int) -> list[DataFrame]:
     """The tables ``tree, width, place, digest`` between passes, from ``leaves`` to one row for each tree."""
     def up(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         block = block.sort_by("place")
         width = block["width"][0].as_py()
-        digest, _ = climb(block["digest"].to_pylist(), _rise(width))
-        return pa.table({"tree": [key[0].as_py()], "width": [-(-width // FAN ** LEVELS)], "place": [key[1].as_py()],
+        digest, _ = climb(block["digest"].to_pylist(), _rise(width, most))
+        return pa.table({"tree": [key[0].as_py()], "width": [-(-width // FAN ** most)], "place": [key[1].as_py()],
                          "digest": [digest]})
 
     passes = [leaves]
     while passes[-1].filter("width > 1").limit(1).count():
         blocks = passes[-1].select("tree", "width", "place", "digest").groupBy(
-            "tree", F.expr(f"place div {FAN ** LEVELS}"))
+            "tree", F.expr(f"place div {FAN ** most}"))
         passes.append(stored(blocks.applyInArrow(up, "tree string, width bigint, place bigint, digest string"), "digests"))
     return passes
 
 
-def _proofs(passes: list[DataFrame], above: DataFrame) -> DataFrame:
+def _proofs(passes: list[DataFrame], above: DataFrame, most: int) -> DataFrame:
     """The first table of ``passes`` with each row's ``proof`` and ``subroot``, from those of the trees' roots in ``above``."""
     for nodes in reversed(passes[:-1]):
         if nodes is not passes[0]:
-            above = stored(_one_pass_down(nodes, above), "proofs").select("tree", "place", "proof", "subroot")
+            above = stored(_one_pass_down(nodes, above, most), "proofs").select("tree", "place", "proof", "subroot")
         else:
-            return _one_pass_down(nodes, above)
+            return _one_pass_down(nodes, above, most)
     return passes[0].join(above.select("tree", "proof", "subroot"), "tree")
 
 
-def _one_pass_down(nodes: DataFrame, above: DataFrame) -> DataFrame:
+def _one_pass_down(nodes: DataFrame, above: DataFrame, most: int) -> DataFrame:
     def down(block: pa.Table, top: pa.Table) -> pa.Table:
         block = block.sort_by("place")
         digests = block["digest"].to_pylist()
-        _, inner = climb(digests, _rise(block["width"][0].as_py()))
+        _, inner = climb(digests, _rise(block["width"][0].as_py(), most))
         proofs = descend(len(digests), inner, top["proof"][0].as_py())
         return (block.append_column("proof", pa.array(proofs, pa.list_(pa.string())))
                 .append_column("subroot", pa.array(np.full(len(digests), top["subroot"][0].as_py(), object), pa.string())))
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in nodes.schema.fields)
-    return (nodes.groupBy("tree", F.expr(f"place div {FAN ** LEVELS}"))
+    return (nodes.groupBy("tree", F.expr(f"place div {FAN ** most}"))
             .cogroup(above.groupBy("tree", "place"))
             .applyInArrow(down, f"{schema}, proof array<string>, subroot string"))
 
 
 def merkle_proofs(records: DataFrame, id_col: str = "doc_id", group_col: str = "source",
-                  digest_col: str = "leaf") -> DataFrame:
+                  digest_col: str = "leaf", pass_levels: int = 8) -> DataFrame:
     """The rows of ``records``, all columns unchanged, with ``subroot, root, proof``.
 
     Records stand in their group by id, then digest; groups by name, a null one first. Up to
@@ -169,19 +167,20 @@ def merkle_proofs(records: DataFrame, id_col: str = "doc_id", group_col: str = "
     subroots become the ``root`` likewise. ``proof`` has one text for each level, from the record
     up: the digests that become one, with a dot for the record's own side; see :func:`fold_proof`
     and :func:`proof_siblings`. Ids may be null or repeat. Columns with the three new names are replaced.
-    An empty table gives no rows. Whole rows are shuffled, so leave out texts.
+    An empty table gives no rows. Whole rows are shuffled, so leave out texts. Each pass climbs
+    ``pass_levels`` levels; a task holds the ``3 ** pass_levels`` nodes of one block at a time.
     """
     records = records.drop("subroot", "root", "proof")
     # An equals sign before each name, so that a null group gets a name of its own that sorts first.
     tree = F.when(F.col(group_col).isNull(), F.lit("")).otherwise(F.concat(F.lit("="), F.col(group_col).cast("string")))
     leaves = records.select(tree.alias("tree"), F.col(digest_col).alias("digest"), F.col(id_col).alias("id"),
                             F.struct("*").alias("record"))
-    passes = _passes(_in_order(leaves, ["id", "digest"]).drop("id"))
+    passes = _passes(_in_order(leaves, ["id", "digest"]).drop("id"), pass_levels)
     roots = passes[-1].select(F.lit("").alias("tree"), "digest", F.col("tree").alias("group"))
-    top = _passes(_in_order(roots, ["group"]))
+    top = _passes(_in_order(roots, ["group"]), pass_levels)
     root = top[-1].first()
     above = top[-1].select("tree", "place", F.array().cast("array<string>").alias("proof"), F.lit("").alias("subroot"))
-    groups = _proofs(top, above).select(F.col("group").alias("tree"), F.lit(0).cast("bigint").alias("place"), "proof",
+    groups = _proofs(top, above, pass_levels).select(F.col("group").alias("tree"), F.lit(0).cast("bigint").alias("place"), "proof",
                                         F.col("digest").alias("subroot"))
-    found = _proofs(passes, stored(groups, "subroots"))
+    found = _proofs(passes, stored(groups, "subroots"), pass_levels)
     return found.select("record.*", "subroot", F.lit(root.digest if root else None).cast("string").alias("root"), "proof")

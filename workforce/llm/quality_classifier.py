@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from workforce.llm.scratch import stored
+from workforce.llm.task_sums import array_cells, summed_cells
 from workforce.llm.text_block import SpanHasher, TextBlock, text_blocks
 
 FEATURES = 160
@@ -137,9 +138,9 @@ def fit_quality(labelled: DataFrame, label_col: str = "quality") -> QualityModel
         for batch in batches:
             x = _rows(batch.column(0))
             total += np.stack([np.full(x.shape[1], len(x)), x.sum(0), (x * x).sum(0)])
-        yield _cells(total)
+        yield array_cells(total)
 
-    count, mean, square = _summed(rows.mapInArrow(moments, "cell int, value double"), (3, len(STATISTICS)))
+    count, mean, square = summed_cells(rows.mapInArrow(moments, "cell int, value double"), (3, len(STATISTICS)))
     if not count[0]:
         return QualityModel(mean, np.ones_like(mean), np.zeros(FEATURES), (np.zeros(1), np.full(1, 0.5)))
     mean, square = mean / count, square / count
@@ -152,9 +153,9 @@ def fit_quality(labelled: DataFrame, label_col: str = "quality") -> QualityModel
             half = batch.column(2).to_numpy()
             for i in (0, 1):
                 total[i] += x[half == i].T @ x[half == i]
-        yield _cells(np.triu(total))
+        yield array_cells(np.triu(total))
 
-    sums = _summed(rows.mapInArrow(equations, "cell int, value double"), (2, FEATURES + 1, FEATURES + 1))
+    sums = summed_cells(rows.mapInArrow(equations, "cell int, value double"), (2, FEATURES + 1, FEATURES + 1))
     sums += np.triu(sums, 1).transpose(0, 2, 1)
     other = [_solve(sums[1]), _solve(sums[0])]
 
@@ -172,19 +173,6 @@ def fit_quality(labelled: DataFrame, label_col: str = "quality") -> QualityModel
                         (curve.boundaries.toArray(), np.clip(curve.predictions.toArray(), 0, 1)))
 
 
-def _cells(total: np.ndarray) -> pa.RecordBatch:
-    at = np.flatnonzero(total)
-    return pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total.ravel()[at])], ["cell", "value"])
-
-
-def _summed(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """The sum over all tasks of an array that each sends as its cells."""
-    found = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    total = np.zeros(shape)
-    total.ravel()[found["cell"].to_numpy()] = found["value"].to_numpy()
-    return total
-
-
 def score_quality(measured: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """``doc_id, score, predicted`` for :func:`measure_documents`: the chance of label 1, and 1 from ``threshold`` on.
 
