@@ -8,20 +8,25 @@ answer a question "on a date" default to :data:`DEFAULT_AS_OF`.
 from __future__ import annotations
 
 import datetime as _dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
 from workforce.operators import assignments as asg
+from workforce.operators import careers as car
 from workforce.operators import graph as grp
+from workforce.operators import groups as grs
 from workforce.operators import history as hst
 from workforce.operators import models as mdl
 from workforce.operators import metrics as met
 from workforce.operators import pay
+from workforce.operators import payroll as prl
 from workforce.operators import quality as qlt
 from workforce.operators import snapshot as snp
 from workforce.operators import timeline as tml
 from workforce.operators import trends as trd
 from workforce.plans import backfill as bkf
+from workforce.plans import deidentify as did
 from workforce.plans import ingest as ing
 from workforce.plans import merge as mrg
 from workforce.plans import report as rpt
@@ -251,6 +256,12 @@ def dump_ingest(spark: SparkSession, path: str, out_dir: str | None = None, stri
     return ing.dump_ingest(spark, read_dump_lines(spark, path), out_dir, strict=strict)
 
 
+def strict_report_run(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
+    """Publish the date's report from the dump files only if every check passes; return the checks."""
+    out_dir = out_dir or fresh_output_dir(spark, "strict_report_run")
+    return ing.strict_report_run(spark, read_dump_lines(spark, path), as_of, out_dir)
+
+
 def dump_to_report(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF, out_dir: str | None = None,
                    strict: bool = False) -> DataFrame:
     out_dir = out_dir or fresh_output_dir(spark, "dump_to_report")
@@ -332,6 +343,11 @@ def manager_tenure(spark: SparkSession, path: str) -> DataFrame:
     return trd.manager_tenure(t.employees, t.departments, t.dept_manager)
 
 
+def manager_term_turnover(spark: SparkSession, path: str) -> DataFrame:
+    t = read_tables(spark, path)
+    return trd.manager_term_turnover(t.departments, t.dept_emp, t.dept_manager)
+
+
 def manager_coverage_by_year(spark: SparkSession, path: str) -> DataFrame:
     t = read_tables(spark, path)
     return trd.manager_coverage_by_year(t.departments, t.dept_manager)
@@ -342,6 +358,16 @@ def dept_transfers(spark: SparkSession, path: str) -> DataFrame:
     return trd.dept_transfers(t.departments, t.dept_emp)
 
 
+def time_to_promotion(spark: SparkSession, path: str, census: Date = "2026-12-31") -> DataFrame:
+    t = read_tables(spark, path)
+    return car.time_to_promotion(t.employees, t.titles, census)
+
+
+def career_paths(spark: SparkSession, path: str, min_share: float = 0.01) -> DataFrame:
+    t = read_tables(spark, path)
+    return car.career_paths(t.employees, t.titles, min_share)
+
+
 def headcount_by_age_band(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return trd.headcount_by_age_band(_snapshot(spark, path, as_of))
 
@@ -388,6 +414,14 @@ def approx_salary_quantiles(spark: SparkSession, path: str, as_of: Date = DEFAUL
     return pay.approx_salary_quantiles(_snapshot(spark, path, as_of))
 
 
+def payroll_cost_by_month(spark: SparkSession, path: str) -> DataFrame:
+    return prl.payroll_cost_by_month(read_tables(spark, path))
+
+
+def gender_pay_report(spark: SparkSession, path: str) -> DataFrame:
+    return prl.gender_pay_report(read_tables(spark, path))
+
+
 # --- data checks and timelines ---------------------------------------------------------
 
 def overlapping_intervals(spark: SparkSession, path: str) -> DataFrame:
@@ -438,6 +472,10 @@ def approx_distinct_by_dept(spark: SparkSession, path: str) -> DataFrame:
     return grp.approx_distinct_by_dept(t.departments, t.dept_emp)
 
 
+def misspelt_people(spark: SparkSession, path: str) -> DataFrame:
+    return grs.misspelt_people(read_table(spark, path, "employees"))
+
+
 # --- models ----------------------------------------------------------------------------
 
 def pay_equity_regression(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
@@ -465,15 +503,32 @@ def monthly_metrics_backfill(spark: SparkSession, path: str, out_dir: str | None
     return bkf.monthly_metrics_backfill(spark, read_tables(spark, path), out_dir)
 
 
+# --- exports ---------------------------------------------------------------------------
+
+def deidentified_export(spark: SparkSession, path: str, out_dir: str | None = None, key: bytes | None = None) -> DataFrame:
+    """Write copies of the six tables in which codes under ``key`` stand for people; return each code's rows.
+
+    Without a key a new random one is used once and forgotten.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "deidentified_export")
+    did.deidentified_export(read_tables(spark, path), out_dir, key or secrets.token_bytes(32))
+    return did.exported_people(spark, out_dir)
+
+
 # --- merge -----------------------------------------------------------------------------
 
 def salary_merge(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
-    """Start the versioned table ``<out_dir>/salaries`` from the salaries and merge the dump files into it."""
+    """Merge the dump files into the versioned table ``<out_dir>/salaries``, which starts as the salaries if there is none."""
     table = (out_dir or fresh_output_dir(spark, "salary_merge")).rstrip("/") + "/salaries"
-    mrg.create_versioned(read_table(spark, path, "salaries"), table)
+    if not mrg.has_versions(spark, table):
+        mrg.create_versioned(read_table(spark, path, "salaries"), table)
     return mrg.merge_into(spark, table, read_dump_lines(spark, path))
 
 
+def salary_versions(spark: SparkSession, path: str) -> DataFrame:
+    return mrg.salary_versions(read_dump_lines(spark, path))
+
+
 # --- streams ---------------------------------------------------------------------------
 
 def current_salary_stream(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:

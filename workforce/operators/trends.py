@@ -142,6 +142,36 @@ def manager_tenure(employees: DataFrame, departments: DataFrame, dept_manager: D
         (F.col("to_date") <= last).alias("ended"), "avg_days")
 
 
+def manager_term_turnover(departments: DataFrame, dept_emp: DataFrame, dept_manager: DataFrame) -> DataFrame:
+    """People who were in the managed department at the start and end of each management term, joined and departed.
+
+    Counts follow from two running totals per department, of memberships begun and of those
+    ended by a day, so terms and memberships are never paired.
+    """
+    terms = (dept_manager.where("from_date <= to_date").join(departments.select("dept_no", "dept_name"), "dept_no")
+             .select("emp_no", "dept_no", "dept_name", "from_date", "to_date"))
+    members = dept_emp.select("emp_no", "dept_no", "from_date", "to_date").where("from_date <= to_date").distinct()
+    days = F.array(F.struct(F.col("from_date").alias("day"), F.lit(1).alias("begun"), F.lit(0).alias("ended")),
+                   F.struct(F.date_add("to_date", 1).alias("day"), F.lit(0).alias("begun"), F.lit(1).alias("ended")))
+    asked = terms.select("dept_no", F.explode(F.array("from_date", "to_date")).alias("day"), F.lit(0).alias("begun"),
+                         F.lit(0).alias("ended"))
+    totals = (members.select("dept_no", F.inline(days)).unionByName(asked).groupBy("dept_no", "day")
+              .agg(F.sum("begun").alias("begun"), F.sum("ended").alias("ended")))
+    upto = Window.partitionBy("dept_no").orderBy("day")  # at most one row per day
+    totals = totals.select("dept_no", "day", F.sum("begun").over(upto).alias("begun"), F.sum("ended").over(upto).alias("ended"))
+
+    def at(side: str) -> DataFrame:
+        return totals.select("dept_no", F.col("day").alias(f"{side}_date"), F.struct("begun", "ended").alias(side))
+
+    counted = terms.join(at("from"), ["dept_no", "from_date"]).join(at("to"), ["dept_no", "to_date"])
+    at_start, joined = F.col("from.begun") - F.col("from.ended"), F.col("to.begun") - F.col("from.begun")
+    departed = F.col("to.ended") - F.col("from.ended")
+    return counted.select(
+        "emp_no", "dept_no", "dept_name", "from_date", "to_date", at_start.alias("at_start"), joined.alias("joined"),
+        departed.alias("departed"), (F.col("to.begun") - F.col("to.ended")).alias("at_end"),
+        F.when(at_start + joined != 0, departed / (at_start + joined)).alias("turnover"))
+
+
 def manager_coverage_by_year(departments: DataFrame, dept_manager: DataFrame, first_year: int = FIRST_YEAR,
                              last_year: int = LAST_YEAR) -> DataFrame:
     """Per 31 December: known departments, those with an active manager, and the share without one.
@@ -339,3 +369,15 @@ n AS (SELECT count(DISTINCT dept_no) AS departments FROM departments)
 SELECT ye.year, n.departments, coalesce(m.managed, 0), 1 - coalesce(m.managed, 0) / n.departments
 FROM ye CROSS JOIN n LEFT JOIN m ON ye.year = m.year
 """
+
+MANAGER_TERM_TURNOVER_SQL = """
+WITH m AS (SELECT DISTINCT emp_no, dept_no, from_date AS f, to_date AS t FROM dept_emp WHERE from_date <= to_date),
+c AS (SELECT x.emp_no, x.dept_no, d.dept_name, x.from_date, x.to_date,
+             count(m.f) FILTER (m.f <= x.from_date AND x.from_date <= m.t) AS at_start,
+             count(m.f) FILTER (x.from_date < m.f AND m.f <= x.to_date) AS joined,
+             count(m.f) FILTER (m.f <= x.to_date AND x.from_date <= m.t AND m.t < x.to_date) AS departed,
+             count(m.f) FILTER (m.f <= x.to_date AND x.to_date <= m.t) AS at_end
+      FROM dept_manager x JOIN departments d ON x.dept_no = d.dept_no LEFT JOIN m ON x.dept_no = m.dept_no
+      WHERE x.from_date <= x.to_date GROUP BY ALL)
+SELECT *, CASE WHEN at_start + joined <> 0 THEN departed / (at_start + joined) END FROM c
+"""

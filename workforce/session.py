@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every workforce job relies on: adaptive execution to coalesce
 # small shuffles and split skewed join partitions at run time, and
@@ -69,3 +69,14 @@ def output_root(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under :func:`output_root` for one job run."""
     return f"{output_root(spark)}/workforce/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder under :func:`output_root` and read it back.
+
+    The reread table has a known size, so Spark broadcasts it only when it is
+    small, and nothing upstream is computed again if an executor is lost.
+    """
+    path = fresh_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
