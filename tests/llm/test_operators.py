@@ -19,7 +19,6 @@ from hypothesis import strategies as st
 from tests.llm.conftest import TEXTS
 from workforce.llm import jobs
 from workforce.llm.chunked_bpe import encode_documents, encoding_digests
-from workforce.llm.components import connected_components
 from workforce.llm.exact_dedup import MARK_EXACT_COPIES_SQL, drop_exact_copies, mark_exact_copies
 from workforce.llm.hyperminhash import drop_near_duplicates, near_duplicates
 from workforce.llm.language_codes import codewords, fit_languages, identify_languages
@@ -29,7 +28,8 @@ from workforce.llm.suffix_groups import END, remove_repeated_bytes, suffix_array
 from workforce.llm.superkmers import remove_repeated_words
 from workforce.llm.token_coder import decode_block, encode_block
 from workforce.llm.token_files import read_token_files, write_token_files
-from workforce.llm.toxicity import fit_toxicity, score_toxicity
+from workforce.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from workforce.operators.groups import connected_components
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 
@@ -257,3 +257,35 @@ def test_toxicity(spark, sf001, no_docs):
     labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic")
     found = jobs.toxicity(spark, sf001).join(labels, "doc_id").filter("held_out").toPandas()
     assert found[found["predicted"] == 1]["toxic"].mean() > 0.9
+
+
+def twisted_words():
+    """Two different long words that every polynomial modulo a power of two takes for one."""
+    a, b = "a", "b"
+    for _ in range(10):
+        a, b = a + b, b + a
+    return a, b
+
+
+def test_words_that_fool_polynomial_hashes(spark, tmp_path):
+    a, b = twisted_words()
+    run = " ".join(f"w{i}" for i in range(19))
+    rows_ = [(0, f"{a} {run}"), (1, f"{b} {run}"), (2, f"{a} {b}"), (3, f"{b} {a}")]
+    docs = spark.createDataFrame(rows_, "doc_id bigint, text string").coalesce(1)
+    assert {r.doc_id: r.n_removed for r in remove_repeated_words(docs, blocks=2).collect()} == dict.fromkeys(range(4), 0)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, shingle_words=1).collect()}
+    assert found == {0: (20, 0), 1: (20, 0), 2: (2, 2), 3: (2, 2)}
+    write_token_files(docs, str(tmp_path / "ids"))
+    got = {r.doc_id: r.ids_crc32 for r in read_token_files(spark, str(tmp_path / "ids")).collect()}
+    library = tokenizer("word_bpe_49k.json")
+    ids = {i: library.encode(t, add_special_tokens=False).ids + [1] for i, t in rows_}
+    assert got == {i: zlib.crc32(struct.pack(f"<{len(x)}I", *x)) for i, x in ids.items()}
+
+
+def test_many_exception_phrases_in_one_text(spark):
+    """Made-up text: a long run of harmless phrases, and the same word alone once."""
+    model = ToxicityModel({"clown": 1.0, "fish": 1.0}, ("clown fish",), np.array([-1.0, 2.0, 0.0]))
+    spared, once = "clown fish " * 100_000, "clown fish " * 100_000 + "clown"
+    docs = spark.createDataFrame([(0, spared), (1, once), (2, "")], "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
+    assert score[0] == score[2] < score[1]

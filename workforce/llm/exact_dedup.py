@@ -11,11 +11,9 @@ Equal texts meet in three steps, each comparing the full text:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from workforce.llm.scratch import stored
-
 #: Sub-groups that the copies of one text are spread over.
 SALTS = 16
 
@@ -75,12 +73,18 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """One input row for each text, all columns unchanged.
 
     It is one that :func:`mark_exact_copies` keeps. Of several with the same id, or without
-    one, a hash of the whole row decides.
+    one, a hash of their other columns decides. The winning row travels with its text through both
+    aggregations, so nothing has to be looked up afterwards.
     """
-    kept = stored(_marked(docs, id_col, text_col, salts).filter("kept").select("row", "group_size", "text_sha256"), "kept-copies")
-    order = Window.partitionBy("text_sha256").orderBy(F.xxhash64(F.col("row").cast("string")))
-    tied = kept.filter("group_size > 1").withColumn("place", F.row_number().over(order)).filter("place = 1")
-    return kept.filter("group_size = 1").select("row.*").unionByName(tied.select("row.*"))
+    others = F.struct(F.col(text_col).isNull().alias("null_text"), *[c for c in docs.columns if c != text_col])
+    rows = docs.select(
+        F.unhex(F.sha2(_text(text_col), 256)).alias("digest"), _text(text_col).alias("content"),
+        F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt"),
+        F.struct(F.struct(F.col(id_col).alias("id"), F.xxhash64(others.cast("string"))).alias("rank"), others.alias("row")).alias("best"))
+    for keys in (["digest", "content", "salt"], ["digest", "content"]):
+        rows = rows.groupBy(*keys).agg(F.max_by("best", "best.rank").alias("best"))
+    text = F.when(~F.col("best.row.null_text"), F.col("content")).alias(text_col)
+    return rows.select(*[text if c == text_col else F.col("best.row")[c].alias(c) for c in docs.columns])
 
 
 MARK_EXACT_COPIES_SQL = """

@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from workforce.llm.components import connected_components
 from workforce.llm.scratch import stored
 from workforce.llm.text_block import LOWER, SpanHasher, TextBlock, mix, text_blocks
+from workforce.operators.groups import connected_components
 
 BUCKETS = 256
 MANTISSA_BITS = 10
@@ -43,17 +43,6 @@ SALTS = 16
 RANGE_BITS = 20
 
 
-def _size_classes() -> np.ndarray:
-    """The smallest size of each class of set sizes; a class spans one size or about 5 %."""
-    edges = [0]
-    while edges[-1] < 1 << 40:
-        edges.append(edges[-1] * 21 // 20 + 1)
-    return np.array(edges)
-
-
-SIZE_CLASSES = _size_classes()
-
-
 def _lenders() -> np.ndarray:
     """For each bucket that bands use, the ranks of all buckets to borrow from; its own comes first."""
     ranks = mix(np.arange(1, BAND_ROWS * BANDS * BUCKETS + 1, dtype=np.uint64)) >> np.uint64(48)
@@ -187,24 +176,14 @@ def _rarity(sets: DataFrame) -> np.ndarray:
     return weights
 
 
-def meeting_places(shingles: np.ndarray, weights: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys under which a set meets all that may be similar, and how much of the set each key leaves.
+def meeting_places(shingles: np.ndarray, weights: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles under which a set meets all that may be similar.
 
     All sets order their shingles alike, rare ones first. What two sets share lies behind the
-    first shingle they share, so that one must leave enough of both. How much is enough depends on
-    both sizes; hence a key holds a shingle and the size classes of the two sets.
+    first shingle they share, so that one must leave ``percent`` of either set at least.
     """
-    size = len(shingles)
     ordered = shingles[np.lexsort((shingles, weights[(shingles >> np.uint64(64 - RANGE_BITS)).astype(np.int64)]))]
-    least, most = -(-percent * size // 100), 100 * size // percent
-    own, first, last = (np.searchsorted(SIZE_CLASSES, [size, least, most], side="right") - 1).tolist()
-    keys, left = [], []
-    for other in range(first, last + 1):
-        common = -(-percent * (size + max(least, int(SIZE_CLASSES[other]))) // (100 + percent))
-        sizes = np.array([min(own, other) << 32 | max(own, other)], np.uint64)
-        keys.append(mix(ordered[:max(0, size - common + 1)] ^ mix(sizes)))
-        left.append(size - np.arange(len(keys[-1])))
-    return np.concatenate(keys).view(np.int64), np.concatenate(left)
+    return ordered[:len(shingles) - -(-percent * len(shingles) // 100) + 1]
 
 
 def _open_pairs(sets: DataFrame, percent: int) -> DataFrame:
@@ -217,14 +196,15 @@ def _open_pairs(sets: DataFrame, percent: int) -> DataFrame:
                 some = batch.slice(start, 200)
                 values = [np.frombuffer(x, np.uint64) for x in some.column(2).to_pylist()]
                 found = [meeting_places(x, weights, percent) for x in values]
-                row = np.repeat(np.arange(len(some)), [len(keys) for keys, _ in found])
+                row = np.repeat(np.arange(len(some)), [len(keys) for keys in found])
+                sizes = np.array([len(x) for x in values], np.int32)[row]
+                left = sizes - np.concatenate([np.arange(len(keys), dtype=np.int32) for keys in found])
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0).take(pa.array(row)), some.column(1).take(pa.array(row)),
-                     pa.array(np.array([len(x) for x in values])[row]), pa.array(np.concatenate([x for x, _ in found])),
-                     pa.array(np.concatenate([x for _, x in found]))], ["id", "component", "size", "key", "left"])
+                    [some.column(0).take(pa.array(row)), some.column(1).take(pa.array(row)), pa.array(sizes),
+                     pa.array(np.concatenate(found).view(np.int64)), pa.array(left)], ["id", "component", "size", "key", "left"])
 
     met = stored(sets.select("id", "component", "value").mapInArrow(
-        places, "id bigint, component bigint, size bigint, key bigint, left bigint"), "meeting-places")
+        places, "id bigint, component bigint, size int, key bigint, left int"), "meeting-places")
     # Most sets of a large group are connected: the others meet them, but they do not meet each other.
     main = (met.groupBy("key", "component").agg(F.count("*").alias("n")).groupBy("key")
             .agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
@@ -232,7 +212,7 @@ def _open_pairs(sets: DataFrame, percent: int) -> DataFrame:
     met = stored(met.join(main, "key"), "meeting-places")
     a, b = met.filter("component <> main").alias("a"), met.alias("b")
     return (a.join(b, F.expr(f"""a.key = b.key AND a.component <> b.component AND (a.id < b.id OR b.component = b.main)
-                AND least(a.left, b.left) * {100 + percent} >= {percent} * (a.size + b.size)"""))
+                AND least(a.left, b.left) * {100 + percent}L >= {percent}L * (a.size + b.size)"""))
             .select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("leader")).distinct())
 
 
@@ -270,11 +250,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     # Of an id with several texts, one set stands for all.
     unique = linkable.join(classes.groupBy("id").agg(F.min("digest").alias("digest")), ["id", "digest"], "left_semi")
 
+    # Only bands that several documents share lead on; the join gives each member its band's ends, one row a band.
     members = unique.select("id", F.explode("bands").alias("band"))
-    ends = (members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-            .filter("least < most").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
-    members = members.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(SALTS)).cast("int"))
-    pairs = (members.join(ends, ["band", "salt"])
+    ends = members.groupBy("band").agg(F.min("id").alias("least"), F.max("id").alias("most")).filter("least < most")
+    members = stored(members.join(ends, "band"), "shared-bands")
+    pairs = (members
              .select("id", F.explode(F.array("least", "most")).alias("leader")).filter("id <> leader")
              .select(F.greatest("id", "leader").alias("id"), F.least("id", "leader").alias("leader")).distinct())
     pairs = stored(_confirmed(
@@ -310,20 +290,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     # Up to three documents of a band have all met; of more, those between the smallest and largest id have not.
     members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     crowded = (members.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
-               .filter("n > 3 and a < b").select("band", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+               .filter("n > 3 and a < b").select("band"))
     small = (unique.filter(F.col("size") * percent <= 100 * SMALL_SET).select("id").join(found, "id", "left")
              .select("id", F.coalesce("component", "id").alias("component")))
-    unmet = stored(members.join(crowded, ["band", "salt"], "left_semi").select("id", "component").union(small).distinct(), "unmet")
+    unmet = stored(members.join(crowded, "band", "left_semi").select("id", "component").union(small).distinct(), "unmet")
     if not unmet.isEmpty():
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block in text_blocks(batch.column(2)):
-                    values = [x.tobytes() for x in shingle_sets(block, shingle_words)]
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(i).slice(block.first, len(block)) for i in (0, 1)] + [pa.array(values, pa.binary())],
-                        ["id", "component", "value"])
+                values = [x.tobytes() for b in _unpacked_texts(batch.column(2)) for x in shingle_sets(b, shingle_words)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values, pa.binary())],
+                                                 ["id", "component", "value"])
 
-        whole = stored(rows.join(unmet, "id").dropDuplicates(["id"]).select("id", "component", "text")
+        whole = stored(packed.join(unmet, "id").dropDuplicates(["id"]).select("id", "component", "value")
                        .mapInArrow(sets, "id bigint, component bigint, value binary"), "sets")
         more = _confirmed(_open_pairs(whole, percent), whole.select("id", "value"),
                           lambda column: (np.frombuffer(x, np.uint64) for x in column.to_pylist()),

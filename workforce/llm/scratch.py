@@ -1,18 +1,5 @@
 """Intermediate tables on shared storage."""
 
-from __future__ import annotations
+from workforce.session import stored
 
-from pyspark.sql import DataFrame
-
-from workforce.session import fresh_output_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a new folder under the session's shared scratch folder and read it back.
-
-    The reread table has a known size, so Spark broadcasts it only when it is
-    small, and nothing upstream is computed again if an executor is lost.
-    """
-    path = fresh_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["stored"]

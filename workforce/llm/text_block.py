@@ -1,7 +1,8 @@
 """Whole texts of an Arrow column as one byte array, for vectorised work inside tasks.
 
 Hashes of spans come from prefix sums of a polynomial modulo 2^64, so hashing any
-number of overlapping spans costs one pass over the bytes.
+number of overlapping spans costs one pass over the bytes. Such a polynomial gives some pairs of
+long strings the same value whatever its base, so long spans are hashed one by one.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +21,9 @@ BLOCK_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15  # any large odd number
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
+#: Spans from this length on get a hash of their own; the shortest pairs with the same value have 1,024 numbers.
+LONG_SPAN = 256
+
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 LOWER = np.arange(256, dtype=np.uint8)
@@ -53,12 +58,17 @@ class SpanHasher:
         terms *= powers[: len(values)]
         self._sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(terms, out=self._sums[1:])
+        self._values = values
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
+        found = mix((self._sums[ends] - self._sums[starts]) * self._inverse[starts] + (ends - starts).astype(np.uint64))
+        for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+            own = self._values[starts[i]:ends[i]].tobytes()
+            found[i] = int.from_bytes(blake2b(own, digest_size=8).digest(), "little")
+        return found
 
     def every(self, length: int) -> np.ndarray:
-        """Hashes of all spans of one length, in order of their starts."""
+        """Hashes of all spans of one length below ``LONG_SPAN``, in order of their starts."""
         sums = self._sums
         return mix((sums[length:] - sums[:-length]) * self._inverse[: len(sums) - length])
 

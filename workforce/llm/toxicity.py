@@ -8,8 +8,10 @@ of their weights, alone and by the text's length, gives the score.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +57,11 @@ def _features(model: ToxicityModel, texts: pa.Array) -> np.ndarray:
     rows = []
     for text in texts.to_pylist():
         found = [(end - size, end, weight) for end, (size, weight) in finder.iter(text)] if len(finder) else []
-        spared = [(a, b) for a, b, weight in found if weight is None]
-        total = sum(weight for a, b, weight in found
-                    if weight is not None and not any(x <= a and b <= y for x, y in spared))
+        spared = sorted((a, b) for a, b, weight in found if weight is None)
+        starts, reach = [a for a, _ in spared], list(accumulate((b for _, b in spared), max))
+        # A word is spared if a phrase that starts before it ends behind it.
+        total = sum(weight for a, b, weight in found if weight is not None
+                    and not (spared and (i := bisect_right(starts, a)) and reach[i - 1] >= b))
         rows.append((1.0, np.log1p(total), np.log1p(total / (text.count(" ") + 10) * 100)))
     return np.array(rows).reshape(-1, 3)
 
@@ -71,14 +75,15 @@ def _fit_logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return w
 
 
-def fit_toxicity(labelled: DataFrame, max_documents: int = 20_000, min_contexts: int = 5,
+def fit_toxicity(labelled: DataFrame, max_documents: int = 20_000, min_contexts: int = 5, max_words: int = 100_000,
                  exceptions: tuple[str, ...] = EXCEPTIONS, id_col: str = "doc_id", text_col: str = "text",
                  label_col: str = "toxic") -> ToxicityModel:
     """Learn the lexicon and the score from at most ``max_documents`` labelled rows, chosen by a hash of their ids.
 
     A word enters the lexicon if it stands in at least ``min_contexts`` different
     contexts (the words beside it) of toxic texts and seldom in others. Counting contexts
-    keeps copies of one toxic text from making all its words suspicious. Rows without id or
+    keeps copies of one toxic text from making all its words suspicious. The lexicon is sent to every
+    task, so it holds the ``max_words`` most telling words at most. Rows without id or
     label are left out; without any toxic row the lexicon is empty.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic"),
@@ -98,7 +103,7 @@ def fit_toxicity(labelled: DataFrame, max_documents: int = 20_000, min_contexts:
     low = (p + 2 / n - 2 * F.sqrt(p * (1 - p) / n + 1 / (n * n))) / (1 + 4 / n)
     words = (counts.filter((F.col("toxic") >= min_contexts) & (F.length("word") > 2))
              .select("word", low.alias("low")).filter(F.col("low") > max(0.35, min(2 * share, 0.9)))
-             .orderBy(F.desc("low"), "word").limit(max_documents).collect())
+             .orderBy(F.desc("low"), "word").limit(max_words).collect())
     lexicon = {r.word: float(np.log(r.low / max(share, 1e-3)) + 1) for r in words}
     model = ToxicityModel(lexicon, exceptions, np.zeros(3))
 
