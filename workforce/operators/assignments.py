@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 PERSON_COLS = ["emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date"]
 
-# Groups that one person's salary rows are spread over in joins.
-SALTS = 8
+# Salary rows of one person that are joined in one group; longer pay histories are split.
+GROUP_ROWS = 500
 
 
 def distinct_people(employees: DataFrame) -> DataFrame:
@@ -48,38 +48,47 @@ def join_management(employees: DataFrame, dept_manager: DataFrame, departments:
     return distinct_people(employees).join(terms, "emp_no", "left")
 
 
-def _for_every_salt(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+def _pay_groups(salaries: DataFrame) -> DataFrame:
+    """``emp_no, _groups`` of the few people whose pay history is split, and into how many groups."""
+    rows = salaries.groupBy("emp_no").agg(F.count("*").alias("n")).where(F.col("n") > GROUP_ROWS)
+    return rows.select("emp_no", F.ceil(F.col("n") / GROUP_ROWS).cast("int").alias("_groups"))
 
 
-def _salted_salaries(employees: DataFrame, dept_manager: DataFrame, departments: DataFrame,
-                     salaries: DataFrame) -> DataFrame:
-    """People with their management terms and salary rows, spread by ``emp_no`` and ``_salt``."""
+def _for_every_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each row once, or once for every group of its person's pay history."""
+    last = F.coalesce("_groups", F.lit(1)) - 1
+    return rows.join(groups, "emp_no", "left").withColumn("_group", F.explode(F.sequence(F.lit(0), last))).drop("_groups")
+
+
+def _grouped_salaries(employees: DataFrame, dept_manager: DataFrame, departments: DataFrame,
+                      salaries: DataFrame) -> DataFrame:
+    """People with their management terms and salary rows, spread by ``emp_no`` and ``_group``."""
+    groups = _pay_groups(salaries)
     pay = salaries.select("emp_no", "salary", F.col("from_date").alias("salary_from"),
-                          F.col("to_date").alias("salary_to"))
-    pay = pay.withColumn("_salt", F.pmod(F.xxhash64("salary", "salary_from", "salary_to"), F.lit(SALTS)).cast("int"))
-    people = join_management(employees, dept_manager, departments)
-    return _for_every_salt(people).join(pay, ["emp_no", "_salt"])
+                          F.col("to_date").alias("salary_to")).join(groups, "emp_no", "left")
+    own = F.pmod(F.xxhash64("salary", "salary_from", "salary_to"), F.coalesce("_groups", F.lit(1))).cast("int")
+    pay = pay.withColumn("_group", own).drop("_groups")
+    return _for_every_group(join_management(employees, dept_manager, departments), groups).join(pay, ["emp_no", "_group"])
 
 
 def join_salaries(employees: DataFrame, dept_manager: DataFrame, departments: DataFrame,
                   salaries: DataFrame) -> DataFrame:
     """:func:`join_management` paired with every salary row; the never paid drop out."""
-    return _salted_salaries(employees, dept_manager, departments, salaries).drop("_salt")
+    return _grouped_salaries(employees, dept_manager, departments, salaries).drop("_group")
 
 
-def _salted_titles(employees: DataFrame, dept_manager: DataFrame, departments: DataFrame,
+def _grouped_titles(employees: DataFrame, dept_manager: DataFrame, departments: DataFrame,
                    salaries: DataFrame, titles: DataFrame) -> DataFrame:
     ttl = titles.select("emp_no", "title", F.col("from_date").alias("title_from"),
                         F.col("to_date").alias("title_to"))
-    paid = _salted_salaries(employees, dept_manager, departments, salaries)
-    return paid.join(_for_every_salt(ttl), ["emp_no", "_salt"])
+    paid = _grouped_salaries(employees, dept_manager, departments, salaries)
+    return paid.join(_for_every_group(ttl, _pay_groups(salaries)), ["emp_no", "_group"])
 
 
 def join_titles(employees: DataFrame, dept_manager: DataFrame, departments: DataFrame,
                 salaries: DataFrame, titles: DataFrame) -> DataFrame:
     """:func:`join_salaries` paired with every title row; the never titled drop out."""
-    return _salted_titles(employees, dept_manager, departments, salaries, titles).drop("_salt")
+    return _grouped_titles(employees, dept_manager, departments, salaries, titles).drop("_group")
 
 
 HISTORY_FLAT_COLS = PERSON_COLS + [
@@ -91,14 +100,14 @@ def history_flat(employees: DataFrame, departments: DataFrame, dept_emp: DataFra
                  dept_manager: DataFrame, titles: DataFrame, salaries: DataFrame) -> DataFrame:
     """The undated product of each person's memberships, terms, salaries and titles.
 
-    Its size is the per-person product of the four histories. A person's
-    salary rows are spread over ``SALTS`` groups, each joined by itself, so a
-    very long pay history doesn't end up in one task.
+    Its size is the per-person product of the four histories. A very long pay
+    history is split into groups of about ``GROUP_ROWS`` rows, each joined by itself, so it
+    doesn't end up in one task; all other people are joined as they are.
     """
     depts = dept_assignments(dept_emp, departments).select(
         "emp_no", "dept_no", "dept_name", F.col("from_date").alias("dept_from"), F.col("to_date").alias("dept_to"))
-    rest = _salted_titles(employees, dept_manager, departments, salaries, titles)
-    return _for_every_salt(depts).join(rest, ["emp_no", "_salt"]).select(*HISTORY_FLAT_COLS)
+    rest = _grouped_titles(employees, dept_manager, departments, salaries, titles)
+    return _for_every_group(depts, _pay_groups(salaries)).join(rest, ["emp_no", "_group"]).select(*HISTORY_FLAT_COLS)
 
 
 # DuckDB statements of the joins, over tables registered under their names.
