@@ -39,6 +39,8 @@ BAND_ROWS, BANDS = 6, 32
 SMALL_SET = 64
 #: Sub-groups that a document's or a band's partners are spread over.
 SALTS = 16
+#: Size of the bitmap of ids whose texts are asked for.
+ID_BITS = 1 << 26
 #: Ranges of hashes that shingles are counted in, to tell common ones from rare ones.
 RANGE_BITS = 20
 
@@ -115,13 +117,32 @@ def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return common * 100 >= percent * (len(a) + len(b) - common)
 
 
-def _packed_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``id, text`` rows with each text compressed, as most of what a shuffle of documents moves is text."""
-    for batch in batches:
-        for block in text_blocks(batch.column(1)):
-            packed = [zlib.compress(block.text(i), 1) for i in range(len(block))]
-            yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(block)),
-                                              pa.array(packed, pa.binary())], ["id", "value"])
+def _texts_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id, value`` with the compressed text of each of ``ids``, a stored table of distinct ids.
+
+    A bitmap of fixed size tells tasks most of the texts that nobody asked for, so these
+    are not shuffled at all.
+    """
+    slot = F.pmod("id", F.lit(ID_BITS)) + 1
+    maps = ids.groupBy(F.bitmap_bucket_number(slot).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    asked = {r.bucket - 1: bytes(r.bits) for r in maps}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros((ID_BITS >> 15, 1 << 12), np.uint8)
+        for bucket, own in asked.items():
+            bits[bucket] = np.frombuffer(own, np.uint8)
+        bits = bits.ravel()
+        for batch in batches:
+            slots = batch.column(0).to_numpy() % ID_BITS
+            batch = batch.filter(pa.array(bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1 > 0))
+            for block in text_blocks(batch.column(1)):
+                packed = [zlib.compress(block.text(i), 1) for i in range(len(block))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(block)),
+                                                  pa.array(packed, pa.binary())], ["id", "value"])
+
+    packed = rows.filter("id is not null").mapInArrow(pack, "id bigint, value binary")
+    return packed.join(ids, "id", "left_semi").dropDuplicates(["id"])
 
 
 def _unpacked_texts(column: pa.Array) -> Iterator[TextBlock]:
@@ -230,21 +251,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
-                sizes, digests, sketches, keys = [], [], [], []
+                sizes, digests, sketches, keys, sets = [], [], [], [], []
                 for shingles in shingle_sets(block, shingle_words):
                     sizes.append(len(shingles))
                     digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
                     own = registers(shingles)
                     sketches.append(own.tobytes())
                     keys.append(bands(own))
+                    sets.append(shingles.tobytes() if len(shingles) * percent <= 100 * SMALL_SET else None)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(block.first, len(block)), pa.array(sizes, pa.int64()),
                      pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64()))], ["id", "size", "digest", "sketch", "bands"])
+                     pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
+                    ["id", "size", "digest", "sketch", "bands", "small_set"])
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     sketches = stored(rows.mapInArrow(
-        sketch, "id bigint, size bigint, digest binary, sketch binary, bands array<bigint>"), "sketches")
+        sketch, "id bigint, size bigint, digest binary, sketch binary, bands array<bigint>, small_set binary"),
+        "sketches")
     linkable = sketches.filter("size > 0 and id is not null")
     classes = stored(linkable.groupBy("digest").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "equal-sets")
     # Of an id with several texts, one set stands for all.
@@ -262,9 +286,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         lambda column: (np.frombuffer(x, np.uint16) for x in column.to_pylist()),
         lambda a, b: may_reach(a, b, percent)), "similar-sketches")
 
-    similar_ids = pairs.select("id").union(pairs.select("leader")).distinct()
-    packed = rows.mapInArrow(_packed_texts, "id bigint, value binary")
-    texts = stored(packed.join(similar_ids, "id", "left_semi").dropDuplicates(["id"]), "similar-texts")
+    similar_ids = stored(pairs.select("id").union(pairs.select("leader")).distinct(), "similar-ids")
+    texts = stored(_texts_of(rows, similar_ids), "similar-texts")
 
     def verified(some: DataFrame) -> DataFrame:
         return _confirmed(some, texts,
@@ -291,18 +314,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     members = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     crowded = (members.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b"))
                .filter("n > 3 and a < b").select("band"))
-    small = (unique.filter(F.col("size") * percent <= 100 * SMALL_SET).select("id").join(found, "id", "left")
-             .select("id", F.coalesce("component", "id").alias("component")))
-    unmet = stored(members.join(crowded, "band", "left_semi").select("id", "component").union(small).distinct(), "unmet")
-    if not unmet.isEmpty():
+    crowd = stored(members.join(crowded, "band", "left_semi").select("id").distinct(), "crowd")
+    whole = unique.filter("small_set is not null").select("id", F.col("small_set").alias("value"))
+    if not crowd.isEmpty():
         def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                values = [x.tobytes() for b in _unpacked_texts(batch.column(2)) for x in shingle_sets(b, shingle_words)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(values, pa.binary())],
-                                                 ["id", "component", "value"])
+                values = [x.tobytes() for b in _unpacked_texts(batch.column(1)) for x in shingle_sets(b, shingle_words)]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.binary())], ["id", "value"])
 
-        whole = stored(packed.join(unmet, "id").dropDuplicates(["id"]).select("id", "component", "value")
-                       .mapInArrow(sets, "id bigint, component bigint, value binary"), "sets")
+        whole = whole.unionByName(_texts_of(rows, crowd).mapInArrow(sets, "id bigint, value binary")
+                                  .filter(F.length("value") * percent > 800 * SMALL_SET))
+    whole = stored(whole.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"), "value"), "sets")
+    if not whole.isEmpty():
         more = _confirmed(_open_pairs(whole, percent), whole.select("id", "value"),
                           lambda column: (np.frombuffer(x, np.uint64) for x in column.to_pylist()),
                           lambda a, b: similar(a, b, percent))
