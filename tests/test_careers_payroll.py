@@ -16,8 +16,9 @@ from workforce.operators.timeline import SCD2_EMPLOYEE_TIMELINE_SQL
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [(jobs.time_to_promotion, careers.TIME_TO_PROMOTION_SQL),
+                                     (jobs.retention_gap_by_dept, careers.RETENTION_GAP_BY_DEPT_SQL),
                                      (jobs.manager_term_turnover, trends.MANAGER_TERM_TURNOVER_SQL)],
-                         ids=["time_to_promotion", "manager_term_turnover"])
+                         ids=["time_to_promotion", "retention_gap_by_dept", "manager_term_turnover"])
 def test_matches_statement(spark, scale, job, sql):
     assert_same(job(spark, data_dir(scale)), duck(data_dir(scale)), sql)
 

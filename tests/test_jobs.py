@@ -71,6 +71,12 @@ def test_salary_merge_in_place_is_idempotent(spark, sf0001):
     assert rows_once == sorted(want, key=repr)
 
 
+def test_salary_merge_runs_again_on_the_same_folder(spark, sf0001):
+    out = _fresh("merge-job")
+    first = jobs.salary_merge(spark, sf0001, out)
+    assert _same(first, jobs.salary_merge(spark, sf0001, out))
+
+
 def _split_by(df, col, parts, folder):
     """Write ``df`` as ``parts`` files ordered by ``col`` into ``folder``; returns their paths."""
     ordered = df.withColumn("_part", F.ntile(parts).over(

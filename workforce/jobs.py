@@ -363,6 +363,10 @@ def time_to_promotion(spark: SparkSession, path: str, census: Date = "2026-12-31
     return car.time_to_promotion(t.employees, t.titles, census)
 
 
+def retention_gap_by_dept(spark: SparkSession, path: str, census: Date = "2026-12-31") -> DataFrame:
+    return car.retention_gap_by_dept(read_tables(spark, path), census)
+
+
 def career_paths(spark: SparkSession, path: str, min_share: float = 0.01) -> DataFrame:
     t = read_tables(spark, path)
     return car.career_paths(t.employees, t.titles, min_share)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from workforce.functions.temporal import date_lit
 from workforce.operators.assignments import distinct_people
 from workforce.session import stored
+from workforce.sources.tables import HrTables
 
 
 def _plain(title: str = "title"):
@@ -46,6 +47,37 @@ def time_to_promotion(employees: DataFrame, titles: DataFrame, census: str | _dt
             .select("gender", "wait_days", "at_risk", "promoted", "still_waiting"))
 
 
+def retention_gap_by_dept(t: HrTables, census: str | _dt.date = "2026-12-31") -> DataFrame:
+    """Per department, how many women left and how many would have if gender made no difference.
+
+    A log-rank test: each departure is expected to be a woman's as often as women are among
+    those who had served at least as long. ``z`` tells how far the count is from that, in standard
+    deviations. A person counts for the department of the membership that ends last.
+    """
+    census = date_lit(census)
+    last = (t.dept_emp.where((F.col("from_date") <= census) & F.col("to_date").isNotNull())
+            .join(t.departments.select("dept_no"), "dept_no", "left_semi")
+            .groupBy("emp_no").agg(F.max(F.struct("to_date", "from_date", "dept_no")).alias("row")))
+    people = distinct_people(t.employees).where(F.col("gender").isin("F", "M")).join(last, "emp_no")
+    left = F.col("row.to_date") < census
+    people = people.select("row.dept_no", F.datediff(F.least("row.to_date", census), "hire_date").alias("service"),
+                           (F.col("gender") == "F").alias("woman"), left.alias("left")).where("service >= 0")
+    counts = people.groupBy("dept_no", "service").agg(
+        F.count("*").alias("n"), F.count_if("woman").alias("women"), F.count_if("left").alias("left"),
+        F.count_if(F.col("woman") & F.col("left")).alias("women_left"))
+    # One row per department and number of days.
+    longer = Window.partitionBy("dept_no").orderBy(F.desc("service"))
+    share = F.sum("women").over(longer) / F.sum("n").over(longer)
+    counts = counts.select("*", F.sum("n").over(longer).alias("at_risk"), share.alias("share"))
+    expected = F.col("left") * F.col("share")
+    spread = F.when(F.col("at_risk") > 1, expected * (1 - F.col("share")) * (F.col("at_risk") - F.col("left"))
+                    / (F.col("at_risk") - 1)).otherwise(0.0)
+    found = counts.groupBy("dept_no").agg(F.sum("women").alias("women"), F.sum("women_left").alias("women_left"),
+                                          F.sum(expected).alias("expected_left"), F.sum(spread).alias("v"))
+    z = F.when(F.col("v") > 0, (F.col("women_left") - F.col("expected_left")) / F.sqrt("v"))
+    return found.join(t.departments, "dept_no").select("dept_no", "dept_name", "women", "women_left", "expected_left", z.alias("z"))
+
+
 def career_paths(employees: DataFrame, titles: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Title sequences that at least ``min_share`` of all people with a title have gone through, in order.
 
@@ -101,3 +133,23 @@ SELECT gender, days, at_risk, promoted,
             ELSE exp(sum(ln(greatest(1.0 - promoted / at_risk, 1e-300))) OVER w) END
 FROM r WINDOW w AS (PARTITION BY gender ORDER BY days)
 """
+
+# DuckDB statement of the log-rank test, counting those at risk anew for each departure day.
+RETENTION_GAP_BY_DEPT_SQL = """
+WITH m AS (SELECT emp_no, dept_no, to_date FROM dept_emp WHERE from_date <= DATE '2026-12-31' AND to_date IS NOT NULL
+           AND dept_no IN (SELECT dept_no FROM departments)
+           QUALIFY row_number() OVER (PARTITION BY emp_no ORDER BY to_date DESC, from_date DESC, dept_no DESC) = 1),
+p AS (SELECT m.dept_no, CAST(gender = 'F' AS INT) AS woman, CAST(to_date < DATE '2026-12-31' AS INT) AS gone,
+             least(to_date, DATE '2026-12-31') - hire_date AS s
+      FROM m JOIN (SELECT DISTINCT emp_no, gender, hire_date FROM employees) e ON m.emp_no = e.emp_no
+      WHERE gender IN ('M', 'F') AND least(to_date, DATE '2026-12-31') >= hire_date),
+e AS (SELECT a.dept_no, a.s, a.d, count(*) AS n, avg(b.woman) AS p
+      FROM (SELECT dept_no, s, count(*) AS d FROM p WHERE gone = 1 GROUP BY ALL) a
+      JOIN p b ON a.dept_no = b.dept_no AND b.s >= a.s GROUP BY ALL),
+x AS (SELECT dept_no, sum(d * p) AS expected, sum(CASE WHEN n > 1 THEN d * p * (1 - p) * (n - d) / (n - 1) ELSE 0 END) AS v
+      FROM e GROUP BY dept_no),
+c AS (SELECT dept_no, sum(woman) AS women, sum(woman * gone) AS women_left FROM p GROUP BY dept_no)
+SELECT c.dept_no, dept_name, CAST(women AS BIGINT), CAST(women_left AS BIGINT), coalesce(expected, 0.0),
+       CASE WHEN v > 0 THEN (women_left - expected) / sqrt(v) END
+FROM c JOIN departments d ON c.dept_no = d.dept_no LEFT JOIN x ON c.dept_no = x.dept_no
+"""
