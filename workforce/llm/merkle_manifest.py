@@ -19,9 +19,10 @@ import heapq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workforce.functions.partitioning import number_rows
 from workforce.llm.scratch import stored
 
 #: Children of a node.
@@ -100,22 +101,6 @@ def descend(count: int, nodes: list[tuple[int, int, int, list[str]]], above: lis
     return proofs
 
 
-def _in_order(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``rows`` sorted by ``tree`` and ``order``, with their ``place`` in their tree and its ``width``.
-
-    Places follow from row counts of sorted partitions, so no tree is ever in one task.
-    """
-    rows = stored(rows.repartitionByRange("tree", *order).sortWithinPartitions("tree", *order)
-                  .withColumn("at", F.monotonically_increasing_id()), "sorted-leaves")
-    rows = rows.withColumn("part", F.shiftright("at", 33))
-    runs = rows.groupBy("tree", "part").agg(F.min("at").alias("first"), F.count("*").alias("n"))
-    before = Window.partitionBy("tree").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select("tree", "part", "first", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
-                       F.sum("n").over(Window.partitionBy("tree")).alias("width"))
-    return (rows.join(runs, ["tree", "part"])
-            .withColumn("place", F.col("at") - F.col("first") + F.col("before")).drop("at", "part", "first", "before"))
-
-
 def _passes(leaves: DataFrame, most: int) -> list[DataFrame]:
     """The tables ``tree, width, place, digest`` between passes, from ``leaves`` to one row for each tree."""
     def up(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
@@ -175,9 +160,9 @@ def merkle_proofs(records: DataFrame, id_col: str = "doc_id", group_col: str = "
     tree = F.when(F.col(group_col).isNull(), F.lit("")).otherwise(F.concat(F.lit("="), F.col(group_col).cast("string")))
     leaves = records.select(tree.alias("tree"), F.col(digest_col).alias("digest"), F.col(id_col).alias("id"),
                             F.struct("*").alias("record"))
-    passes = _passes(_in_order(leaves, ["id", "digest"]).drop("id"), pass_levels)
+    passes = _passes(number_rows(leaves, ["tree"], ["id", "digest"]).drop("id"), pass_levels)
     roots = passes[-1].select(F.lit("").alias("tree"), "digest", F.col("tree").alias("group"))
-    top = _passes(_in_order(roots, ["group"]), pass_levels)
+    top = _passes(number_rows(roots, ["tree"], ["group"]), pass_levels)
     root = top[-1].first()
     above = top[-1].select("tree", "place", F.array().cast("array<string>").alias("proof"), F.lit("").alias("subroot"))
     groups = _proofs(top, above, pass_levels).select(F.col("group").alias("tree"), F.lit(0).cast("bigint").alias("place"), "proof",
