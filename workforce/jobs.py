@@ -11,9 +11,12 @@ import datetime as _dt
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from workforce.operators import assignments as asg
 from workforce.operators import careers as car
+from workforce.operators import equal_pay as eqp
+from workforce.operators import forecast as fct
 from workforce.operators import graph as grp
 from workforce.operators import groups as grs
 from workforce.operators import history as hst
@@ -27,8 +30,10 @@ from workforce.operators import timeline as tml
 from workforce.operators import trends as trd
 from workforce.plans import backfill as bkf
 from workforce.plans import deidentify as did
+from workforce.plans import dump_export as dmp
 from workforce.plans import ingest as ing
 from workforce.plans import merge as mrg
+from workforce.plans import refresh as rfr
 from workforce.plans import report as rpt
 from workforce.session import fresh_output_dir
 from workforce.sources import dumps
@@ -372,6 +377,11 @@ def career_paths(spark: SparkSession, path: str, min_share: float = 0.01) -> Dat
     return car.career_paths(t.employees, t.titles, min_share)
 
 
+def headcount_forecast(spark: SparkSession, path: str, cutoff: Date = "2025-12-31") -> DataFrame:
+    t = read_tables(spark, path)
+    return fct.headcount_forecast(t.employees, t.departments, t.dept_emp, cutoff)
+
+
 def headcount_by_age_band(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
     return trd.headcount_by_age_band(_snapshot(spark, path, as_of))
 
@@ -418,6 +428,14 @@ def approx_salary_quantiles(spark: SparkSession, path: str, as_of: Date = DEFAUL
     return pay.approx_salary_quantiles(_snapshot(spark, path, as_of))
 
 
+def pay_comparators(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return eqp.pay_comparators(_snapshot(spark, path, as_of))
+
+
+def publishable_pay_table(spark: SparkSession, path: str, as_of: Date = DEFAULT_AS_OF) -> DataFrame:
+    return eqp.publishable_pay_table(_snapshot(spark, path, as_of))
+
+
 def payroll_cost_by_month(spark: SparkSession, path: str) -> DataFrame:
     return prl.payroll_cost_by_month(read_tables(spark, path))
 
@@ -507,8 +525,31 @@ def monthly_metrics_backfill(spark: SparkSession, path: str, out_dir: str | None
     return bkf.monthly_metrics_backfill(spark, read_tables(spark, path), out_dir)
 
 
+def metrics_refresh(spark: SparkSession, path: str, out_dir: str | None = None, since: _dt.datetime | None = None
+                    ) -> DataFrame:
+    """Bring stored month-end metrics up to date with the lines received from ``since`` on; return what changes.
+
+    By default these are the lines of the last 48 hours. A new store is filled with the earlier lines first.
+    """
+    store = (out_dir or fresh_output_dir(spark, "metrics_refresh")).rstrip("/") + "/metrics_store"
+    lines = read_dump_lines(spark, path)
+    if since is None:
+        since = lines.agg(F.max("loaded_at").alias("last")).first().last - _dt.timedelta(hours=48)
+    is_new = F.col("loaded_at") >= F.lit(since)
+    if not rfr.has_metrics(spark, store):
+        rfr.refresh_metrics(spark, lines.where(~is_new), store)
+    return rfr.refresh_metrics(spark, lines.where(is_new), store)
+
+
 # --- exports ---------------------------------------------------------------------------
 
+def dump_export(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Write the six tables as SQL dump files and return their tuples, read back from the files."""
+    out_dir = out_dir or fresh_output_dir(spark, "dump_export")
+    dmp.dump_export(read_tables(spark, path), out_dir)
+    return dmp.read_exported(spark, out_dir)
+
+
 def deidentified_export(spark: SparkSession, path: str, out_dir: str | None = None, key: bytes | None = None) -> DataFrame:
     """Write copies of the six tables in which codes under ``key`` stand for people; return each code's rows.
 

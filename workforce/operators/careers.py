@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.functions.temporal import date_lit
@@ -13,7 +13,7 @@ from workforce.session import stored
 from workforce.sources.tables import HrTables
 
 
-def _plain(title: str = "title"):
+def plain_title(title: str | Column = "title") -> Column:
     """A title without case and outer white space."""
     return F.lower(F.regexp_replace(title, r"^\s+|\s+$", ""))
 
@@ -27,7 +27,7 @@ def time_to_promotion(employees: DataFrame, titles: DataFrame, census: str | _dt
     """
     census = date_lit(census)
     # One row per person, title and start day, however many rows there are.
-    steps = (titles.where(F.col("from_date") <= census).groupBy("emp_no", _plain().alias("title"), "from_date")
+    steps = (titles.where(F.col("from_date") <= census).groupBy("emp_no", plain_title().alias("title"), "from_date")
              .agg(F.max("to_date").alias("to_date")))
     in_order = Window.partitionBy("emp_no").orderBy("from_date", F.desc("to_date"), F.desc("title"))
     steps = steps.select("emp_no", "title", "from_date", "to_date", F.first("title").over(in_order).alias("first_title"),
@@ -86,7 +86,7 @@ def career_paths(employees: DataFrame, titles: DataFrame, min_share: float = 0.0
     career completes it first, and only paths that enough people share grow on.
     """
     in_order = Window.partitionBy("emp_no").orderBy("from_date", "to_date", "title")
-    steps = titles.select("emp_no", _plain().alias("title"), "from_date", "to_date").distinct()
+    steps = titles.select("emp_no", plain_title().alias("title"), "from_date", "to_date").distinct()
     steps = steps.withColumn("before", F.lag("title").over(in_order)).where("before is null or before <> title")
     careers = steps.groupBy("emp_no").agg(F.transform(
         F.array_sort(F.collect_list(F.struct("from_date", "to_date", "title"))), lambda s: s["title"]).alias("career"))
