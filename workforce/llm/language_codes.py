@@ -71,14 +71,19 @@ def profiles(block: TextBlock) -> np.ndarray:
 
 def fit_languages(labelled: DataFrame, per_language: int = 400, id_col: str = "doc_id", text_col: str = "text",
                   lang_col: str = "lang") -> LanguageModel:
-    """Fit on at most ``per_language`` documents of each language, chosen by a hash of their ids.
+    """Fit on at most ``per_language`` documents of each language, those with the smallest hashes of their ids.
 
-    Rows without id, text or language are left out.
+    Only hashes below a limit are ranked. It follows from a language's size and lets about twice
+    the wanted number pass, so no task ranks more than that, however common a language is. Rows without
+    id, text or language are left out.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.dropna()
-    ranked = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    chosen = (rows.select("id", "lang").withColumn("rank", F.row_number().over(ranked))
+    ranked = Window.partitionBy("lang").orderBy("hash", "id")
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    share = (2 * per_language + 100) / F.col("size")
+    chosen = (rows.select("id", "lang", F.xxhash64("id").alias("hash")).join(sizes, "lang")
+              .filter(F.col("hash") / 2.0**64 + 0.5 <= share).withColumn("rank", F.row_number().over(ranked))
               .filter(F.col("rank") <= per_language).select("id"))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
