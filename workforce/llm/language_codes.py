@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.llm.text_block import LOWER, TextBlock, text_blocks
+from workforce.session import stored
 
 N_GRAMS = 4096
 CODE_BITS = 15
@@ -80,7 +81,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, id_col: str = "d
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
     rows = rows.dropna()
     ranked = Window.partitionBy("lang").orderBy("hash", "id")
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("size"))
+    # Stored, so that Spark knows that it is small and does not shuffle all rows by language to join it.
+    sizes = stored(rows.groupBy("lang").agg(F.count("*").alias("size")), "language-sizes")
     share = (2 * per_language + 100) / F.col("size")
     chosen = (rows.select("id", "lang", F.xxhash64("id").alias("hash")).join(sizes, "lang")
               .filter(F.col("hash") / 2.0**64 + 0.5 <= share).withColumn("rank", F.row_number().over(ranked))
