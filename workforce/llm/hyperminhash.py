@@ -46,14 +46,15 @@ RANGE_BITS = 20
 
 
 def _lenders() -> np.ndarray:
-    """For each bucket that bands use, the ranks of all buckets to borrow from; its own comes first."""
+    """For each bucket that bands use, all buckets in the order in which it borrows from them; its own comes first."""
     ranks = mix(np.arange(1, BAND_ROWS * BANDS * BUCKETS + 1, dtype=np.uint64)) >> np.uint64(48)
     ranks = ranks.astype(np.uint16).reshape(BAND_ROWS * BANDS, BUCKETS)
     np.fill_diagonal(ranks, 0)
-    return ranks
+    return ranks.argsort(axis=1, kind="stable").astype(np.uint8)
 
 
 LENDERS = _lenders()
+EDGES = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(56)
 
 
 def shingle_sets(block: TextBlock, width: int) -> Iterator[np.ndarray]:
@@ -72,29 +73,39 @@ def shingle_sets(block: TextBlock, width: int) -> Iterator[np.ndarray]:
             yield words(np.array([a]), np.array([b])) if b > a else np.zeros(0, np.uint64)
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """HyperMinHash registers of sorted distinct hashes; 0 marks an empty bucket."""
-    edges = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(56)
-    at = np.searchsorted(shingles, edges)
-    least = np.append(shingles, np.uint64(0))[at]
-    filled = (at < len(shingles)) & (least >> np.uint64(56) == np.arange(BUCKETS, dtype=np.uint64))
+def registers(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set of sorted distinct hashes, a row of HyperMinHash registers; 0 marks an empty bucket."""
+    least = np.zeros((len(sets), BUCKETS), np.uint64)
+    filled = np.zeros((len(sets), BUCKETS), bool)
+    for i, shingles in enumerate(sets):
+        if len(shingles):
+            at = np.searchsorted(shingles, EDGES)
+            filled[i] = at < np.append(at[1:], len(shingles))
+            least[i] = shingles.take(at, mode="clip")
     fraction, exponent = np.frexp(((least & np.uint64((1 << 56) - 1)) + np.uint64(1)).astype(float))
     mantissa = ((fraction - 0.5) * (2 << MANTISSA_BITS)).astype(np.int64)
     return np.where(filled, (58 - exponent << MANTISSA_BITS) + mantissa, 0).astype(np.uint16)
 
 
-def bands(sketch: np.ndarray) -> np.ndarray:
-    """A hash for each band; an empty bucket borrows from a filled one, each in an order of its own."""
-    filled = np.flatnonzero(sketch)
-    if not len(filled):
-        return np.zeros(0, np.int64)
-    lent = sketch[: BAND_ROWS * BANDS].astype(np.uint64)
-    empty = np.flatnonzero(lent == 0)
-    lent[empty] = sketch[filled[LENDERS[np.ix_(empty, filled)].argmin(axis=1)]]
-    rows = lent.reshape(BAND_ROWS, BANDS)
+def bands(sketches: np.ndarray) -> np.ndarray:
+    """For each row of registers, a hash for each band.
+
+    An empty bucket borrows from a filled one, each in an order of its own. Rows without any filled
+    bucket all get the same hashes.
+    """
+    filled = sketches > 0
+    lent = sketches[:, :BAND_ROWS * BANDS].astype(np.uint64)
+    row, bucket = np.nonzero((lent == 0) & filled.any(axis=1)[:, None])
+    for turn in range(1, BUCKETS):
+        lender = LENDERS[bucket, turn]
+        found = filled[row, lender]
+        lent[row[found], bucket[found]] = sketches[row[found], lender[found]]
+        row, bucket = row[~found], bucket[~found]
+        if not len(row):
+            break
     key = np.arange(BANDS, dtype=np.uint64)
-    for row in rows:
-        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + row)
+    for i in range(BAND_ROWS):
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + lent[:, i * BANDS:(i + 1) * BANDS])
     return key.view(np.int64)
 
 
@@ -250,19 +261,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                sizes, digests, sketches, keys, sets = [], [], [], [], []
-                for shingles in shingle_sets(block, shingle_words):
-                    sizes.append(len(shingles))
-                    digests.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest())
-                    own = registers(shingles)
-                    sketches.append(own.tobytes())
-                    keys.append(bands(own))
-                    sets.append(shingles.tobytes() if len(shingles) * percent <= 100 * SMALL_SET else None)
+            for block in text_blocks(batch.column(1), max_texts=2000):
+                sets = list(shingle_sets(block, shingle_words))
+                own = registers(sets)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(block.first, len(block)), pa.array(sizes, pa.int64()),
-                     pa.array(digests, pa.binary()), pa.array(sketches, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64())), pa.array(sets, pa.binary())],
+                    [batch.column(0).slice(block.first, len(block)), pa.array([len(x) for x in sets], pa.int64()),
+                     pa.array([hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets], pa.binary()),
+                     pa.array([x.tobytes() for x in own], pa.binary()),
+                     pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * BANDS, bands(own).ravel()),
+                     pa.array([x.tobytes() if len(x) * percent <= 100 * SMALL_SET else None for x in sets], pa.binary())],
                     ["id", "size", "digest", "sketch", "bands", "small_set"])
 
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
