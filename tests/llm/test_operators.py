@@ -25,6 +25,7 @@ from workforce.llm.language_codes import codewords, fit_languages, identify_lang
 from workforce.llm.line_frequency import LineRules, clean_documents, line_quality
 from workforce.llm.poisson_mix import mix_sources, poisson_cdf
 from workforce.llm.suffix_groups import END, remove_repeated_bytes, suffix_array
+from workforce.llm import superkmers
 from workforce.llm.superkmers import remove_repeated_words
 from workforce.llm.token_coder import decode_block, encode_block
 from workforce.llm.token_files import read_token_files, write_token_files
@@ -224,6 +225,14 @@ def test_repeated_bytes_match_brute_force(odd_docs):
     assert rows(remove_repeated_bytes(odd_docs, blocks=3)) == sorted(want, key=repr)
 
 
+def test_blocks_of_texts_keep_their_size(spark, odd_docs, monkeypatch):
+    want = rows(remove_repeated_bytes(odd_docs, blocks=3))
+    size = sum(len(text.encode()) for _, text in texts())
+    monkeypatch.setattr(superkmers, "TEXT_BYTES", size // 20)
+    assert superkmers.block_count(odd_docs) >= 20
+    assert rows(remove_repeated_bytes(odd_docs)) == want
+
+
 def test_common_passages_are_found_when_dealt_by_window(spark):
     # More copies than a bucket takes under one minimiser, each between words of its own.
     passage = " ".join(f"p{i}" for i in range(25))

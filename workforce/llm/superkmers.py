@@ -35,6 +35,8 @@ from workforce.llm.text_block import SpanHasher, TextBlock, ragged, text_blocks
 
 #: Occurrences from which a minimiser's windows are dealt by their own hash.
 COMMON = 256
+#: Bytes of text in a block; the work on it takes up to some 50 times as much memory.
+TEXT_BYTES = 10_000_000
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -224,17 +226,22 @@ def _block_stretches(table: pa.Table, shared: pa.Table, windows: Windows, bucket
                          for b, x in zip(blocks, found)]
 
 
+def block_count(docs: DataFrame, text_col: str = "text") -> int:
+    """How many blocks keep each near :data:`TEXT_BYTES`, and at least the session's shuffle partitions."""
+    size = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TEXT_BYTES))
+
+
 def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., dict], columns: dict[str, pa.DataType],
                      blocks: int | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find every window that has an earlier copy and let ``finish`` remove what they cover.
 
     ``finish(block, symbols, first, last, removed)`` gets a text's range of symbols and which of
     them go, and returns its row of ``columns``, which follow ``doc_id``. ``blocks`` is the number
-    of blocks and of buckets, the session's shuffle partitions if not given; a block has to fit a
-    task's memory.
+    of blocks and of buckets, by default :func:`block_count`; a block has to fit a task's memory.
     """
     output = pa.schema([("doc_id", pa.int64()), *columns.items()])
-    buckets = blocks or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = blocks or block_count(docs, text_col)
     rows = docs.select(F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int").alias("block"),
                        F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     shared = _shared_minimisers(rows, windows, buckets)
@@ -318,12 +325,16 @@ def repeated_windows(docs: DataFrame, windows: Windows, finish: Callable[..., di
                     flags.append(later)
         if windows.by_text:  # copies in the first one's text share its fate
             whole |= whole[lead]
+        def by_sender(rows: np.ndarray) -> list[np.ndarray]:
+            """Places in ``rows`` of what each sender sent."""
+            order = np.argsort(sender[rows], kind="stable")
+            return np.split(order, np.searchsorted(sender[rows][order], np.arange(1, len(sent))))
+
         rows = []
-        partly, flags = np.array(partly, np.int64), np.array(flags, object)
-        for n, x in enumerate(sent):
-            own = sender[partly] == n
-            rows.append({"block": x["block"], "whole": digest[whole & (sender == n)].tobytes(),
-                         "partly": digest[partly[own]].tobytes(), "flags": flags[own].tolist()})
+        partly, flags, whole = np.array(partly, np.int64), np.array(flags, object), np.flatnonzero(whole)
+        for x, all_of, part_of in zip(sent, by_sender(whole), by_sender(partly)):
+            rows.append({"block": x["block"], "whole": digest[whole[all_of]].tobytes(),
+                         "partly": digest[partly[part_of]].tobytes(), "flags": flags[part_of].tolist()})
         return pa.Table.from_pylist(rows, settled_schema)
 
     binary = pa.binary()
