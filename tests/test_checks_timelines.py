@@ -216,3 +216,23 @@ def test_person_duplicates_made_up(spark):
         "emp_no", "cast(b as date) AS birth_date", "first_name", "last_name", "'M' AS gender",
         "cast('2000-01-01' as date) AS hire_date")
     assert {tuple(r) for r in qlt.person_duplicates(emp).collect()} == {("1", "2")}
+
+
+def test_longer_tables_are_shared_out_to_more_tasks(spark, monkeypatch):
+    from workforce.functions import partitioning
+    from workforce.operators.quality import salary_coverage_gaps
+    from workforce.sources.tables import HrTables
+    day = dt.date
+    people = [str(i) for i in range(300)]
+    interval = "from_date date, to_date date"
+    made = HrTables(
+        employees=None, dept_manager=None, titles=None,
+        departments=spark.createDataFrame([("d1", "Finance")], "dept_no string, dept_name string"),
+        dept_emp=spark.createDataFrame([(p, "d1", day(2020, 1, 1), day(2020, 12, 31)) for p in people],
+                                       f"emp_no string, dept_no string, {interval}"),
+        salaries=spark.createDataFrame([(p, 1, day(2020, 1, 1), day(2020, 6, 30)) for p in people],
+                                       f"emp_no string, salary long, {interval}"))
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10)
+    gaps = salary_coverage_gaps(made)
+    assert gaps.rdd.getNumPartitions() == 60
+    assert sorted(map(tuple, gaps.collect())) == sorted((p, day(2020, 7, 1), day(2020, 12, 31), 184) for p in people)

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from workforce.functions.partitioning import partitions_for
 from workforce.functions.temporal import date_lit
 from workforce.operators.assignments import dept_assignments
 from workforce.sources.tables import HrTables
@@ -81,15 +82,16 @@ def salary_coverage_gaps(t: HrTables, until: str | _dt.date = "2026-12-31") -> D
     stacked = deltas(emp, 1, 0).unionByName(deltas(cov, 0, 1))
     ev = stacked.groupBy("emp_no", "day").agg(F.sum("de").alias("de"), F.sum("dc").alias("dc"),
                                              F.max(F.col("dc") != 0).alias("has_pay"))
-    # Only people with a salary row are checked.
-    paid = Window.partitionBy("emp_no")
-    ev = ev.withColumn("paid", F.max("has_pay").over(paid)).where("paid")
-    run = Window.partitionBy("emp_no").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    nxt = Window.partitionBy("emp_no").orderBy("day")
-    seg = ev.select("emp_no", F.col("day").alias("seg_from"),
-                    F.date_sub(F.lead("day").over(nxt), 1).alias("seg_to"),
+    ev = ev.repartition(partitions_for(t.salaries, t.dept_emp), "emp_no")
+    # All windows share one order, so each person's days are sorted once.
+    by_day = Window.partitionBy("emp_no").orderBy("day")
+    run = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seg = ev.select("emp_no", F.col("day").alias("seg_from"), F.max("has_pay").over(whole).alias("paid"),
+                    F.date_sub(F.lead("day").over(by_day), 1).alias("seg_to"),
                     ((F.sum("de").over(run) > 0) & (F.sum("dc").over(run) <= 0)).alias("gap"))
-    seg = seg.where(F.col("seg_to").isNotNull())
+    # Only people with a salary row are checked.
+    seg = seg.where(F.col("paid") & F.col("seg_to").isNotNull())
     # Consecutive gap stretches touch, so merge runs of them.
     by_seg = Window.partitionBy("emp_no").orderBy("seg_from")
     seg = seg.withColumn("start", F.col("gap") & ~F.coalesce(F.lag("gap").over(by_seg), F.lit(False)))
