@@ -236,3 +236,18 @@ def test_longer_tables_are_shared_out_to_more_tasks(spark, monkeypatch):
     gaps = salary_coverage_gaps(made)
     assert gaps.rdd.getNumPartitions() == 60
     assert sorted(map(tuple, gaps.collect())) == sorted((p, day(2020, 7, 1), day(2020, 12, 31), 184) for p in people)
+
+
+def test_headcount_flow_counts_changes_alone(spark, capsys):
+    from workforce.operators.trends import headcount_flow_by_month
+    day = dt.date
+    runs = spark.createDataFrame([("1", "a", day(2020, 1, 10), day(2020, 3, 30)), ("1", "b", day(2020, 3, 31), day(2020, 5, 31)),
+                                  ("2", "a", day(2019, 1, 1), day(9999, 1, 1)), ("3", "b", day(2020, 4, 2), day(2020, 4, 29))],
+                                 "emp_no string, dept_no string, valid_from date, valid_to date")
+    flow = headcount_flow_by_month(runs, day(2020, 1, 31), day(2020, 6, 30))
+    flow.explain()
+    assert "Join" not in capsys.readouterr().out  # people are not looked up again for every month
+    found = sorted((r.dept_no, r.as_of.month, r.opening, r.joined, r.moved_in, r.left, r.moved_out, r.closing) for r in flow.collect())
+    assert found == [("a", 1, 1, 1, 0, 0, 0, 2), ("a", 2, 2, 0, 0, 0, 0, 2), ("a", 3, 2, 0, 0, 0, 1, 1), ("a", 4, 1, 0, 0, 0, 0, 1),
+                     ("a", 5, 1, 0, 0, 0, 0, 1), ("a", 6, 1, 0, 0, 0, 0, 1), ("b", 3, 0, 0, 1, 0, 0, 1), ("b", 4, 1, 0, 0, 0, 0, 1),
+                     ("b", 5, 1, 0, 0, 0, 0, 1), ("b", 6, 1, 0, 0, 1, 0, 0)]

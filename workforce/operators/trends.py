@@ -308,43 +308,56 @@ GROUP BY ALL
 def headcount_flow_by_month(runs: DataFrame, first: _dt.date, last: _dt.date) -> DataFrame:
     """Per month end and department: opening and closing headcount and the moves between them.
 
-    ``runs`` are snapshot runs (see ``timeline.snapshot_runs``). Each run is
-    exploded into the month ends it covers, giving one row per person and
-    month in the snapshot; joining those rows to the same person's row of
-    the previous month end classifies every person as staying, joining,
-    leaving or moving. ``closing = opening + joined + moved_in - left -
-    moved_out`` holds for every row.
+    ``runs`` are snapshot runs (see ``timeline.snapshot_runs``). Each run becomes the range of month
+    ends it covers and counts only where that range begins and just after it ends, beside the
+    person's neighbouring ranges: someone who comes from or goes to the month
+    next to it moves, others join or leave. Headcounts are running sums of these changes per department.
+    ``closing = opening + joined + moved_in - left - moved_out`` holds for every row.
     """
-    from workforce.functions.temporal import month_ends_within
-
-    start = (first.replace(day=1) - _dt.timedelta(days=1))
-    months = runs.select("emp_no", "dept_no", F.explode(month_ends_within(
-        F.col("valid_from"), F.col("valid_to"), start, last)).alias("as_of"))
-    now = months.select("emp_no", "as_of", F.col("dept_no").alias("now"))
-    before = months.select("emp_no", F.last_day(F.add_months("as_of", 1)).alias("as_of"),
-                           F.col("dept_no").alias("before"))
-    pairs = now.join(before, ["emp_no", "as_of"], "full").where(
-        (F.col("as_of") >= F.lit(first)) & (F.col("as_of") <= F.lit(last)))
-    one = F.lit(1).cast("long")
-    zero = F.lit(0).cast("long")
+    def month(day):
+        return F.year(day) * 12 + F.month(day) - 1
+
+    def last_end(day):
+        """The month of the last month end on or before ``day``."""
+        return month(day) - F.when(F.last_day(day) == day, 0).otherwise(1)
+
+    opens = first.year * 12 + first.month - 2
+    closes = F.least(last_end(F.col("valid_to")), last_end(date_lit(last)))
+    spans = (runs.select("emp_no", "dept_no", F.greatest(month(F.col("valid_from")), F.lit(opens)).alias("lo"), closes.alias("hi"))
+             .where("lo <= hi"))
+    by_month = Window.partitionBy("emp_no").orderBy("lo")
+    spans = spans.select("dept_no", "lo", "hi",
+                         F.when(F.lag("hi").over(by_month) == F.col("lo") - 1, F.lag("dept_no").over(by_month)).alias("before"),
+                         F.when(F.lead("lo").over(by_month) == F.col("hi") + 1, F.lead("dept_no").over(by_month)).alias("after"))
 
     def flag(cond):
-        return F.when(cond, one).otherwise(zero)
-
-    entering = F.struct(F.col("now").alias("dept_no"), zero.alias("opening"), one.alias("closing"),
-                        flag(F.col("before").isNull()).alias("joined"),
-                        flag(F.col("before").isNotNull() & (F.col("before") != F.col("now"))).alias("moved_in"),
-                        zero.alias("left"), zero.alias("moved_out"))
-    leaving = F.struct(F.col("before").alias("dept_no"), one.alias("opening"), zero.alias("closing"),
-                       zero.alias("joined"), zero.alias("moved_in"),
-                       flag(F.col("now").isNull()).alias("left"),
-                       flag(F.col("now").isNotNull() & (F.col("before") != F.col("now"))).alias("moved_out"))
-    parts = pairs.select("as_of", F.explode(F.array(
-        F.when(F.col("now").isNotNull(), entering), F.when(F.col("before").isNotNull(), leaving))).alias("p"))
-    counts = ["opening", "joined", "moved_in", "left", "moved_out", "closing"]
-    return (parts.where(F.col("p").isNotNull()).select("as_of", "p.*")
-            .groupBy("as_of", "dept_no").agg(*[F.sum(c).alias(c) for c in counts])
-            .select("as_of", "dept_no", *counts))
+        return F.coalesce(cond, F.lit(False)).cast("long")
+
+    zero = F.lit(0).cast("long")
+    own = F.col("dept_no")
+    begins = F.struct(F.col("lo").alias("month"), F.lit(1).cast("long").alias("change"),
+                      flag(F.col("before").isNull()).alias("joined"), flag(F.col("before") != own).alias("moved_in"),
+                      zero.alias("left"), zero.alias("moved_out"))
+    ends = F.struct((F.col("hi") + 1).alias("month"), F.lit(-1).cast("long").alias("change"), zero.alias("joined"),
+                    zero.alias("moved_in"), flag(F.col("after").isNull()).alias("left"),
+                    flag(F.col("after") != own).alias("moved_out"))
+    moves = ["joined", "moved_in", "left", "moved_out"]
+    changes = (spans.select("dept_no", F.explode(F.array(begins, ends)).alias("c")).select("dept_no", "c.*")
+               .groupBy("dept_no", "month").agg(*[F.sum(c).alias(c) for c in ["change", *moves]]))
+    by_dept = Window.partitionBy("dept_no").orderBy("month")
+    closing = F.sum("change").over(by_dept.rowsBetween(Window.unboundedPreceding, 0))
+    # The months up to a department's next change repeat its headcount.
+    until = F.coalesce(F.lead("month").over(by_dept) - 1, F.col("month"))
+    filled = (changes.select("*", closing.alias("closing"), until.alias("until"))
+              .select("*", F.explode(F.sequence("month", "until")).alias("m")))
+    changed = F.col("m") == F.col("month")
+    return (filled.select(F.last_day(F.make_date(F.floor(F.col("m") / 12).cast("int"), F.col("m") % 12 + 1, F.lit(1))).alias("as_of"),
+                          "dept_no", (F.col("closing") - F.when(changed, F.col("change")).otherwise(zero)).alias("opening"),
+                          *[F.when(changed, F.col(c)).otherwise(zero).alias(c) for c in moves], "closing")
+            .where((F.col("as_of") >= date_lit(first)) & (F.col("as_of") <= date_lit(last))
+                   & ((F.col("opening") > 0) | (F.col("closing") > 0))))
+
+
 PAY_BY_YEARS_OF_SERVICE_SQL = f"""
 SELECT CAST(year(s.from_date) - year(p.hire_date) - CASE WHEN month(s.from_date) < month(p.hire_date)
        OR (month(s.from_date) = month(p.hire_date) AND day(s.from_date) < day(p.hire_date)) THEN 1 ELSE 0 END AS INT),
