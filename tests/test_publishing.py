@@ -108,3 +108,11 @@ def test_misspelt_people(spark, odd):
             (r.emp_no, r.birth_date, f"{plain(r.first_name)} {plain(r.last_name)}")
             for r in people.distinct().collect() if r.birth_date])
         assert_same(groups.misspelt_people(people), con, groups.MISSPELT_PEOPLE_SQL)
+
+
+def test_only_names_with_a_near_match_are_compared(spark):
+    """Made-up names, of which two differ by one letter."""
+    born = dt.date(1980, 1, 1)
+    names = spark.createDataFrame([("1", born, "anna berg"), ("2", born, "ana berg"), ("3", born, "otto lund"),
+                                   ("4", dt.date(1981, 1, 1), "anna berg")], "id string, birth_date date, name string")
+    assert sorted(r.id for r in groups._nearly_shared(names).collect()) == ["1", "2"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from workforce.operators.quality import normal_name_udf
@@ -37,11 +37,30 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = after
 
 
+def _nearly_shared(names: DataFrame) -> DataFrame:
+    """Those of ``names`` that may be one typing error from another name with their birth date.
+
+    Two such names become equal when each loses one character at most. Every name sends only
+    numbers for itself and these shorter texts, so this is far less than the texts; names whose
+    numbers nobody else has are left out.
+    """
+    names = stored(names.withColumn("at", F.monotonically_increasing_id()), "names")
+    size = F.length("name")
+    texts = F.concat(F.array("name"), F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), lambda i: F.concat(
+        F.substring(F.col("name"), F.lit(1), i - 1), F.substring(F.col("name"), i + 1, size))))
+    sent = names.select("at", F.explode(F.array_distinct(F.transform(
+        texts, lambda text: F.xxhash64("birth_date", text)))).alias("key"))
+    same = Window.partitionBy("key").orderBy("at")
+    shared = (sent.select("at", F.lag("at").over(same).alias("before"), F.lead("at").over(same).alias("after"))
+              .where("before is not null or after is not null").select("at").distinct())
+    return stored(names.join(shared, "at", "left_semi").drop("at"), "names")
+
+
 def misspelt_people(employees: DataFrame) -> DataFrame:
     """Employee numbers with one birth date whose full names differ by a typing error at most, in groups.
 
     An error is a character missing, added or replaced, or two neighbours swapped; groups
-    follow links through others. Names are never compared in pairs. Each leaves its
+    follow links through others. Names are never compared in pairs. Each that may have a match leaves its
     text without one character, and with one place left open or two neighbours in alphabetical order, as keys:
     two names that share such a key are one error apart, so all names of a key join its first.
     """
@@ -49,7 +68,8 @@ def misspelt_people(employees: DataFrame) -> DataFrame:
     people = (employees.where(F.col("birth_date").isNotNull()).select("emp_no", "birth_date", "first_name", "last_name").distinct()
               .select("emp_no", "birth_date", F.concat_ws(" ", plain("first_name"), plain("last_name")).alias("name")))
     people = stored(people, "people")
-    names = people.groupBy("birth_date", "name").agg(F.min("emp_no").alias("id"))
+    everyone = people.groupBy("birth_date", "name").agg(F.min("emp_no").alias("id"))
+    names = _nearly_shared(everyone)
 
     def part(start, size=None):
         """Characters from ``start``, which counts from 0."""
@@ -72,7 +92,7 @@ def misspelt_people(employees: DataFrame) -> DataFrame:
     alike = keyed.join(firsts, ["birth_date", "key"]).select(F.col("id").alias("a"), "b")
 
     found = connected_components(missing.unionByName(alike))
-    grouped = (people.join(names, ["birth_date", "name"]).join(found, "id", "left")
+    grouped = (people.join(everyone, ["birth_date", "name"]).join(found, "id", "left")
                .select("emp_no", F.coalesce("component", "id").alias("person_id")))
     sizes = grouped.groupBy("person_id").agg(F.count("*").alias("records")).where("records > 1")
     return grouped.join(sizes, "person_id").select("emp_no", "person_id", "records")
