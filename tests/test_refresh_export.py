@@ -124,3 +124,11 @@ def test_export_of_odd_text_and_empty_tables(spark, sf0001):
     out = tempfile.mkdtemp(prefix="workforce-dumps-")
     dump_export.dump_export(empty.replace(departments=spark.createDataFrame(rows, TABLE_SCHEMAS["departments"])), out)
     _check_files(dump_export.read_exported(spark, out), {"departments": rows}, out)
+
+
+def test_top_salaries_are_counted_once_known(spark):
+    day = dt.date(2020, 1, 31)
+    rows = spark.createDataFrame([(day, "d1", "Finance", gender, salary, 1) for gender, salary in
+                                  (("F", 5), ("F", 7), ("F", 7), (None, 3), (None, 2))],
+                                 "as_of date, dept_no string, dept_name string, gender string, salary long, n int")
+    assert {(r.gender, r.salary, r.n) for r in refresh._tops(rows).collect()} == {("F", 7, 2), (None, 3, 1)}
