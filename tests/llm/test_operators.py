@@ -7,11 +7,13 @@ import os
 import random
 import re
 import struct
+import tracemalloc
 import zlib
 from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -166,6 +168,22 @@ def test_bpe_round_trip_equals_the_library(odd_docs):
     assert rows(encoding_digests(odd_docs)) == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("operator", [encode_documents, encoding_digests])
+def test_encoding_takes_little_memory_beside_the_texts(odd_docs, monkeypatch, operator):
+    monkeypatch.setattr(type(odd_docs), "mapInArrow", lambda rows, task, schema: task)
+    task, text = operator(odd_docs), "some words of a made-up text, " * 100
+    batch = lambda n: pa.RecordBatch.from_arrays([pa.array(range(n)), pa.array([text] * n)], ["doc_id", "text"])
+    list(task(iter([batch(1)])))  # loads the tokenizer
+    tracemalloc.start()
+    try:
+        found = [i for part in task(iter([batch(680)])) for i in part.column(0).to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == list(range(680))
+    assert peak < 60 << 20, peak
+
+
 def test_token_files_give_back_all_ids(spark, odd_docs, tmp_path):
     write_token_files(odd_docs, f"{tmp_path}/ids", block_ids=500)
     t, start, want = tokenizer("word_bpe_49k.json"), 0, []

@@ -26,6 +26,8 @@ from workforce.llm.text_block import SpanHasher, TextBlock, ragged, text_blocks
 #: Bytes under the rolling hash, and the mean length of a chunk.
 ROLLING_BYTES = 16
 CHUNK_BYTES = 64
+#: Bytes of text encoded at once. Hashes and ids of a block take many times its size.
+ENCODED_BYTES = 512 << 10
 #: A cut inside a text depends on this many bytes before it.
 _CONTEXT = 4
 
@@ -80,19 +82,18 @@ def encode_chunks(encoder: PieceEncoder, block: TextBlock) -> tuple[np.ndarray,
     return ids[ragged(first, count)], text_offsets(block, starts, count)
 
 
-def encoded_texts(path: str, column: pa.Array) -> Iterator[tuple[np.ndarray, bytes]]:
-    """Ids and decoded bytes of every text of a column, in order."""
+def encoded_texts(path: str, block: TextBlock) -> Iterator[tuple[np.ndarray, bytes]]:
+    """Ids and decoded bytes of every text of a block, in order."""
     encoder, table = piece_encoder(path), byte_table(path)
-    for block in text_blocks(column):
-        ids, offsets = encode_chunks(encoder, block)
-        for i in range(len(block)):
-            own, text = ids[offsets[i]:offsets[i + 1]], block.text(i)
-            decoded = table.decode(own)
-            if decoded != text:
-                own = np.array(encoder.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids,
-                               np.int32)
-                decoded = table.decode(own).decode("utf-8", "replace").encode()
-            yield own, decoded
+    ids, offsets = encode_chunks(encoder, block)
+    for i in range(len(block)):
+        own, text = ids[offsets[i]:offsets[i + 1]], block.text(i)
+        decoded = table.decode(own)
+        if decoded != text:
+            own = np.array(encoder.tokenizer.encode(text.decode("utf-8", "replace"), add_special_tokens=False).ids,
+                           np.int32)
+            decoded = table.decode(own).decode("utf-8", "replace").encode()
+        yield own, decoded
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id",
@@ -106,11 +107,11 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None, id_col: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [ids for ids, _ in encoded_texts(path, batch.column(1))]
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            values = np.concatenate([np.zeros(0, np.int32), *found]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            for block in text_blocks(batch.column(1), ENCODED_BYTES):
+                found = [ids for ids, _ in encoded_texts(path, block)]
+                offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.first, len(block)), ids], ["doc_id", "ids"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(encode, StructType([StructField("doc_id", rows.schema["doc_id"].dataType),
@@ -128,14 +129,16 @@ def encoding_digests(docs: DataFrame, tokenizer: str | None = None, id_col: str
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, of_ids, of_text = [], [], []
-            for ids, decoded in encoded_texts(path, batch.column(1)):
-                counts.append(len(ids))
-                of_ids.append(hashlib.sha256(b",".join(byte_table(path).digits[ids].tolist())).hexdigest())
-                of_text.append(hashlib.sha256(decoded).hexdigest())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+            for block in text_blocks(batch.column(1), ENCODED_BYTES):
+                counts, of_ids, of_text = [], [], []
+                for ids, decoded in encoded_texts(path, block):
+                    counts.append(len(ids))
+                    of_ids.append(hashlib.sha256(b",".join(byte_table(path).digits[ids].tolist())).hexdigest())
+                    of_text.append(hashlib.sha256(decoded).hexdigest())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(block.first, len(block)), pa.array(counts, pa.int64()),
+                     pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(digest, StructType([
