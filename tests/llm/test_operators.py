@@ -17,12 +17,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import TEXTS
 from workforce.llm import jobs
 from workforce.llm.chunked_bpe import encode_documents, encoding_digests
 from workforce.llm.exact_dedup import MARK_EXACT_COPIES_SQL, drop_exact_copies, mark_exact_copies
 from workforce.llm.hyperminhash import drop_near_duplicates, near_duplicates
+from workforce.llm.key_bitmap import parted
 from workforce.llm.language_codes import codewords, fit_languages, identify_languages
 from workforce.llm.line_frequency import LineRules, clean_documents, line_quality
 from workforce.llm.poisson_mix import mix_sources, poisson_cdf
@@ -83,6 +85,32 @@ def test_exact_copies_of_the_given_tables(spark, sf0001):
     assert rows(jobs.exact_copies(spark, sf0001)) == sorted(duckdb.sql(MARK_EXACT_COPIES_SQL).fetchall(), key=repr)
 
 
+@pytest.mark.parametrize("operator, left", [(drop_exact_copies, 401), (drop_near_duplicates, 401), (clean_documents, 400)])
+def test_texts_that_nothing_is_decided_about_are_not_shuffled(spark, operator, left):
+    # Made-up words of letters. The last hundred documents have one text, the others one each.
+    docs = spark.range(0, 500, 1, 5).selectExpr("id AS doc_id", "'h' AS source", """concat_ws(' ', transform(sequence(1, 30),
+        j -> translate(md5(string(least(id, 400) * 100 + j)), '0123456789', 'ghijklmnop'))) AS text""")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = operator(docs).select("doc_id", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(found) == left
+    alone = {(r.part, r.doc_id // 100) for r in found if r.doc_id < 400}
+    assert len(alone) == 4 == len({part for part, _ in alone})
+
+
+def test_rows_are_parted_by_the_keys_they_may_match(spark):
+    ids = [None, 0, -1, 1, -2**63, 2**63 - 1, 2**26, *range(1000, 3000)]
+    docs = spark.createDataFrame([(i, "k", "b") for i in ids], "id bigint, key_bucket string, key_bits string")
+    keys = [None, -1, -1, -2**63, 2**63 - 1, *range(1000, 3000, 7)]
+    some, rest = parted(docs, F.col("id"), spark.createDataFrame([(k,) for k in keys], "id bigint"))
+    # 2 ** 63 - 1 and -1 have the same place in the bitmap, as have 0, 2 ** 26 and -2 ** 63.
+    assert {r.id for r in some.collect()} == {*keys, 0, 2**26} - {None}
+    assert rows(some.unionByName(rest)) == rows(docs)
+
+
 def shingles(text, width):
     lower = "".join(c.lower() if c.isascii() else c for c in text)
     words = WORD.findall(lower)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from workforce.llm.key_bitmap import parted
+
 #: Sub-groups that the copies of one text are spread over.
 SALTS = 16
 
@@ -73,9 +75,13 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """One input row for each text, all columns unchanged.
 
     It is one that :func:`mark_exact_copies` keeps. Of several with the same id, or without
-    one, a hash of their other columns decides. The winning row travels with its text through both
-    aggregations, so nothing has to be looked up afterwards.
+    one, a hash of their other columns decides. Texts whose hash occurs once stay where they are. Of
+    the others, the winning row travels with its text through both aggregations, so nothing has to
+    be looked up afterwards.
     """
+    content_hash = F.xxhash64(_text(text_col))
+    shared = docs.groupBy(content_hash.alias("content")).agg(F.count("*").alias("n")).filter("n > 1").select("content")
+    docs, alone = parted(docs, content_hash, shared)
     others = F.struct(F.col(text_col).isNull().alias("null_text"), *[c for c in docs.columns if c != text_col])
     rows = docs.select(
         F.unhex(F.sha2(_text(text_col), 256)).alias("digest"), _text(text_col).alias("content"),
@@ -84,7 +90,7 @@ def drop_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     for keys in (["digest", "content", "salt"], ["digest", "content"]):
         rows = rows.groupBy(*keys).agg(F.max_by("best", "best.rank").alias("best"))
     text = F.when(~F.col("best.row.null_text"), F.col("content")).alias(text_col)
-    return rows.select(*[text if c == text_col else F.col("best.row")[c].alias(c) for c in docs.columns])
+    return rows.select(*[text if c == text_col else F.col("best.row")[c].alias(c) for c in docs.columns]).unionByName(alone)
 
 
 MARK_EXACT_COPIES_SQL = """

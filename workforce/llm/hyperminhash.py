@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from workforce.llm.key_bitmap import parted
 from workforce.llm.scratch import stored
 from workforce.llm.text_block import LOWER, SpanHasher, TextBlock, mix, text_blocks
 from workforce.operators.groups import connected_components
@@ -353,6 +354,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
                          text_col: str = "text") -> DataFrame:
     """The input rows, all columns unchanged, of documents that :func:`near_duplicates` keeps."""
     found = near_duplicates(docs, shingle_words, percent, id_col, text_col)
-    gone = found.filter(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("bigint").alias("id"))
-    return rows.join(gone, F.col("id") == F.col("dropped"), "left_anti").select("row.*")
+    gone = stored(found.filter(~F.col("kept")).select(F.col("doc_id").alias("dropped")).distinct(), "near-copies")
+    doc_id = F.col(id_col).cast("bigint")
+    some, rest = parted(docs, doc_id, gone)
+    return some.join(gone, doc_id == gone["dropped"], "left_anti").unionByName(rest)
